@@ -73,6 +73,7 @@ def flag_customers(raw: DataFrame) -> DataFrame:
         "customer_id", "_ingest_seq", "landed_at", "segment", "state", "credit_score",
         R.parse_date(text).alias("onboarding_date"),
         text.alias("_onboarding_text"),
+        F.col("credit_score").alias("_score_received"),
         F.col("credit_score").isNull().alias("_score_imputed"),
     ).withColumn("_bad_onboarding_date", F.col("onboarding_date").isNull())
 
