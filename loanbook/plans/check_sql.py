@@ -109,3 +109,489 @@ SELECT "table", rule, rows_affected, CAST(NULL AS VARCHAR) AS detail FROM (
            (SELECT count(*) FROM clean_repayments WHERE payment_date IS NULL)
 ) ORDER BY no
 """
+
+
+def _bucket(c: str) -> str:
+    return (f"CASE WHEN {c} = 0 THEN '0 - Current' WHEN {c} BETWEEN 1 AND 30 THEN '1-30 DPD' "
+            f"WHEN {c} BETWEEN 31 AND 60 THEN '31-60 DPD' WHEN {c} BETWEEN 61 AND 90 THEN '61-90 DPD' "
+            f"ELSE '90+ DPD' END")
+
+
+def _round(num: str, den: str, places: int, scale: int = 1) -> str:
+    """Half-away-from-zero rounding of scale * num / den for whole-number inputs, as DuckDB SQL."""
+    n, d = f"CAST({num} AS HUGEINT)", f"CAST({den} AS HUGEINT)"
+    q = f"((abs({n}) * {scale * 10 ** places} * 2 + abs({d})) // nullif(abs({d}) * 2, 0))"
+    return f"(CAST(CASE WHEN ({n} < 0) <> ({d} < 0) THEN -{q} ELSE {q} END AS DOUBLE) / {10 ** places})"
+
+
+def _pct(n: str, d: str) -> str:
+    return f"(100.0::DOUBLE * ({n}) / nullif(CAST({d} AS DOUBLE), 0))"
+
+
+BUCKETS_CTE = """,
+buckets(dpd_bucket, bucket_order) AS (VALUES ('0 - Current', 0), ('1-30 DPD', 1), ('31-60 DPD', 2),
+    ('61-90 DPD', 3), ('90+ DPD', 4))
+"""
+
+ORPHAN_LOANS_SQL = CLEAN_TABLES_CTE + """
+SELECT loan_id, _ingest_seq, customer_id, principal_amount, loan_status, landed_at FROM l_flagged WHERE is_orphan
+"""
+
+ORPHAN_REPAYMENTS_SQL = CLEAN_TABLES_CTE + """
+SELECT transaction_id, _ingest_seq, loan_id, amount_paid, landed_at,
+       CASE WHEN loan_id IS NULL THEN 'null_loan_id'
+            WHEN loan_id IN (SELECT loan_id FROM loans_raw) THEN 'loan_dropped_in_cleaning'
+            ELSE 'unknown_loan' END AS reason
+FROM r_flagged WHERE is_orphan
+"""
+
+IMPUTED_MEDIANS_SQL = CLEAN_TABLES_CTE + """
+SELECT 'customers' AS "table", 'credit_score' AS column_name, (SELECT m FROM c_median) AS median_value,
+       (SELECT count(*) FROM c_first WHERE credit_score IS NULL) AS filled_rows
+UNION ALL
+SELECT 'loans', 'tenor_months', (SELECT m FROM l_median), (SELECT count(*) FROM l_kept WHERE tenor_months IS NULL)
+"""
+
+QUALITY_ISSUE_ROWS_SQL = CLEAN_TABLES_CTE + """
+SELECT 'customers' AS "table", 'duplicate_customer_id_removed' AS rule, customer_id AS record_key, _ingest_seq
+FROM (SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY _ingest_seq) AS rn FROM customers_raw)
+WHERE rn > 1
+UNION ALL SELECT 'customers', 'missing_credit_score_imputed_with_median', customer_id, _ingest_seq
+    FROM c_staged WHERE credit_score IS NULL
+UNION ALL SELECT 'customers', 'credit_score_out_of_range_clipped', customer_id, _ingest_seq
+    FROM c_staged WHERE score_filled < 300 OR score_filled > 900
+UNION ALL SELECT 'customers', 'invalid_onboarding_date', customer_id, _ingest_seq
+    FROM c_staged WHERE onboarding_parsed IS NULL
+UNION ALL SELECT 'loans', 'duplicate_loan_id_removed', loan_id, _ingest_seq
+    FROM (SELECT *, row_number() OVER (PARTITION BY loan_id ORDER BY _ingest_seq) AS rn FROM loans_raw) WHERE rn > 1
+UNION ALL SELECT 'loans', 'orphan_loans_no_matching_customer_removed', loan_id, _ingest_seq
+    FROM l_flagged WHERE is_orphan
+UNION ALL SELECT 'loans', 'null_principal_amount_removed', loan_id, _ingest_seq
+    FROM l_flagged WHERE NOT is_orphan AND principal_amount IS NULL
+UNION ALL SELECT 'loans', 'negative_interest_rate_corrected_to_absolute', loan_id, _ingest_seq
+    FROM l_kept WHERE interest_rate < 0
+UNION ALL SELECT 'loans', 'missing_tenor_months_imputed_with_median', loan_id, _ingest_seq
+    FROM l_kept WHERE tenor_months IS NULL
+UNION ALL SELECT 'loans', 'invalid_disbursement_date', loan_id, _ingest_seq
+    FROM l_kept WHERE """ + _date("disbursement_date") + """ IS NULL
+UNION ALL SELECT 'loans', 'unrecognized_loan_status', loan_id, _ingest_seq
+    FROM l_kept WHERE loan_status IS NULL OR loan_status NOT IN ('Active', 'Closed', 'Written Off')
+UNION ALL SELECT 'repayments', 'duplicate_transaction_id_removed', transaction_id, _ingest_seq
+    FROM (SELECT *, row_number() OVER (PARTITION BY transaction_id ORDER BY _ingest_seq) AS rn FROM repayments_raw)
+    WHERE rn > 1
+UNION ALL SELECT 'repayments', 'orphan_repayments_no_matching_loan_removed', transaction_id, _ingest_seq
+    FROM r_flagged WHERE is_orphan
+UNION ALL SELECT 'repayments', 'null_amount_paid_removed', transaction_id, _ingest_seq
+    FROM r_flagged WHERE NOT is_orphan AND amount_paid IS NULL
+UNION ALL SELECT 'repayments', 'negative_amount_paid_corrected_to_absolute', transaction_id, _ingest_seq
+    FROM r_kept WHERE amount_paid < 0
+UNION ALL SELECT 'repayments', 'invalid_payment_date', transaction_id, _ingest_seq
+    FROM r_kept WHERE """ + _date("payment_date") + """ IS NULL
+"""
+
+
+def _conflicts(table: str, key: str, cols: list[str], raw: str) -> str:
+    checks = ", ".join(
+        f"CASE WHEN count(DISTINCT {c}) > 1 OR (count({c}) > 0 AND count({c}) < count(*)) THEN '{c}' END"
+        for c in sorted(cols))
+    return (f"SELECT '{table}' AS \"table\", {key} AS record_key, count(*) AS copies, "
+            f"min(_ingest_seq) AS kept_ingest_seq, list_filter([{checks}], lambda x: x IS NOT NULL) AS differing_columns "
+            f"FROM {raw} GROUP BY {key} HAVING count(*) > 1")
+
+
+DUPLICATE_KEY_CONFLICTS_SQL = "SELECT * FROM (" + " UNION ALL ".join([
+    _conflicts("customers", "customer_id", ["segment", "state", "credit_score", "onboarding_date"], "customers_raw"),
+    _conflicts("loans", "loan_id", ["customer_id", "loan_type", "principal_amount", "interest_rate", "tenor_months",
+                                    "disbursement_date", "days_past_due", "loan_status"], "loans_raw"),
+    _conflicts("repayments", "transaction_id", ["loan_id", "payment_date", "amount_paid", "payment_method"],
+               "repayments_raw"),
+]) + ") WHERE len(differing_columns) > 0"
+
+INVALID_DATE_VALUES_SQL = CLEAN_TABLES_CTE + """
+SELECT 'customers' AS "table", 'onboarding_date' AS column_name, onboarding_date AS raw_value, count(*) AS rows
+FROM c_staged WHERE onboarding_parsed IS NULL GROUP BY onboarding_date
+UNION ALL
+SELECT 'loans', 'disbursement_date', disbursement_date, count(*) FROM l_kept
+WHERE """ + _date("disbursement_date") + """ IS NULL GROUP BY disbursement_date
+UNION ALL
+SELECT 'repayments', 'payment_date', payment_date, count(*) FROM r_kept
+WHERE """ + _date("payment_date") + """ IS NULL GROUP BY payment_date
+"""
+
+UNRECOGNIZED_STATUS_VALUES_SQL = CLEAN_TABLES_CTE + """
+SELECT loan_status, count(*) AS loans, CAST(sum(principal_amount) AS DECIMAL(28,2)) AS exposure
+FROM clean_loans WHERE loan_status IS NULL OR loan_status NOT IN ('Active', 'Closed', 'Written Off')
+GROUP BY loan_status
+"""
+
+FILTER_OPTIONS_SQL = CLEAN_TABLES_CTE + """
+SELECT DISTINCT dimension, value FROM (
+    SELECT 'segment' AS dimension, segment AS value FROM clean_customers
+    UNION ALL SELECT 'state', state FROM clean_customers
+    UNION ALL SELECT 'loan_type', loan_type FROM clean_loans
+) WHERE value IS NOT NULL ORDER BY dimension, value
+"""
+
+LOAN_DPD_BUCKETS_SQL = CLEAN_TABLES_CTE + f"""
+SELECT loan_id, days_past_due, {_bucket('days_past_due')} AS dpd_bucket FROM clean_loans WHERE loan_status = 'Active'
+"""
+
+SEVERE_DELINQUENCY_SQL = CLEAN_TABLES_CTE + """
+SELECT loan_id, customer_id, loan_type, principal_amount, days_past_due FROM clean_loans
+WHERE loan_status = 'Active' AND days_past_due > 90
+"""
+
+LOANS_WITH_CUSTOMER_SQL = CLEAN_TABLES_CTE + """
+SELECT l.loan_id, l.customer_id, l.loan_type, l.principal_amount, l.days_past_due, l.loan_status,
+       c.segment, c.state, c.credit_score
+FROM clean_loans l LEFT JOIN clean_customers c ON c.customer_id = l.customer_id
+"""
+
+REPAID_PER_LOAN_SQL = CLEAN_TABLES_CTE + """
+SELECT loan_id, CAST(sum(amount_paid) AS DECIMAL(28,2)) AS total_repaid FROM clean_repayments GROUP BY loan_id
+"""
+
+LOANS_WITH_REPAID_SQL = CLEAN_TABLES_CTE + """
+SELECT l.loan_id, l.loan_type, l.loan_status, l.principal_amount,
+       CAST(coalesce(r.total, 0) AS DECIMAL(28,2)) AS total_repaid, coalesce(r.n, 0) AS payments
+FROM clean_loans l
+LEFT JOIN (SELECT loan_id, sum(amount_paid) AS total, count(*) AS n FROM clean_repayments GROUP BY loan_id) r
+    ON r.loan_id = l.loan_id
+"""
+
+
+def _bucket_chart(loans: str) -> str:
+    return f"""
+SELECT b.dpd_bucket, coalesce(a.n, 0) AS loan_count, CAST(coalesce(a.s, 0) AS DECIMAL(28,2)) AS total_exposure,
+       coalesce(CAST(a.s AS DOUBLE) / a.n, 0.0) AS avg_loan_size,
+       {_pct('coalesce(a.n, 0)', f"(SELECT count(*) FROM {loans} WHERE loan_status = 'Active')")} AS pct_of_portfolio
+FROM buckets b LEFT JOIN (
+    SELECT {_bucket('days_past_due')} AS dpd_bucket, count(*) AS n, sum(principal_amount) AS s
+    FROM {loans} WHERE loan_status = 'Active' GROUP BY 1
+) a ON a.dpd_bucket = b.dpd_bucket
+ORDER BY b.bucket_order
+"""
+
+
+DELINQUENCY_BY_BUCKET_SQL = CLEAN_TABLES_CTE + BUCKETS_CTE + _bucket_chart("clean_loans")
+
+DELINQUENCY_BY_SEGMENT_SQL = CLEAN_TABLES_CTE + f"""
+SELECT c.segment, count(*) AS total_loans, count(*) FILTER (WHERE l.days_past_due > 0) AS delinquent_loans,
+       {_pct('count(*) FILTER (WHERE l.days_past_due > 0)', 'count(*)')} AS delinquency_rate_pct
+FROM clean_loans l LEFT JOIN clean_customers c ON c.customer_id = l.customer_id
+WHERE l.loan_status = 'Active' AND c.segment IS NOT NULL
+GROUP BY c.segment ORDER BY delinquency_rate_pct DESC, c.segment
+"""
+
+RECOVERY_OVERALL_SQL = CLEAN_TABLES_CTE + f"""
+SELECT {_pct('CAST((SELECT coalesce(sum(amount_paid), 0) FROM clean_repayments) AS DOUBLE)',
+             'sum(principal_amount)')} AS recovery_rate_pct
+FROM clean_loans
+"""
+
+RECOVERY_BY_LOAN_TYPE_SQL = CLEAN_TABLES_CTE + f"""
+SELECT l.loan_type, {_pct('CAST(sum(coalesce(r.total, 0)) AS DOUBLE)', 'sum(l.principal_amount)')} AS recovery_rate_pct
+FROM clean_loans l
+LEFT JOIN (SELECT loan_id, sum(amount_paid) AS total FROM clean_repayments GROUP BY loan_id) r ON r.loan_id = l.loan_id
+WHERE l.loan_type IS NOT NULL
+GROUP BY l.loan_type ORDER BY l.loan_type
+"""
+
+AVG_DPD_OVERALL_SQL = CLEAN_TABLES_CTE + """
+SELECT avg(days_past_due) AS avg_dpd FROM clean_loans WHERE loan_status = 'Active'
+"""
+
+AVG_DPD_BY_LOAN_TYPE_SQL = CLEAN_TABLES_CTE + """
+SELECT loan_type, avg(days_past_due) AS avg_dpd FROM clean_loans
+WHERE loan_status = 'Active' AND loan_type IS NOT NULL
+GROUP BY loan_type ORDER BY avg_dpd DESC NULLS LAST, loan_type
+"""
+
+MONTHLY_COLLECTIONS_SQL = CLEAN_TABLES_CTE + """
+SELECT strftime(payment_date, '%Y-%m') AS month, CAST(sum(amount_paid) AS DECIMAL(28,2)) AS total_collected
+FROM clean_repayments GROUP BY 1 ORDER BY month NULLS LAST
+"""
+
+ACTIVE_EXPOSURE_SQL = CLEAN_TABLES_CTE + """
+SELECT CAST(coalesce(sum(principal_amount), 0) AS DECIMAL(28,2)) AS total_exposure
+FROM clean_loans WHERE loan_status = 'Active'
+"""
+
+DELINQUENCY_RATE_SQL = CLEAN_TABLES_CTE + f"""
+SELECT {_pct('count(*) FILTER (WHERE days_past_due > 0)', 'greatest(count(*), 1)')} AS delinquency_rate_pct
+FROM clean_loans WHERE loan_status = 'Active'
+"""
+
+KPI_HEADER_SQL = CLEAN_TABLES_CTE + f"""
+SELECT CAST(coalesce(sum(principal_amount) FILTER (WHERE loan_status = 'Active'), 0) AS DECIMAL(28,2))
+           AS active_exposure,
+       {_pct("count(*) FILTER (WHERE loan_status = 'Active' AND days_past_due > 0)",
+             "greatest(count(*) FILTER (WHERE loan_status = 'Active'), 1)")} AS delinquency_rate_pct,
+       {_pct('CAST((SELECT coalesce(sum(amount_paid), 0) FROM clean_repayments) AS DOUBLE)',
+             'sum(principal_amount)')} AS recovery_rate_pct,
+       avg(days_past_due) FILTER (WHERE loan_status = 'Active') AS avg_dpd
+FROM clean_loans
+"""
+
+FILTER_PORTFOLIO_SQL = CLEAN_REPAYMENTS_SQL
+LOAN_DRILLDOWN_SQL = CLEAN_LOANS_SQL
+SELECTION_DELINQUENCY_BY_BUCKET_SQL = DELINQUENCY_BY_BUCKET_SQL
+SELECTION_MONTHLY_COLLECTIONS_SQL = MONTHLY_COLLECTIONS_SQL
+
+VINTAGE_DELINQUENCY_SQL = CLEAN_TABLES_CTE + f"""
+SELECT strftime(disbursement_date, '%Y-%m') AS vintage, count(*) AS loans,
+       count(*) FILTER (WHERE loan_status = 'Active') AS active_loans,
+       count(*) FILTER (WHERE loan_status = 'Active' AND days_past_due > 0) AS delinquent_loans,
+       {_pct("count(*) FILTER (WHERE loan_status = 'Active' AND days_past_due > 0)",
+             "count(*) FILTER (WHERE loan_status = 'Active')")} AS delinquency_rate_pct,
+       CAST(sum(principal_amount) AS DECIMAL(28,2)) AS disbursed
+FROM clean_loans WHERE disbursement_date IS NOT NULL GROUP BY 1 ORDER BY 1
+"""
+
+LATE_POSTINGS_BY_MONTH_SQL = CLEAN_TABLES_CTE + """
+SELECT strftime(r.payment_date, '%Y-%m') AS month, count(*) AS payments,
+       count(*) FILTER (WHERE late) AS late_payments,
+       CAST(coalesce(sum(r.amount_paid) FILTER (WHERE late), 0) AS DECIMAL(28,2)) AS late_amount
+FROM (
+    SELECT c.*, epoch_us(k.landed_at) > (CAST(date_diff('day', DATE '1970-01-01', c.payment_date) AS BIGINT) + 7)
+           * 86400000000 AS late
+    FROM clean_repayments c JOIN r_kept k ON k.transaction_id = c.transaction_id
+    WHERE c.payment_date IS NOT NULL
+) r GROUP BY 1 ORDER BY 1
+"""
+
+SQL_DELINQUENCY_BY_BUCKET_SQL = CLEAN_TABLES_CTE + f"""
+SELECT dpd_bucket, count(*) AS loan_count, CAST(sum(principal_amount) AS DECIMAL(28,2)) AS total_exposure,
+       {_round('sum(principal_amount) * 100', 'count(principal_amount) * 100', 2)} AS avg_loan_size
+FROM (SELECT *, {_bucket('days_past_due')} AS dpd_bucket FROM clean_loans WHERE loan_status = 'Active')
+GROUP BY dpd_bucket ORDER BY min(days_past_due) NULLS FIRST
+"""
+
+SQL_DELINQUENCY_BY_SEGMENT_SQL = CLEAN_TABLES_CTE + f"""
+SELECT c.segment, count(l.loan_id) AS total_loans,
+       count(*) FILTER (WHERE l.days_past_due > 0) AS delinquent_loans,
+       {_round('count(*) FILTER (WHERE l.days_past_due > 0)', 'count(l.loan_id)', 2, 100)} AS delinquency_rate_pct
+FROM clean_loans l JOIN clean_customers c ON c.customer_id = l.customer_id
+WHERE l.loan_status = 'Active'
+GROUP BY c.segment ORDER BY delinquency_rate_pct DESC NULLS LAST, c.segment NULLS FIRST
+"""
+
+SQL_RECOVERY_RATE_SQL = CLEAN_TABLES_CTE + f"""
+SELECT {_round('sum(r.total_repaid) * 100', 'sum(l.principal_amount) * 100', 2, 100)} AS portfolio_recovery_rate_pct
+FROM clean_loans l
+LEFT JOIN (SELECT loan_id, sum(amount_paid) AS total_repaid FROM clean_repayments GROUP BY loan_id) r
+    ON r.loan_id = l.loan_id
+"""
+
+SQL_AVG_DPD_BY_LOAN_TYPE_SQL = CLEAN_TABLES_CTE + f"""
+SELECT loan_type, {_round('sum(days_past_due)', 'count(days_past_due)', 1)} AS avg_dpd, count(*) AS loan_count
+FROM clean_loans WHERE loan_status = 'Active'
+GROUP BY loan_type ORDER BY avg_dpd DESC NULLS LAST, loan_type NULLS FIRST
+"""
+
+SQL_MONTHLY_COLLECTIONS_SQL = CLEAN_TABLES_CTE + """
+SELECT strftime(payment_date, '%Y-%m') AS collection_month,
+       CAST(sum(amount_paid) AS DECIMAL(28,2)) AS total_collected, count(DISTINCT loan_id) AS loans_touched
+FROM clean_repayments GROUP BY 1 ORDER BY 1 NULLS FIRST
+"""
+
+SQL_TOP_RISK_STATES_SQL = CLEAN_TABLES_CTE + """
+SELECT c.state, count(l.loan_id) AS loans_90plus, CAST(sum(l.principal_amount) AS DECIMAL(28,2)) AS exposure_90plus
+FROM clean_loans l JOIN clean_customers c ON c.customer_id = l.customer_id
+WHERE l.days_past_due > 90 AND l.loan_status = 'Active'
+GROUP BY c.state ORDER BY exposure_90plus DESC, c.state NULLS FIRST LIMIT 10
+"""
+
+STREAMING_MONTHLY_COLLECTIONS_SQL = SQL_MONTHLY_COLLECTIONS_SQL
+INCREMENTAL_CLEAN_REPAYMENTS_SQL = CLEAN_REPAYMENTS_SQL
+CSV_EXPORT_SQL = CLEAN_LOANS_SQL
+
+CLEAN_PORTFOLIO_SQL = CLEAN_TABLES_CTE + """
+SELECT 'customers' AS "table", (SELECT count(*) FROM customers_raw) AS raw_rows,
+       (SELECT count(*) FROM clean_customers) AS clean_rows, 4 AS rules_logged
+UNION ALL SELECT 'loans', (SELECT count(*) FROM loans_raw), (SELECT count(*) FROM clean_loans), 7
+UNION ALL SELECT 'repayments', (SELECT count(*) FROM repayments_raw), (SELECT count(*) FROM clean_repayments), 5
+"""
+
+LOAD_SQL_TABLES_SQL = CLEAN_TABLES_CTE + """
+SELECT 'customers' AS table_name, (SELECT count(*) FROM clean_customers) AS row_count
+UNION ALL SELECT 'loans', (SELECT count(*) FROM clean_loans)
+UNION ALL SELECT 'repayments', (SELECT count(*) FROM clean_repayments)
+"""
+
+_NULL_TOKENS = ("'', '#N/A', '#N/A N/A', '#NA', '-1.#IND', '-1.#QNAN', '-NaN', '-nan', '1.#IND', '1.#QNAN', "
+                "'<NA>', 'N/A', 'NA', 'NULL', 'NaN', 'None', 'n/a', 'nan', 'null'")
+
+
+def _nulled(c: str) -> str:
+    return f"CASE WHEN {c} IN ({_NULL_TOKENS}) THEN NULL ELSE {c} END AS {c}"
+
+
+CSV_INGEST_SQL = f"""
+SELECT {_nulled('loan_id')}, _ingest_seq, {_nulled('customer_id')}, {_nulled('loan_type')}, principal_amount,
+       interest_rate, tenor_months, {_nulled('disbursement_date')}, days_past_due, {_nulled('loan_status')}, landed_at
+FROM loans_raw
+"""
+
+# Feed rows about clean loans, with the row that applies per loan and per (loan, month end).
+FEED_CTE = """,
+known AS (SELECT * FROM loan_updates WHERE loan_id IN (SELECT loan_id FROM clean_loans)),
+applying AS (
+    SELECT * EXCLUDE (rn) FROM (
+        SELECT *, row_number() OVER (PARTITION BY loan_id
+            ORDER BY as_of_date DESC, landed_at DESC, _ingest_seq DESC) AS rn FROM known) WHERE rn = 1
+),
+merged AS (
+    SELECT l.loan_id, l.customer_id, l.loan_type, l.principal_amount, l.interest_rate, l.tenor_months,
+           l.disbursement_date,
+           CASE WHEN a.loan_id IS NULL THEN l.days_past_due
+                WHEN a.days_past_due < 0 THEN 0 ELSE a.days_past_due END AS days_past_due,
+           CASE WHEN a.loan_id IS NULL THEN l.loan_status ELSE a.loan_status END AS loan_status,
+           a.as_of_date
+    FROM clean_loans l LEFT JOIN applying a ON a.loan_id = l.loan_id
+)
+"""
+
+LOAN_UPDATES_MERGE_SQL = CLEAN_TABLES_CTE + FEED_CTE + "SELECT * FROM merged"
+
+LOAN_STATE_AS_OF_SQL = CLEAN_TABLES_CTE + FEED_CTE.replace(
+    "known AS (SELECT * FROM loan_updates WHERE loan_id IN (SELECT loan_id FROM clean_loans))",
+    "known AS (SELECT * FROM loan_updates WHERE loan_id IN (SELECT loan_id FROM clean_loans) "
+    "AND landed_at <= TIMESTAMPTZ '2026-01-15 00:00:00+00')") + \
+    "SELECT loan_id, days_past_due, loan_status, as_of_date FROM merged"
+
+LOAN_UPDATE_AUDIT_SQL = CLEAN_TABLES_CTE + FEED_CTE + """,
+groups AS (
+    SELECT u.loan_id, u._ingest_seq, count(*) AS n,
+           bool_or(u.loan_id IN (SELECT loan_id FROM clean_loans)) AS is_known,
+           bool_or((u.loan_id, u._ingest_seq) IN (SELECT (loan_id, _ingest_seq) FROM applying)) AS is_applied
+    FROM loan_updates u GROUP BY u.loan_id, u._ingest_seq
+),
+outcomes AS (
+    SELECT loan_id, CASE WHEN NOT coalesce(is_known, false) THEN 'unknown_loan'
+                         WHEN is_applied THEN 'applied' ELSE 'superseded' END AS outcome,
+           CASE WHEN NOT coalesce(is_known, false) THEN n ELSE 1 END AS rows FROM groups
+    UNION ALL
+    SELECT loan_id, 'replay', n - 1 FROM groups WHERE coalesce(is_known, false) AND n > 1
+)
+SELECT outcome, CAST(sum(rows) AS BIGINT) AS rows, count(DISTINCT loan_id) AS loans FROM outcomes
+GROUP BY outcome ORDER BY outcome
+"""
+
+DPD_ROLL_RATES_SQL = CLEAN_TABLES_CTE + FEED_CTE + f""",
+held AS (
+    SELECT loan_id, as_of_date, CASE WHEN days_past_due < 0 THEN 0 ELSE days_past_due END AS dpd FROM (
+        SELECT *, row_number() OVER (PARTITION BY loan_id, as_of_date ORDER BY landed_at DESC, _ingest_seq DESC) AS rn
+        FROM known) WHERE rn = 1 AND days_past_due IS NOT NULL
+),
+months(m, nxt) AS (VALUES (DATE '2025-10-31', DATE '2025-11-30'), (DATE '2025-11-30', DATE '2025-12-31'),
+    (DATE '2025-12-31', DATE '2026-01-31'), (DATE '2026-01-31', DATE '2026-02-28'),
+    (DATE '2026-02-28', DATE '2026-03-31')),
+pairs AS (
+    SELECT {_bucket('a.dpd')} AS from_bucket, {_bucket('b.dpd')} AS to_bucket
+    FROM held a JOIN months m ON m.m = a.as_of_date
+    JOIN held b ON b.loan_id = a.loan_id AND b.as_of_date = m.nxt
+)
+SELECT from_bucket, to_bucket, count(*) AS transitions,
+       100.0::DOUBLE * count(*) / sum(count(*)) OVER (PARTITION BY from_bucket) AS share_pct
+FROM pairs GROUP BY from_bucket, to_bucket ORDER BY from_bucket, to_bucket
+"""
+
+STREAMING_BUCKET_COUNTS_SQL = CLEAN_TABLES_CTE + FEED_CTE + BUCKETS_CTE + _bucket_chart("merged")
+
+STAKEHOLDER_REPORT_SQL = CLEAN_TABLES_CTE + BUCKETS_CTE + f"""
+SELECT * FROM (
+    SELECT 'delinquency_by_bucket' AS report_section, dpd_bucket, loan_count, total_exposure, avg_loan_size,
+           pct_of_portfolio, NULL::VARCHAR AS segment, NULL::BIGINT AS total_loans, NULL::BIGINT AS delinquent_loans,
+           NULL::DOUBLE AS delinquency_rate_pct, NULL::VARCHAR AS loan_type, NULL::DOUBLE AS recovery_rate_pct,
+           NULL::DOUBLE AS avg_dpd
+    FROM ({_bucket_chart('clean_loans')})
+    UNION ALL
+    SELECT 'delinquency_by_segment', NULL, NULL, NULL, NULL, NULL, c.segment, count(*),
+           count(*) FILTER (WHERE l.days_past_due > 0),
+           {_pct('count(*) FILTER (WHERE l.days_past_due > 0)', 'count(*)')}, NULL, NULL, NULL
+    FROM clean_loans l LEFT JOIN clean_customers c ON c.customer_id = l.customer_id
+    WHERE l.loan_status = 'Active' AND c.segment IS NOT NULL GROUP BY c.segment
+    UNION ALL
+    SELECT 'recovery_by_loan_type', NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, l.loan_type,
+           {_pct('CAST(sum(coalesce(r.total, 0)) AS DOUBLE)', 'sum(l.principal_amount)')}, NULL
+    FROM clean_loans l
+    LEFT JOIN (SELECT loan_id, sum(amount_paid) AS total FROM clean_repayments GROUP BY loan_id) r
+        ON r.loan_id = l.loan_id
+    WHERE l.loan_type IS NOT NULL GROUP BY l.loan_type
+    UNION ALL
+    SELECT 'avg_dpd_by_loan_type', NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, loan_type, NULL,
+           avg(days_past_due)
+    FROM clean_loans WHERE loan_status = 'Active' AND loan_type IS NOT NULL GROUP BY loan_type
+)
+"""
+
+
+def _view_filter(alias: str) -> str:
+    return (f"(v.segments IS NULL OR list_contains(v.segments, {alias}.segment)) "
+            f"AND (v.states IS NULL OR list_contains(v.states, {alias}.state)) "
+            f"AND (v.loan_types IS NULL OR list_contains(v.loan_types, {alias}.loan_type))")
+
+
+VIEW_LOANS_CTE = f""",
+loan_rows AS (
+    SELECT l.*, c.segment, c.state,
+           (SELECT sum(amount_paid) FROM clean_repayments r WHERE r.loan_id = l.loan_id) AS repaid
+    FROM clean_loans l JOIN clean_customers c ON c.customer_id = l.customer_id
+),
+view_loans AS (
+    SELECT v.view_id, x.* FROM saved_views v JOIN loan_rows x ON {_view_filter('x')}
+)
+"""
+
+SAVED_VIEW_KPIS_SQL = CLEAN_TABLES_CTE + VIEW_LOANS_CTE + f"""
+SELECT v.view_id, v.view_name,
+       CAST(coalesce(sum(x.principal_amount) FILTER (WHERE x.loan_status = 'Active'), 0) AS DECIMAL(28,2))
+           AS active_exposure,
+       coalesce({_pct("count(x.loan_id) FILTER (WHERE x.loan_status = 'Active' AND x.days_past_due > 0)",
+                      "greatest(count(x.loan_id) FILTER (WHERE x.loan_status = 'Active'), 1)")}, 0.0)
+           AS delinquency_rate_pct,
+       {_pct('CAST(coalesce(sum(x.repaid), 0) AS DOUBLE)', 'sum(x.principal_amount)')} AS recovery_rate_pct,
+       avg(x.days_past_due) FILTER (WHERE x.loan_status = 'Active') AS avg_dpd
+FROM saved_views v LEFT JOIN view_loans x ON x.view_id = v.view_id
+GROUP BY v.view_id, v.view_name ORDER BY v.view_id
+"""
+
+SAVED_VIEW_BUCKET_CHART_SQL = CLEAN_TABLES_CTE + VIEW_LOANS_CTE + BUCKETS_CTE + f""",
+agg AS (
+    SELECT view_id, {_bucket('days_past_due')} AS dpd_bucket, count(*) AS n, sum(principal_amount) AS s
+    FROM view_loans WHERE loan_status = 'Active' GROUP BY 1, 2
+)
+SELECT v.view_id, b.dpd_bucket, coalesce(a.n, 0) AS loan_count,
+       CAST(coalesce(a.s, 0) AS DECIMAL(28,2)) AS total_exposure,
+       coalesce(CAST(a.s AS DOUBLE) / a.n, 0.0) AS avg_loan_size,
+       {_pct('coalesce(a.n, 0)', 'sum(coalesce(a.n, 0)) OVER (PARTITION BY v.view_id)')} AS pct_of_portfolio
+FROM saved_views v CROSS JOIN buckets b
+LEFT JOIN agg a ON a.view_id = v.view_id AND a.dpd_bucket = b.dpd_bucket
+ORDER BY v.view_id, b.bucket_order
+"""
+
+SAVED_VIEW_SEGMENT_RATES_SQL = CLEAN_TABLES_CTE + VIEW_LOANS_CTE + f"""
+SELECT view_id, segment, count(*) AS total_loans, count(*) FILTER (WHERE days_past_due > 0) AS delinquent_loans,
+       {_pct('count(*) FILTER (WHERE days_past_due > 0)', 'count(*)')} AS delinquency_rate_pct
+FROM view_loans WHERE loan_status = 'Active' AND segment IS NOT NULL
+GROUP BY view_id, segment
+"""
+
+SAVED_VIEW_DPD_BY_TYPE_SQL = CLEAN_TABLES_CTE + VIEW_LOANS_CTE + """
+SELECT view_id, loan_type, avg(days_past_due) AS avg_dpd
+FROM view_loans WHERE loan_status = 'Active' AND loan_type IS NOT NULL
+GROUP BY view_id, loan_type
+"""
+
+SAVED_VIEW_MONTHLY_COLLECTIONS_SQL = CLEAN_TABLES_CTE + f""",
+pay_rows AS (
+    SELECT r.*, l.loan_type, c.segment, c.state
+    FROM clean_repayments r JOIN clean_loans l ON l.loan_id = r.loan_id
+    JOIN clean_customers c ON c.customer_id = l.customer_id
+)
+SELECT v.view_id, strftime(p.payment_date, '%Y-%m') AS month,
+       CAST(sum(p.amount_paid) AS DECIMAL(28,2)) AS total_collected
+FROM saved_views v JOIN pay_rows p ON {_view_filter('p')}
+GROUP BY 1, 2
+"""

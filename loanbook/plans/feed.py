@@ -148,31 +148,28 @@ def roll_rate_projection(merged_loans: DataFrame, roll_rates: DataFrame) -> Data
 
     s0 counts the active loans per bucket after the feed merge; each month
     s_k = s_(k-1) x P, where P[a][b] is the observed share from a to b and a
-    bucket with no outgoing transitions keeps its loans. The state is five
-    rows, so each step is a join of two tiny tables.
+    bucket with no outgoing transitions keeps its loans. Spark computes s0
+    and P; both are bounded by the five buckets (at most 5 and 25 rows), so
+    they are fetched once and the six small vector-matrix products are taken
+    locally instead of chaining six joins that would recompute the inputs.
     """
     spark = merged_loans.sparkSession
-    frame = spark.createDataFrame([(b,) for b in BUCKET_LABELS], "dpd_bucket string")
-    s0 = (merged_loans.filter(F.col("loan_status") == ACTIVE)
-          .groupBy(dpd_bucket("days_past_due").alias("dpd_bucket"))
-          .agg(F.count(F.lit(1)).cast("double").alias("loans")))
-    state = frame.join(s0, "dpd_bucket", "left").select("dpd_bucket", F.coalesce("loans", F.lit(0.0)).alias("loans"))
-    p = roll_rates.select("from_bucket", "to_bucket", (F.col("share_pct") / 100.0).alias("p"))
-    stay = (frame.join(p.select(F.col("from_bucket").alias("dpd_bucket")).distinct(), "dpd_bucket", "left_anti")
-            .select(F.col("dpd_bucket").alias("from_bucket"), F.col("dpd_bucket").alias("to_bucket"),
-                    F.lit(1.0).alias("p")))
-    matrix = p.unionByName(stay)
-    steps = []
+    s0_rows = (merged_loans.filter(F.col("loan_status") == ACTIVE)
+               .groupBy(dpd_bucket("days_past_due").alias("dpd_bucket"))
+               .agg(F.count(F.lit(1)).alias("loans")).collect())
+    p_rows = roll_rates.select("from_bucket", "to_bucket", "share_pct").collect()
+    state = {b: 0.0 for b in BUCKET_LABELS}
+    for r in s0_rows:
+        state[r["dpd_bucket"]] = float(r["loans"])
+    matrix: dict[str, dict[str, float]] = {}
+    for r in p_rows:
+        matrix.setdefault(r["from_bucket"], {})[r["to_bucket"]] = float(r["share_pct"]) / 100.0
+    rows = []
     for k in range(1, PROJECTION_MONTHS + 1):
-        moved = (state.join(matrix, state["dpd_bucket"] == matrix["from_bucket"])
-                 .groupBy("to_bucket").agg(F.sum(F.col("loans") * F.col("p")).alias("loans"))
-                 .withColumnRenamed("to_bucket", "dpd_bucket"))
-        state = frame.join(moved, "dpd_bucket", "left").select(
-            "dpd_bucket", F.coalesce("loans", F.lit(0.0)).alias("loans"))
-        steps.append(state.select(F.lit(k).alias("months_ahead"), "dpd_bucket",
-                                  F.col("loans").alias("projected_loans")))
-    out = steps[0]
-    for s in steps[1:]:
-        out = out.unionByName(s)
-    order = F.array_position(F.array(*[F.lit(b) for b in BUCKET_LABELS]), F.col("dpd_bucket"))
-    return out.orderBy("months_ahead", order)
+        nxt = {b: 0.0 for b in BUCKET_LABELS}
+        for a, n in state.items():
+            for b, p in matrix.get(a, {a: 1.0}).items():
+                nxt[b] += n * p
+        state = nxt
+        rows += [(k, b, state[b]) for b in BUCKET_LABELS]
+    return spark.createDataFrame(rows, "months_ahead int, dpd_bucket string, projected_loans double")

@@ -18,7 +18,7 @@ REPORT_COLUMNS = [
 ]
 SECTIONS = ["delinquency_by_bucket", "delinquency_by_segment", "recovery_by_loan_type", "avg_dpd_by_loan_type"]
 
-_LAST = F.lit(float("inf"))
+_LAST = float("inf")
 
 
 def stacked_sections(portfolio: Portfolio) -> DataFrame:
@@ -37,7 +37,7 @@ def stacked_sections(portfolio: Portfolio) -> DataFrame:
         (M.recovery_by_loan_type(loans, repayments),
          F.lit(0.0), F.col("loan_type")),
         (M.avg_dpd_by_loan_type(loans),
-         F.coalesce(-F.col("avg_dpd"), _LAST), F.col("loan_type")),
+         F.coalesce(-F.col("avg_dpd"), F.lit(_LAST)), F.col("loan_type")),
     ]
     out = None
     for i, (df, k1, k2) in enumerate(sections):
