@@ -10,6 +10,8 @@ reversed, which Spark runs with a partial group limit before the shuffle.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -36,11 +38,25 @@ def known_updates(updates: DataFrame, clean_loans: DataFrame) -> DataFrame:
     return updates.join(clean_loans.select("loan_id"), "loan_id", "left_semi")
 
 
+def utc_instant(moment) -> Column:
+    """A timestamp literal for `moment`; a naive datetime or plain text is read as UTC.
+
+    Going through epoch microseconds keeps the instant independent of both the
+    session time zone and the local zone of the Python process.
+    """
+    if isinstance(moment, str):
+        moment = dt.datetime.fromisoformat(moment)
+    if moment.tzinfo is None:
+        moment = moment.replace(tzinfo=dt.timezone.utc)
+    micros = round(moment.timestamp() * 1_000_000)
+    return F.timestamp_micros(F.lit(micros))
+
+
 def applying_updates(updates: DataFrame, clean_loans: DataFrame, known_at=None) -> DataFrame:
-    """Per clean loan, the one feed row that applies (optionally only rows landed by `known_at`)."""
+    """Per clean loan, the one feed row that applies (optionally only rows landed by `known_at`, UTC)."""
     feed = updates
     if known_at is not None:
-        feed = feed.filter(F.col("landed_at") <= F.lit(known_at).cast("timestamp"))
+        feed = feed.filter(F.col("landed_at") <= utc_instant(known_at))
     return _top_row(known_updates(feed, clean_loans), ["loan_id"],
                     _latest_first("as_of_date", "landed_at", "_ingest_seq"))
 
