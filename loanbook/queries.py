@@ -341,8 +341,14 @@ def approx_credit_score_quantiles(spark: SparkSession, source_dir: str) -> DataF
 
 
 def default_risk_model(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Fit the written-off model on loans with known outcomes and score every active loan."""
-    return RM.default_risk_scores(_portfolio(spark, source_dir))
+    """Fit the written-off model on loans with known outcomes and score every active loan.
+
+    The feature table is written once and read back, so the fitting passes
+    scan it instead of re-running the cleaning plan for every pass.
+    """
+    features = write_table(RM.loan_features(_portfolio(spark, source_dir)),
+                           work_dir(spark, source_dir, "model", "loan_features"))
+    return RM.score_active(RM.train(features), features)
 
 
 def csv_export(spark: SparkSession, source_dir: str) -> DataFrame:
