@@ -266,19 +266,23 @@ def quality_report(staged: Staged) -> DataFrame:
 def quality_issue_rows(staged: Staged) -> DataFrame:
     """One row per raw row each rule counted: table, rule, record_key, _ingest_seq.
 
-    Dedup rules list the removed later copies; other rules list the flagged
-    rows of the deduplicated table. Counts per rule equal the audit.
+    Dedup rules list the removed later copies. The other rules are read in one
+    pass per table: each flagged row yields one output row per rule that hit
+    it. Counts per rule equal the audit.
     """
     parts = []
     for table in TABLE_ORDER:
         key = KEY_OF[table]
-        for rule, flag in RULES[table]:
-            if flag is None:
-                rows = R.removed_copies(staged.raw_table(table).select(key, "_ingest_seq"), key)
-            else:
-                rows = staged.table(table).filter(F.col(flag)).select(key, "_ingest_seq")
-            parts.append(rows.select(F.lit(table).alias("table"), F.lit(rule).alias("rule"),
-                                     F.col(key).alias("record_key"), "_ingest_seq"))
+        rules = RULES[table]
+        dedup_rule = rules[0][0]
+        removed = R.removed_copies(staged.raw_table(table).select(key, "_ingest_seq"), key)
+        parts.append(removed.select(F.lit(table).alias("table"), F.lit(dedup_rule).alias("rule"),
+                                    F.col(key).alias("record_key"), "_ingest_seq"))
+        hits = F.filter(F.array(*[F.when(F.col(flag), F.lit(rule)) for rule, flag in rules if flag is not None]),
+                        lambda r: r.isNotNull())
+        flagged = staged.table(table).select(key, "_ingest_seq", hits.alias("_rules")).filter(F.size("_rules") > 0)
+        parts.append(flagged.select(F.lit(table).alias("table"), F.explode("_rules").alias("rule"),
+                                    F.col(key).alias("record_key"), "_ingest_seq"))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
