@@ -35,9 +35,6 @@ COMMIT_SCHEMA = T.StructType([
     T.StructField("rows_affected", T.LongType()),
 ])
 
-EPOCH = dt.datetime(1970, 1, 1)
-
-
 def _batch_dir(root: str, kind: str, batch: int) -> str:
     return os.path.join(root, kind, f"batch={batch:06d}")
 
@@ -80,19 +77,11 @@ def _landed_between(df: DataFrame, after, until) -> DataFrame:
     return df.filter(cond)
 
 
-def committed(spark: SparkSession, state_dir: str, kind: str, schema: T.StructType) -> DataFrame:
-    """Rows of all committed batches of `kind` (empty when none)."""
-    progress = read_progress(spark, state_dir)
-    full = T.StructType(list(schema.fields) + [T.StructField("batch", T.IntegerType())])
-    data = _read_or_none(spark, os.path.join(state_dir, kind), full)
-    if data is None or progress.last_batch == 0:
-        return spark.createDataFrame([], schema)
-    return data.filter(F.col("batch") <= progress.last_batch).select(*schema.fieldNames())
-
-
 # ------------------------------------------------------- clean repayments
 
-INCREMENTAL_RULES = [rule for rule, _ in C.REPAYMENT_RULES]
+_FLAGS = [(rule, flag) for rule, flag in C.REPAYMENT_RULES if flag is not None]
+BATCH_SCHEMA = T.StructType(list(CLEAN_REPAYMENTS.fields) + [T.StructField("_kept", T.BooleanType())] + [
+    T.StructField(flag, T.BooleanType()) for _, flag in _FLAGS if flag != "_kept"])
 
 
 def clean_repayments_batch(spark: SparkSession, raw_repayments: DataFrame, clean_loan_keys: DataFrame,
@@ -101,31 +90,42 @@ def clean_repayments_batch(spark: SparkSession, raw_repayments: DataFrame, clean
 
     Rows are cleaned by the repayment rules against the clean loans; a
     transaction accepted by an earlier batch is dropped as a duplicate. The
-    batch's rule counts go into its commit record.
+    batch's rows are written once with their rule flags, and its rule counts,
+    read from what was written, go into its commit record.
     """
     progress = read_progress(spark, state_dir)
     if progress.landed_until is not None and until <= progress.landed_until:
         return progress.last_batch
     batch = progress.last_batch + 1
     new_rows = _landed_between(raw_repayments, progress.landed_until, until)
-    accepted = committed(spark, state_dir, "data", CLEAN_REPAYMENTS).select("transaction_id")
+    accepted = _batches(spark, state_dir, progress).filter(F.col("_kept")).select("transaction_id")
     fresh = R.keep_first(new_rows, "transaction_id").join(accepted, "transaction_id", "left_anti")
     staged = C.stage_repayments(fresh, clean_loan_keys)
-    clean = C.clean_repayments_from(staged)
-    clean.write.mode("overwrite").parquet(_batch_dir(state_dir, "data", batch))
-    counts_row = staged.agg(*[F.count_if(F.col(flag)).alias(rule)
-                              for rule, flag in C.REPAYMENT_RULES if flag is not None],
-                            F.count(F.lit(1)).alias("_kept_rows")).first()
-    raw_n = new_rows.count()
-    counts = [(C.REPAYMENT_RULES[0][0], raw_n - counts_row["_kept_rows"])]
-    counts += [(rule, counts_row[rule]) for rule, flag in C.REPAYMENT_RULES if flag is not None]
+    path = _batch_dir(state_dir, "data", batch)
+    staged.select(*BATCH_SCHEMA.fieldNames()).write.mode("overwrite").parquet(path)
+    written = spark.read.schema(BATCH_SCHEMA).parquet(path)
+    counts_row = (written.agg(*[F.count_if(F.col(flag)).alias(rule) for rule, flag in _FLAGS],
+                              F.count(F.lit(1)).alias("_rows"))
+                  .withColumn("_raw", new_rows.select(F.count(F.lit(1))).scalar()).first())
+    counts = [(C.REPAYMENT_RULES[0][0], counts_row["_raw"] - counts_row["_rows"])]
+    counts += [(rule, counts_row[rule]) for rule, _ in _FLAGS]
     _commit(spark, state_dir, batch, progress.landed_until, until, counts)
     return batch
 
 
+def _batches(spark: SparkSession, state_dir: str, progress: Progress) -> DataFrame:
+    """Flagged rows of the committed batches (empty when none)."""
+    full = T.StructType(list(BATCH_SCHEMA.fields) + [T.StructField("batch", T.IntegerType())])
+    data = _read_or_none(spark, os.path.join(state_dir, "data"), full)
+    if data is None or progress.last_batch == 0:
+        return spark.createDataFrame([], BATCH_SCHEMA)
+    return data.filter(F.col("batch") <= progress.last_batch).select(*BATCH_SCHEMA.fieldNames())
+
+
 def accumulated_repayments(spark: SparkSession, state_dir: str) -> DataFrame:
     """The clean payments of all committed batches."""
-    return committed(spark, state_dir, "data", CLEAN_REPAYMENTS)
+    rows = _batches(spark, state_dir, read_progress(spark, state_dir))
+    return rows.filter(F.col("_kept")).select(*CLEAN_REPAYMENTS.fieldNames())
 
 
 def incremental_audit(spark: SparkSession, state_dir: str) -> DataFrame:

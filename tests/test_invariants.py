@@ -68,14 +68,17 @@ def test_incremental_cleaning_survives_a_stop_and_any_split(spark, source):
     # A stop after writing batch 2's rows but before its commit: the rows are written, no commit record.
     progress = INC.read_progress(spark, state)
     half = INC._landed_between(raw.repayments, progress.landed_until, points[1])
-    C.clean_repayments_from(C.stage_repayments(half, loans)).write.mode("overwrite").parquet(
-        INC._batch_dir(state, "data", 2))
+    (C.stage_repayments(half, loans).select(*INC.BATCH_SCHEMA.fieldNames())
+     .write.mode("overwrite").parquet(INC._batch_dir(state, "data", 2)))
     assert INC.accumulated_repayments(spark, state).count() < q.clean_repayments(spark, source).count()
     for point in points:
         INC.clean_repayments_batch(spark, raw.repayments, loans, state, point)
     INC.clean_repayments_batch(spark, raw.repayments, loans, state, points[-1])
     assert_same_rows(INC.accumulated_repayments(spark, state).collect(),
                      q.clean_repayments(spark, source).collect())
+    audit = {r.rule: r.rows_affected for r in INC.incremental_audit(spark, state).collect()}
+    report = {r.rule: r.rows_affected for r in q.quality_report(spark, source).collect() if r.table == "repayments"}
+    assert audit == report
 
 
 def test_feed_merge_is_independent_of_batching(spark, source):
