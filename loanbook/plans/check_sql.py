@@ -595,3 +595,33 @@ SELECT v.view_id, strftime(p.payment_date, '%Y-%m') AS month,
 FROM saved_views v JOIN pay_rows p ON {_view_filter('p')}
 GROUP BY 1, 2
 """
+
+RECOVERY_BY_VINTAGE_SQL = CLEAN_TABLES_CTE + f"""
+SELECT strftime(l.disbursement_date, '%Y-%m') AS vintage, count(*) AS loans,
+       CAST(sum(l.principal_amount) AS DECIMAL(28,2)) AS disbursed,
+       CAST(coalesce(sum(r.total), 0) AS DECIMAL(28,2)) AS repaid,
+       {_pct('CAST(coalesce(sum(r.total), 0) AS DOUBLE)', 'sum(l.principal_amount)')} AS recovery_rate_pct
+FROM clean_loans l
+LEFT JOIN (SELECT loan_id, sum(amount_paid) AS total FROM clean_repayments GROUP BY loan_id) r ON r.loan_id = l.loan_id
+WHERE l.disbursement_date IS NOT NULL
+GROUP BY 1 ORDER BY 1
+"""
+
+SEGMENT_STATE_EXPOSURE_SQL = CLEAN_TABLES_CTE + f"""
+SELECT c.segment, c.state, count(*) AS active_loans,
+       count(*) FILTER (WHERE l.days_past_due > 0) AS delinquent_loans,
+       CAST(sum(l.principal_amount) AS DECIMAL(28,2)) AS active_exposure,
+       {_pct('count(*) FILTER (WHERE l.days_past_due > 0)', 'count(*)')} AS delinquency_rate_pct
+FROM clean_loans l JOIN clean_customers c ON c.customer_id = l.customer_id
+WHERE l.loan_status = 'Active'
+GROUP BY c.segment, c.state
+ORDER BY active_exposure DESC, c.segment NULLS FIRST, c.state NULLS FIRST
+"""
+
+TOP_CUSTOMER_EXPOSURE_SQL = CLEAN_TABLES_CTE + f"""
+SELECT customer_id, count(*) AS active_loans, CAST(sum(principal_amount) AS DECIMAL(28,2)) AS active_exposure,
+       {_pct('CAST(sum(principal_amount) AS DOUBLE)',
+             "(SELECT sum(principal_amount) FROM clean_loans WHERE loan_status = 'Active')")} AS share_of_active_pct
+FROM clean_loans WHERE loan_status = 'Active'
+GROUP BY customer_id ORDER BY active_exposure DESC, customer_id LIMIT 20
+"""

@@ -252,3 +252,59 @@ def late_postings_by_month(staged_repayments: DataFrame, lag_days: int = 7) -> D
                  F.count_if(late).alias("late_payments"),
                  F.coalesce(money_sum(F.when(late, F.col("amount_paid"))), zero_money()).alias("late_amount"))
             .orderBy("month"))
+
+
+def recovery_by_vintage(loans: DataFrame, repayments: DataFrame) -> DataFrame:
+    """Recovery of each disbursement-month cohort: principal lent, money repaid and their ratio.
+
+    Loans of every status with a known disbursement date; payments are summed
+    per loan before the one-to-one join with the loans.
+    """
+    repaid = repaid_per_loan(repayments).select("loan_id", "total_repaid")
+    per_loan = (loans.filter(F.col("disbursement_date").isNotNull())
+                .select("loan_id", "principal_amount", month_label("disbursement_date").alias("vintage"))
+                .join(repaid, "loan_id", "left"))
+    return (per_loan.groupBy("vintage")
+            .agg(F.count(F.lit(1)).alias("loans"), money_sum("principal_amount").alias("disbursed"),
+                 F.coalesce(money_sum("total_repaid"), zero_money()).alias("repaid"))
+            .withColumn("recovery_rate_pct", pct("repaid", "disbursed"))
+            .orderBy("vintage"))
+
+
+def segment_state_exposure(loans: DataFrame, customers: DataFrame) -> DataFrame:
+    """Active loans, delinquent loans, active exposure and delinquency rate per (segment, state).
+
+    Segments and states are taken as stored, nulls as their own groups.
+    Active loans are summed per customer before the join with customers.
+    """
+    is_active = F.col("loan_status") == ACTIVE
+    per_customer = (loans.filter(is_active).groupBy("customer_id")
+                    .agg(F.count(F.lit(1)).alias("active"),
+                         F.count_if(F.col("days_past_due") > 0).alias("delinquent"),
+                         money_sum("principal_amount").alias("exposure")))
+    return (per_customer.join(customers.select("customer_id", "segment", "state"), "customer_id")
+            .groupBy("segment", "state")
+            .agg(F.sum("active").cast("bigint").alias("active_loans"),
+                 F.sum("delinquent").cast("bigint").alias("delinquent_loans"),
+                 F.sum("exposure").cast(MONEY_SUM).alias("active_exposure"))
+            .withColumn("delinquency_rate_pct", pct("delinquent_loans", "active_loans"))
+            .orderBy(F.desc("active_exposure"), F.asc_nulls_first("segment"), F.asc_nulls_first("state")))
+
+
+TOP_CUSTOMERS = 20
+
+
+def top_customer_exposure(loans: DataFrame, k: int = TOP_CUSTOMERS) -> DataFrame:
+    """The k customers with the most active principal, with their share of all active exposure.
+
+    A concentration report: the per-customer sums are partial aggregates and
+    the top k is taken with a bounded per-task heap, so only k rows per task
+    reach the final sort. Ties are broken by customer_id.
+    """
+    active = loans.filter(F.col("loan_status") == ACTIVE)
+    total = active.select(money_sum("principal_amount")).scalar()
+    per_customer = (active.groupBy("customer_id")
+                    .agg(F.count(F.lit(1)).alias("active_loans"),
+                         money_sum("principal_amount").alias("active_exposure")))
+    return (per_customer.orderBy(F.desc("active_exposure"), F.asc("customer_id")).limit(k)
+            .withColumn("share_of_active_pct", pct("active_exposure", total)))

@@ -78,8 +78,10 @@ def quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """The sixteen-rule audit, written beside the clean tables and read back in rule order."""
     report = C.quality_counts(_staged(spark, source_dir))
     written = _write_beside_clean(spark, source_dir, "quality_report_ordered", report)
-    return written.orderBy("rule_no").select("table", "rule", "rows_affected",
-                                             F.lit(None).cast("string").alias("detail"))
+    ordered = written.orderBy("rule_no").select("table", "rule", "rows_affected",
+                                                F.lit(None).cast("string").alias("detail"))
+    J.export_single_csv(ordered, work_dir(spark, source_dir, "exports", "quality_report"))
+    return ordered
 
 
 def quality_issue_rows(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -356,3 +358,19 @@ def csv_export(spark: SparkSession, source_dir: str) -> DataFrame:
     folder = work_dir(spark, source_dir, "exports", "clean_loans_csv")
     write_csv(_loans(spark, source_dir), folder)
     return read_csv_table(spark, folder, CLEAN_LOANS)
+
+
+# ------------------------------------------------------------ added reports
+
+def recovery_by_vintage(spark: SparkSession, source_dir: str) -> DataFrame:
+    p = _portfolio(spark, source_dir)
+    return M.recovery_by_vintage(p.loans, p.repayments)
+
+
+def segment_state_exposure(spark: SparkSession, source_dir: str) -> DataFrame:
+    p = _portfolio(spark, source_dir)
+    return M.segment_state_exposure(p.loans, p.customers)
+
+
+def top_customer_exposure(spark: SparkSession, source_dir: str, k: int = M.TOP_CUSTOMERS) -> DataFrame:
+    return M.top_customer_exposure(_loans(spark, source_dir), k)

@@ -53,12 +53,16 @@ def publish_tables(spark: SparkSession, portfolio: Portfolio, folder: str, bucke
     Each table is saved in the session catalog, bucketed and sorted on the
     key of the join it serves, at `folder/<name>`. Joins between two tables
     bucketed on the join key with the same bucket count read without a shuffle.
+    Rows are first hash-partitioned on the bucket key into as many partitions
+    as buckets (the same hash the bucketing uses), so each task writes one
+    file for one bucket instead of one file per bucket.
     """
     n = buckets or bucket_count(spark)
     names = names or {"customers": "customers", "loans": "loans", "repayments": "repayments"}
     frames = {"customers": portfolio.customers, "loans": portfolio.loans, "repayments": portfolio.repayments}
     for table, df in frames.items():
         key = PUBLISH_LAYOUT[table]
-        (df.write.mode("overwrite").format("parquet").option("path", os.path.join(folder, table))
+        (df.repartition(n, key).write.mode("overwrite").format("parquet")
+         .option("path", os.path.join(folder, table))
          .bucketBy(n, key).sortBy(key).saveAsTable(names[table]))
     return names
