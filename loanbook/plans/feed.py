@@ -165,27 +165,31 @@ def roll_rate_projection(merged_loans: DataFrame, roll_rates: DataFrame) -> Data
     s0 counts the active loans per bucket after the feed merge; each month
     s_k = s_(k-1) x P, where P[a][b] is the observed share from a to b and a
     bucket with no outgoing transitions keeps its loans. Spark computes s0
-    and P; both are bounded by the five buckets (at most 5 and 25 rows), so
-    they are fetched once and the six small vector-matrix products are taken
-    locally instead of chaining six joins that would recompute the inputs.
+    and P in one job; both are bounded by the five buckets (at most 5 and 25
+    rows), so they are fetched once and the six small vector-matrix products
+    are taken locally instead of chaining six joins that would recompute the
+    inputs.
     """
     spark = merged_loans.sparkSession
-    s0_rows = (merged_loans.filter(F.col("loan_status") == ACTIVE)
-               .groupBy(dpd_bucket("days_past_due").alias("dpd_bucket"))
-               .agg(F.count(F.lit(1)).alias("loans")).collect())
-    p_rows = roll_rates.select("from_bucket", "to_bucket", "share_pct").collect()
+    s0 = (merged_loans.filter(F.col("loan_status") == ACTIVE)
+          .groupBy(dpd_bucket("days_past_due").alias("a"))
+          .agg(F.count(F.lit(1)).cast("double").alias("v"))
+          .select(F.lit("start").alias("kind"), "a", F.lit(None).cast("string").alias("b"), "v"))
+    p = roll_rates.select(F.lit("share").alias("kind"), F.col("from_bucket").alias("a"),
+                          F.col("to_bucket").alias("b"), (F.col("share_pct") / 100.0).alias("v"))
     state = {b: 0.0 for b in BUCKET_LABELS}
-    for r in s0_rows:
-        state[r["dpd_bucket"]] = float(r["loans"])
     matrix: dict[str, dict[str, float]] = {}
-    for r in p_rows:
-        matrix.setdefault(r["from_bucket"], {})[r["to_bucket"]] = float(r["share_pct"]) / 100.0
+    for r in s0.unionByName(p).collect():
+        if r["kind"] == "start":
+            state[r["a"]] = r["v"]
+        else:
+            matrix.setdefault(r["a"], {})[r["b"]] = r["v"]
     rows = []
     for k in range(1, PROJECTION_MONTHS + 1):
         nxt = {b: 0.0 for b in BUCKET_LABELS}
         for a, n in state.items():
-            for b, p in matrix.get(a, {a: 1.0}).items():
-                nxt[b] += n * p
+            for b, share in matrix.get(a, {a: 1.0}).items():
+                nxt[b] += n * share
         state = nxt
         rows += [(k, b, state[b]) for b in BUCKET_LABELS]
     return spark.createDataFrame(rows, "months_ahead int, dpd_bucket string, projected_loans double")
