@@ -111,8 +111,9 @@ def removed_copies(df: DataFrame, key: str, order: str = ORDER_COL) -> DataFrame
     the map side. Repeated raw rows come back repeated.
     """
     per = df.groupBy(key, order).agg(F.count(F.lit(1)).alias("_n"))
-    firsts = per.groupBy(key).agg(F.min(order).alias("_first"))
-    removed = (per.join(firsts, on=key)
+    firsts = per.groupBy(F.col(key).alias("_key")).agg(F.min(order).alias("_first"))
+    # Null-safe: keep_first treats a null key as one key, so its copies are listed too.
+    removed = (per.join(firsts, per[key].eqNullSafe(firsts["_key"]))
                .select(key, order, F.when(F.col(order) == F.col("_first"), F.col("_n") - 1)
                        .otherwise(F.col("_n")).alias("_times"))
                .filter(F.col("_times") > 0))
