@@ -150,3 +150,8 @@ def test_saved_views_match_one_selection_at_a_time(spark, portfolio):
 def test_page_serves_rows_in_key_order(portfolio):
     page = D.page(portfolio.loans, "loan_id", 1, 3).collect()
     assert [r.loan_id for r in page] == ["L4", "L5", "L6"]
+
+
+def test_cleaning_summary_counts_rows_before_and_after(staged):
+    rows = [tuple(r) for r in C.cleaning_summary(staged).collect()]
+    assert rows == [("customers", 6, 5, 4), ("loans", 10, 7, 7), ("repayments", 8, 4, 5)]
