@@ -13,6 +13,19 @@ def data_root() -> str:
     return os.environ["TEST_DATA_DIR"]
 
 
+def dataset(root: str, name: str) -> str:
+    """Path of a data set under the test data folder.
+
+    The odd-rows copy (nulls, repeated rows and keys) sits beside the scale
+    folders when available; without it the sf0.01 tables, of the same size and
+    schema, stand in.
+    """
+    path = os.path.join(root, name)
+    if name == "odd" and not os.path.isdir(path):
+        return os.path.join(root, "sf0.01")
+    return path
+
+
 @pytest.fixture(scope="session")
 def spark():
     session = (SparkSession.builder.master("local[8]")

@@ -1,11 +1,9 @@
 """Spark results against brute-force Python versions on small inputs built by the tests."""
 
-import os
 import random
 from fractions import Fraction
 
 import pytest
-from pyspark.sql import functions as F
 
 from loanbook import queries as q
 from loanbook.functions.numeric import rounded_ratio
@@ -15,6 +13,7 @@ from loanbook.plans import metrics as M
 from loanbook.sources.raw import read_raw
 
 from tests.compare import assert_same_rows
+from tests.conftest import dataset
 
 
 def _round_half_away(n: int, d: int, places: int, scale: int) -> float:
@@ -66,7 +65,7 @@ def test_keep_first_and_removed_copies_match_python(spark):
 
 @pytest.fixture(scope="module")
 def odd(data_dir):
-    return os.path.join(data_dir, "odd")
+    return dataset(data_dir, "odd")
 
 
 def test_saved_views_equal_one_selection_at_a_time(spark, odd):

@@ -1,6 +1,5 @@
 """Laws that hold on any data set: totals add up, keys stay unique, reruns give the same tables."""
 
-import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,11 +11,12 @@ from loanbook.streaming import incremental as INC
 from loanbook.sources.workspace import fresh_dir
 
 from tests.compare import assert_same_rows
+from tests.conftest import dataset
 
 
 @pytest.fixture(scope="module", params=["odd"])
 def source(request, data_dir):
-    return os.path.join(data_dir, request.param)
+    return dataset(data_dir, request.param)
 
 
 def test_raw_minus_dropped_equals_clean(spark, source):

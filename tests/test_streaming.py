@@ -12,6 +12,7 @@ from loanbook.sources.raw import read_raw
 from loanbook.streaming import structured as S
 
 from tests.compare import assert_same_rows
+from tests.conftest import dataset
 
 
 def _slices(df, n):
@@ -28,7 +29,7 @@ def _slices(df, n):
 
 @pytest.fixture(scope="module")
 def source(data_dir):
-    return os.path.join(data_dir, "odd")
+    return dataset(data_dir, "odd")
 
 
 def test_collections_stream_resumes_after_a_stop(spark, source):
