@@ -222,7 +222,7 @@ def sql_top_risk_states(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def load_sql_tables(spark: SparkSession, source_dir: str) -> DataFrame:
     """Publish the clean tables as customers, loans and repayments, bucketed for the joins."""
-    return J.publish_for_sql(spark, _portfolio(spark, source_dir), work_dir(spark, source_dir, "published"))
+    return J.publish_for_sql(spark, read_raw_tables(spark, source_dir), work_dir(spark, source_dir, "published"))
 
 
 # --------------------------------------------------------------- dashboard

@@ -46,6 +46,23 @@ def bucket_count(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
 
 
+def publish_table(spark: SparkSession, df: DataFrame, table: str, folder: str, name: str | None = None,
+                  buckets: int | None = None) -> DataFrame:
+    """Publish one clean table (customers, loans or repayments) by name, bucketed for its join.
+
+    Rows are hash-partitioned on the bucket key into as many partitions as
+    buckets first (the same hash the bucketing uses), so each task writes one
+    file for one bucket. Returns the published table as read from the catalog.
+    """
+    n = buckets or bucket_count(spark)
+    key = PUBLISH_LAYOUT[table]
+    name = name or table
+    (df.repartition(n, key).write.mode("overwrite").format("parquet")
+     .option("path", os.path.join(folder, table))
+     .bucketBy(n, key).sortBy(key).saveAsTable(name))
+    return spark.table(name)
+
+
 def publish_tables(spark: SparkSession, portfolio: Portfolio, folder: str, buckets: int | None = None,
                    names: dict[str, str] | None = None) -> dict[str, str]:
     """Publish the clean tables under fixed names, replacing earlier tables of those names.
@@ -57,12 +74,8 @@ def publish_tables(spark: SparkSession, portfolio: Portfolio, folder: str, bucke
     as buckets (the same hash the bucketing uses), so each task writes one
     file for one bucket instead of one file per bucket.
     """
-    n = buckets or bucket_count(spark)
     names = names or {"customers": "customers", "loans": "loans", "repayments": "repayments"}
     frames = {"customers": portfolio.customers, "loans": portfolio.loans, "repayments": portfolio.repayments}
     for table, df in frames.items():
-        key = PUBLISH_LAYOUT[table]
-        (df.repartition(n, key).write.mode("overwrite").format("parquet")
-         .option("path", os.path.join(folder, table))
-         .bucketBy(n, key).sortBy(key).saveAsTable(names[table]))
+        publish_table(spark, df, table, folder, names[table], buckets)
     return names
