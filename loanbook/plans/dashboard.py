@@ -87,14 +87,72 @@ def loan_drilldown(portfolio: Portfolio, selection: Selection) -> DataFrame:
 
 
 def page(df: DataFrame, order_by: str, page_number: int, page_size: int) -> DataFrame:
-    """Rows [page_number x page_size, +page_size) in `order_by` order.
+    """Rows [page_number x page_size, +page_size) in `order_by` order, for the first few pages.
 
-    Planned as a top-k over the sort key, so only one page's worth of rows per
-    task ever reaches the driver.
+    Planned as a top-k with an offset, so each task keeps at most
+    (page_number + 1) x page_size rows. Deep pages of a large selection
+    should go through a PageIndex instead.
     """
     return df.orderBy(order_by).offset(page_number * page_size).limit(page_size)
 
 
+_POSITION_BITS = (1 << 33) - 1
+
+
+@dataclass(frozen=True)
+class PageIndex:
+    """A selection stored sorted by a key, range-partitioned, with row positions per partition.
+
+    Built once per selection; any page is then served by reading only the
+    one or two stored partitions it spans, whatever the page number. The
+    per-partition row counts (one small row per partition) are all the driver
+    holds.
+    """
+
+    folder: str
+    order_by: str
+    counts: tuple[tuple[int, int], ...]
+
+    @property
+    def rows(self) -> int:
+        return sum(n for _, n in self.counts)
+
+    def page(self, spark, page_number: int, page_size: int) -> DataFrame:
+        start, stop = page_number * page_size, (page_number + 1) * page_size
+        ranges, seen = [], 0
+        for part, n in self.counts:
+            lo, hi = max(start - seen, 0), min(stop - seen, n)
+            if lo < hi:
+                ranges.append((part, lo, hi))
+            seen += n
+        stored = spark.read.parquet(self.folder)
+        if not ranges:
+            return stored.limit(0).drop("_part", "_pos")
+        cond = None
+        for part, lo, hi in ranges:
+            c = (F.col("_part") == part) & (F.col("_pos") >= lo) & (F.col("_pos") < hi)
+            cond = c if cond is None else cond | c
+        return stored.filter(cond).orderBy("_part", "_pos").drop("_part", "_pos")
+
+
+def build_page_index(df: DataFrame, order_by: str, folder: str, partitions: int | None = None) -> PageIndex:
+    """Store `df` sorted by `order_by` under `folder` (replacing it) and index its partitions.
+
+    Range partitioning samples the key to cut balanced partitions; each
+    partition is sorted and every row gets its position within the
+    partition. Stored partitions are folders, so a page read prunes to them.
+    """
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    ranged = df.repartitionByRange(n, order_by).sortWithinPartitions(order_by)
+    indexed = ranged.select("*", F.spark_partition_id().alias("_part"),
+                            F.monotonically_increasing_id().bitwiseAND(F.lit(_POSITION_BITS)).alias("_pos"))
+    indexed.write.mode("overwrite").partitionBy("_part").parquet(folder)
+    counts = (spark.read.parquet(folder).groupBy("_part").agg(F.count(F.lit(1)).alias("n"))
+              .orderBy("_part").collect())
+    return PageIndex(folder, order_by, tuple((int(r["_part"]), int(r["n"])) for r in counts))
+
+
 # -------------------------------------------------------------- saved views
 
 _DIMENSIONS = [("segment", "segments"), ("state", "states"), ("loan_type", "loan_types")]

@@ -85,3 +85,16 @@ def test_saved_views_equal_one_selection_at_a_time(spark, odd):
                          M.delinquency_by_bucket(kept.loans).collect(), ordered=True)
         assert_same_rows([tuple(r)[1:] for r in months if r.view_id == v.view_id],
                          M.monthly_collections(kept.repayments).collect())
+
+
+def test_page_index_serves_any_page_in_key_order(spark, odd):
+    import tempfile
+    loans = q.loan_drilldown(spark, odd, segments=["Retail", "SME"])
+    ids = sorted(r.loan_id for r in loans.select("loan_id").collect())
+    index = D.build_page_index(loans, "loan_id", tempfile.mkdtemp(prefix="pages-"), partitions=5)
+    assert index.rows == len(ids)
+    size = 97
+    for number in [0, 1, 7, len(ids) // size, len(ids) // size + 1]:
+        got = [r.loan_id for r in index.page(spark, number, size).collect()]
+        assert got == ids[number * size:(number + 1) * size]
+    assert [r.loan_id for r in D.page(loans, "loan_id", 2, size).collect()] == ids[2 * size:3 * size]
