@@ -98,8 +98,13 @@ def clean_repayments_batch(spark: SparkSession, raw_repayments: DataFrame, clean
         return progress.last_batch
     batch = progress.last_batch + 1
     new_rows = _landed_between(raw_repayments, progress.landed_until, until)
-    accepted = _batches(spark, state_dir, progress).filter(F.col("_kept")).select("transaction_id")
-    fresh = R.keep_first(new_rows, "transaction_id").join(accepted, "transaction_id", "left_anti")
+    deduped = R.keep_first(new_rows, "transaction_id")
+    # Ids of this batch that an earlier batch already accepted. The history grows without
+    # bound while a batch is small, so the history is probed with the batch's ids (which
+    # Spark may broadcast) and only the matches meet the batch in the anti join.
+    history = _batches(spark, state_dir, progress).filter(F.col("_kept")).select("transaction_id")
+    repeated = history.join(deduped.select("transaction_id"), "transaction_id", "left_semi")
+    fresh = deduped.join(repeated, "transaction_id", "left_anti")
     staged = C.stage_repayments(fresh, clean_loan_keys)
     path = _batch_dir(state_dir, "data", batch)
     staged.select(*BATCH_SCHEMA.fieldNames()).write.mode("overwrite").parquet(path)
