@@ -195,7 +195,8 @@ def _conflicts(table: str, key: str, cols: list[str], raw: str) -> str:
         f"CASE WHEN count(DISTINCT {c}) > 1 OR (count({c}) > 0 AND count({c}) < count(*)) THEN '{c}' END"
         for c in sorted(cols))
     return (f"SELECT '{table}' AS \"table\", {key} AS record_key, count(*) AS copies, "
-            f"min(_ingest_seq) AS kept_ingest_seq, list_filter([{checks}], lambda x: x IS NOT NULL) AS differing_columns "
+            f"min(_ingest_seq) AS kept_ingest_seq, "
+            f"list_filter([{checks}], lambda x: x IS NOT NULL) AS differing_columns "
             f"FROM {raw} GROUP BY {key} HAVING count(*) > 1")
 
 

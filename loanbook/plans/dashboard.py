@@ -233,7 +233,8 @@ def views_by_cell(cells: DataFrame, views: DataFrame) -> DataFrame:
         F.struct(F.lit(True).alias("_any"), F.lit(None).cast("string").alias("_value")))))
     keys = _view_keys(views, dim_list)
     cond = (offered["_any"] == keys["_any"]) & offered["_value"].eqNullSafe(keys["_value"])
-    paired = offered.join(keys, cond).drop(offered["_any"]).drop(offered["_value"]).drop(keys["_any"]).drop(keys["_value"])
+    paired = (offered.join(keys, cond)
+              .drop(offered["_any"]).drop(offered["_value"]).drop(keys["_any"]).drop(keys["_value"]))
     lists = views.select("view_id", *[F.array_distinct(lst).alias(f"_{lst}") for _, lst in _DIMENSIONS[1:]])
     tests = [in_array(d, f"_{lst}") for d, lst in _DIMENSIONS[1:]]
     return (paired.join(lists, "view_id")

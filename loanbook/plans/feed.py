@@ -148,7 +148,8 @@ def dpd_roll_rates(updates: DataFrame, clean_loans: DataFrame) -> DataFrame:
     """
     months = [F.lit(m).cast("date") for m in ROLL_MONTH_ENDS]
     held = held_month_ends(updates, clean_loans).filter(F.col("as_of_date").isin(*months))
-    nxt = F.try_element_at(F.array(*months), F.array_position(F.array(*months), F.col("as_of_date")).cast("int") + F.lit(1))
+    position = F.array_position(F.array(*months), F.col("as_of_date")).cast("int")
+    nxt = F.try_element_at(F.array(*months), position + F.lit(1))
     src = held.select("loan_id", nxt.alias("_to_date"), dpd_bucket("dpd").alias("from_bucket")) \
         .filter(F.col("_to_date").isNotNull())
     dst = held.select("loan_id", F.col("as_of_date").alias("_to_date"), dpd_bucket("dpd").alias("to_bucket"))

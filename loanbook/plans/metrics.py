@@ -100,7 +100,8 @@ def finish_bucket_chart(counts: DataFrame, spark, *group: str) -> DataFrame:
     j = frame.join(counts, keys, "left")
     loan_count = F.coalesce("loan_count", F.lit(0).cast("bigint"))
     exposure = F.coalesce("total_exposure", zero_money())
-    total = F.sum(loan_count).over(Window.partitionBy(*group)) if group else F.sum(loan_count).over(Window.partitionBy())
+    # The share's denominator: a window over the (at most five) aggregated rows of each group.
+    total = F.sum(loan_count).over(Window.partitionBy(*group))
     return (j.select(*group, "dpd_bucket", "bucket_order", loan_count.alias("loan_count"),
                      exposure.cast(MONEY_SUM).alias("total_exposure"),
                      F.coalesce(F.try_divide(exposure.cast("double"), loan_count.cast("double")),

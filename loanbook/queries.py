@@ -59,14 +59,23 @@ def clean_portfolio(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def clean_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Clean customers: first copy per id, exact-median score for nulls, scores clipped to 300-900, strict
+    dates.
+    """
     return C.clean_customers(read_raw(spark, source_dir, "customers_raw"))
 
 
 def clean_loans(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Clean loans: first copy per id, orphans and null principals dropped, rates made positive, median
+    tenor, strict dates, DPD floored at 0.
+    """
     return _loans(spark, source_dir)
 
 
 def clean_repayments(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Clean payments: first copy per transaction, orphans and null amounts dropped, amounts made positive,
+    strict dates.
+    """
     return _portfolio(spark, source_dir).repayments
 
 
@@ -85,103 +94,134 @@ def quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def quality_issue_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every raw row a cleaning rule dropped, changed or flagged, with the rule; written beside the clean
+    tables.
+    """
     return _write_beside_clean(spark, source_dir, "quality_issue_rows",
                                C.quality_issue_rows(_staged(spark, source_dir)))
 
 
 def orphan_loans(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Quarantine of loans whose customer is null or not a clean customer; written to its own table."""
     return _write_beside_clean(spark, source_dir, "orphan_loans", A.orphan_loans(_staged(spark, source_dir)))
 
 
 def orphan_repayments(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Quarantine of payments whose loan is null or not a clean loan, with the reason; written to its own
+    table.
+    """
     return _write_beside_clean(spark, source_dir, "orphan_repayments",
                                A.orphan_repayments(_staged(spark, source_dir)))
 
 
 def imputed_medians(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The two medians the cleaning fills nulls with (credit score, tenor) and how many values each filled."""
     return A.imputed_medians(_staged(spark, source_dir))
 
 
 def duplicate_key_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Keys received more than once whose copies disagree, with the copy the cleaning keeps and the
+    differing columns.
+    """
     return A.duplicate_key_conflicts(_staged(spark, source_dir))
 
 
 def invalid_date_values(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw date texts that failed the strict date rule, per table and column, with row counts."""
     return A.invalid_date_values(_staged(spark, source_dir))
 
 
 def unrecognized_status_values(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Loan statuses of clean loans other than exactly Active, Closed or Written Off, with counts and
+    exposure.
+    """
     return A.unrecognized_status_values(_staged(spark, source_dir))
 
 
 # ------------------------------------------------------------------ metrics
 
 def loan_dpd_buckets(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each active loan with its days-past-due bucket."""
     return M.loan_dpd_buckets(_loans(spark, source_dir))
 
 
 def severe_delinquency(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Active loans more than 90 days past due, for collections follow-up."""
     return M.severe_delinquency(_loans(spark, source_dir))
 
 
 def loans_with_customer(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each clean loan with its customer's segment, state and credit score."""
     p = _portfolio(spark, source_dir)
     return M.loans_with_customer(p.loans, p.customers)
 
 
 def loans_with_repaid(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each clean loan, every status, with the money repaid on it and its number of payments."""
     p = _portfolio(spark, source_dir)
     return M.loans_with_repaid(p.loans, p.repayments)
 
 
 def repaid_per_loan(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Total repaid per loan that has at least one clean payment."""
     return M.repaid_per_loan(_portfolio(spark, source_dir).repayments).select("loan_id", "total_repaid")
 
 
 def delinquency_by_bucket(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Active loans per DPD bucket: count, exposure, average size and share; always five rows."""
     return M.delinquency_by_bucket(_loans(spark, source_dir))
 
 
 def delinquency_by_segment(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Delinquency rate of active loans per customer segment, highest first."""
     p = _portfolio(spark, source_dir)
     return M.delinquency_by_segment(p.loans, p.customers)
 
 
 def recovery_overall(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All money repaid as a percentage of all principal lent, loans of every status."""
     p = _portfolio(spark, source_dir)
     return M.recovery_overall(p.loans, p.repayments)
 
 
 def recovery_by_loan_type(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Recovery rate per loan type, loans of every status."""
     p = _portfolio(spark, source_dir)
     return M.recovery_by_loan_type(p.loans, p.repayments)
 
 
 def avg_dpd_overall(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean days past due of active loans."""
     return M.avg_dpd_overall(_loans(spark, source_dir))
 
 
 def avg_dpd_by_loan_type(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean days past due of active loans per loan type, highest first."""
     return M.avg_dpd_by_loan_type(_loans(spark, source_dir))
 
 
 def monthly_collections(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Money collected per payment month; bad dates form one null month, listed last."""
     return M.monthly_collections(_portfolio(spark, source_dir).repayments)
 
 
 def active_exposure(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Total original principal of active loans, not net of repayments."""
     return M.active_exposure(_loans(spark, source_dir))
 
 
 def delinquency_rate(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of active loans past due, as a percentage."""
     return M.delinquency_rate(_loans(spark, source_dir))
 
 
 def vintage_delinquency(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Delinquency of each disbursement-month cohort as it stands now."""
     return M.vintage_delinquency(_loans(spark, source_dir))
 
 
 def late_postings_by_month(spark: SparkSession, source_dir: str, lag_days: int = 7) -> DataFrame:
+    """Payments posted more than lag_days after their payment date, and their money, per payment month."""
     return M.late_postings_by_month(_staged(spark, source_dir).repayments, lag_days)
 
 
@@ -197,26 +237,32 @@ def stakeholder_report(spark: SparkSession, source_dir: str) -> DataFrame:
 # -------------------------------------------------------------------- SQL
 
 def sql_delinquency_by_bucket(spark: SparkSession, source_dir: str) -> DataFrame:
+    """SQL form of the bucket chart: non-empty buckets only, average rounded to cents."""
     return Q.sql_delinquency_by_bucket(spark, _portfolio(spark, source_dir))
 
 
 def sql_delinquency_by_segment(spark: SparkSession, source_dir: str) -> DataFrame:
+    """SQL form of delinquency by segment: null segment kept, rate rounded to two places."""
     return Q.sql_delinquency_by_segment(spark, _portfolio(spark, source_dir))
 
 
 def sql_recovery_rate(spark: SparkSession, source_dir: str) -> DataFrame:
+    """SQL form of the portfolio recovery rate, rounded to two places, null when nothing was repaid."""
     return Q.sql_recovery_rate(spark, _portfolio(spark, source_dir))
 
 
 def sql_avg_dpd_by_loan_type(spark: SparkSession, source_dir: str) -> DataFrame:
+    """SQL form of average DPD per loan type, rounded to one place, with loan counts."""
     return Q.sql_avg_dpd_by_loan_type(spark, _portfolio(spark, source_dir))
 
 
 def sql_monthly_collections(spark: SparkSession, source_dir: str) -> DataFrame:
+    """SQL form of monthly collections with the exact number of distinct loans paid."""
     return Q.sql_monthly_collections(spark, _portfolio(spark, source_dir))
 
 
 def sql_top_risk_states(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten states with the most principal in active loans more than 90 days past due."""
     return Q.sql_top_risk_states(spark, _portfolio(spark, source_dir))
 
 
@@ -228,32 +274,38 @@ def load_sql_tables(spark: SparkSession, source_dir: str) -> DataFrame:
 # --------------------------------------------------------------- dashboard
 
 def filter_options(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The distinct segments, loan types and states a dashboard user can pick, sorted."""
     return D.filter_options(_portfolio(spark, source_dir))
 
 
 def filter_portfolio(spark: SparkSession, source_dir: str, segments=None, loan_types=None,
                      states=None) -> DataFrame:
+    """The clean payments that survive a selection cascaded from customers to loans to payments."""
     return D.filter_portfolio(_portfolio(spark, source_dir), D.Selection(segments, loan_types, states)).repayments
 
 
 def loan_drilldown(spark: SparkSession, source_dir: str, segments=None, loan_types=None,
                    states=None) -> DataFrame:
+    """Every column of the loans a selection keeps, in all statuses."""
     return D.loan_drilldown(_portfolio(spark, source_dir), D.Selection(segments, loan_types, states))
 
 
 def kpi_header(spark: SparkSession, source_dir: str, segments=None, loan_types=None, states=None) -> DataFrame:
+    """The four headline numbers for one selection: active exposure, delinquency, recovery and mean DPD."""
     sel = D.Selection(segments, loan_types, states)
     return M.kpi_header(D.filter_portfolio(_portfolio(spark, source_dir), sel))
 
 
 def selection_delinquency_by_bucket(spark: SparkSession, source_dir: str, segments=None, loan_types=None,
                                     states=None) -> DataFrame:
+    """The bucket chart for one selection."""
     sel = D.Selection(segments, loan_types, states)
     return M.delinquency_by_bucket(D.filter_portfolio(_portfolio(spark, source_dir), sel).loans)
 
 
 def selection_monthly_collections(spark: SparkSession, source_dir: str, segments=None, loan_types=None,
                                   states=None) -> DataFrame:
+    """The monthly collections trend for one selection."""
     sel = D.Selection(segments, loan_types, states)
     return M.monthly_collections(D.filter_portfolio(_portfolio(spark, source_dir), sel).repayments)
 
@@ -263,22 +315,27 @@ def _views(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def saved_view_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The four headline numbers for every saved view, computed together."""
     return D.saved_view_kpis(_portfolio(spark, source_dir), _views(spark, source_dir))
 
 
 def saved_view_bucket_chart(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Five DPD-bucket rows per saved view."""
     return D.saved_view_bucket_chart(_portfolio(spark, source_dir), _views(spark, source_dir))
 
 
 def saved_view_segment_rates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Delinquency rate per segment for every saved view."""
     return D.saved_view_segment_rates(_portfolio(spark, source_dir), _views(spark, source_dir))
 
 
 def saved_view_monthly_collections(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly collections for every saved view."""
     return D.saved_view_monthly_collections(_portfolio(spark, source_dir), _views(spark, source_dir))
 
 
 def saved_view_dpd_by_type(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean DPD per loan type for every saved view."""
     return D.saved_view_dpd_by_type(_portfolio(spark, source_dir), _views(spark, source_dir))
 
 
@@ -289,6 +346,7 @@ def _updates(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def loan_state_as_of(spark: SparkSession, source_dir: str, known_at=DEFAULT_KNOWN_AT) -> DataFrame:
+    """Each loan's DPD and status as known at known_at (UTC), from feed rows landed by then."""
     return FD.loan_state_as_of(_loans(spark, source_dir), _updates(spark, source_dir), known_at)
 
 
@@ -300,10 +358,12 @@ def loan_update_audit(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def dpd_roll_rates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How loans move between DPD buckets from one month end to the next in the status feed."""
     return FD.dpd_roll_rates(_updates(spark, source_dir), _loans(spark, source_dir))
 
 
 def roll_rate_projection(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Active loans per bucket projected one to six months ahead with the observed roll rates."""
     loans, updates = _loans(spark, source_dir), _updates(spark, source_dir)
     return FD.roll_rate_projection(FD.merge_updates(loans, updates), FD.dpd_roll_rates(updates, loans))
 
@@ -335,10 +395,12 @@ def incremental_clean_repayments(spark: SparkSession, source_dir: str, batches:
 # ------------------------------------------------------------- estimates
 
 def approx_monthly_loans_touched(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimated distinct loans paid per month from bounded-size sketches."""
     return AP.approx_monthly_loans_touched(_portfolio(spark, source_dir).repayments)
 
 
 def approx_credit_score_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate quartiles of clean credit scores per segment from bounded-size sketches."""
     return AP.approx_credit_score_quantiles(clean_customers(spark, source_dir))
 
 
@@ -363,14 +425,17 @@ def csv_export(spark: SparkSession, source_dir: str) -> DataFrame:
 # ------------------------------------------------------------ added reports
 
 def recovery_by_vintage(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Principal lent, money repaid and recovery rate per disbursement month."""
     p = _portfolio(spark, source_dir)
     return M.recovery_by_vintage(p.loans, p.repayments)
 
 
 def segment_state_exposure(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Active loans, delinquency and exposure per (segment, state)."""
     p = _portfolio(spark, source_dir)
     return M.segment_state_exposure(p.loans, p.customers)
 
 
 def top_customer_exposure(spark: SparkSession, source_dir: str, k: int = M.TOP_CUSTOMERS) -> DataFrame:
+    """The customers with the most active principal and their share of all active exposure."""
     return M.top_customer_exposure(_loans(spark, source_dir), k)
