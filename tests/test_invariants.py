@@ -108,3 +108,28 @@ def test_roll_projection_conserves_loans(spark, source):
     for r in q.dpd_roll_rates(spark, source).collect():
         shares[r.from_bucket] = shares.get(r.from_bucket, 0.0) + r.share_pct
     assert all(v == pytest.approx(100.0) for v in shares.values())
+
+
+def test_cleaning_run_twice_or_after_a_partial_write_gives_the_same_tables(spark, source):
+    import os
+    import tempfile
+
+    from loanbook.plans import jobs as J
+    from loanbook.sources.tables import load_portfolio
+
+    raw = read_raw_tables(spark, source)
+    folder = tempfile.mkdtemp(prefix="clean-rerun-")
+    # A stopped earlier run: half of the loans table written, nothing else.
+    C.clean_loans(raw.loans, raw.customers).limit(10).write.mode("overwrite").parquet(os.path.join(folder, "loans"))
+    first = J.run_cleaning(spark, raw, folder)
+    snapshot = {t: df.collect() for t, df in zip(("c", "l", "r"), load_portfolio(spark, folder).__dict__.values())}
+    J.run_cleaning(spark, raw, folder)
+    again = load_portfolio(spark, folder)
+    lazy = C.clean_portfolio_lazy(raw)
+    for key, df, expected in (("c", again.customers, lazy.customers), ("l", again.loans, lazy.loans),
+                              ("r", again.repayments, lazy.repayments)):
+        assert_same_rows(df.collect(), snapshot[key])
+        assert_same_rows(df.collect(), expected.collect())
+    counts = {r.table: r.clean_rows for r in J.cleaning_counts(first).collect()}
+    assert counts == {"customers": lazy.customers.count(), "loans": lazy.loans.count(),
+                      "repayments": lazy.repayments.count()}
