@@ -30,12 +30,16 @@ def approx_monthly_loans_touched(repayments: DataFrame) -> DataFrame:
 
 
 def approx_credit_score_quantiles(customers: DataFrame) -> DataFrame:
-    """Approximate quartiles of credit scores per segment as stored (null segment left out)."""
-    scored = customers.filter(F.col("segment").isNotNull() & F.col("credit_score").isNotNull())
-    sketches = scored.groupBy("segment").agg(F.count(F.lit(1)).alias("customers"),
-                                             F.kll_sketch_agg_double("credit_score", KLL_K).alias("_kll"))
+    """Approximate quartiles of credit scores per segment as stored (null segment left out).
+
+    customers is the exact number of customers in the segment.
+    """
+    sketches = (customers.filter(F.col("segment").isNotNull()).groupBy("segment")
+                .agg(F.count(F.lit(1)).alias("customers"), F.count("credit_score").alias("_scored"),
+                     F.kll_sketch_agg_double("credit_score", KLL_K).alias("_kll")))
     names = ["p25", "p50", "p75"]
+    # The sketch skips null scores; a segment without any score gets null quartiles.
     return (sketches.select("segment", "customers",
-                            *[F.kll_sketch_get_quantile_double("_kll", F.lit(q)).alias(n)
+                            *[F.when(F.col("_scored") > 0, F.kll_sketch_get_quantile_double("_kll", F.lit(q))).alias(n)
                               for q, n in zip(QUARTILES, names)])
             .orderBy("segment"))
