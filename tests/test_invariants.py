@@ -133,3 +133,16 @@ def test_cleaning_run_twice_or_after_a_partial_write_gives_the_same_tables(spark
     counts = {r.table: r.clean_rows for r in J.cleaning_counts(first).collect()}
     assert counts == {"customers": lazy.customers.count(), "loans": lazy.loans.count(),
                       "repayments": lazy.repayments.count()}
+
+
+def test_feed_audit_accounts_for_every_feed_row(spark, source):
+    from loanbook.sources.raw import read_raw
+    from loanbook.sources.workspace import work_dir
+
+    audit = {r.outcome: r for r in q.loan_update_audit(spark, source).collect()}
+    feed = read_raw(spark, source, "loan_updates")
+    assert sum(r.rows for r in audit.values()) == feed.count()
+    assert audit["applied"].rows == audit["applied"].loans
+    assert audit["applied"].loans == q.loan_updates_merge(spark, source).filter("as_of_date IS NOT NULL").count()
+    quarantined = spark.read.parquet(work_dir(spark, source, "feed", "unknown_loan_updates"))
+    assert quarantined.count() == (audit["unknown_loan"].rows if "unknown_loan" in audit else 0)
