@@ -1,7 +1,7 @@
 """Fixed schemas of the raw extracts and of the clean tables.
 
 Raw tables are read with these schemas rather than inferred ones, so a file
-that drifts from the contract fails loudly instead of changing types silently.
+that drifts from the expected layout fails loudly instead of changing types silently.
 """
 
 from pyspark.sql import types as T
