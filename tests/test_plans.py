@@ -39,3 +39,18 @@ def test_metric_scans_read_only_needed_columns(spark, source):
 def test_median_subquery_pruned_when_unused(spark, source):
     plan = _plan(q.delinquency_by_bucket(spark, source))
     assert "percentile" not in plan.lower()
+
+
+def _public_queries():
+    import inspect
+    return sorted(name for name, fn in vars(q).items()
+                  if inspect.isfunction(fn) and not name.startswith("_") and fn.__module__ == q.__name__)
+
+
+@pytest.mark.parametrize("name", _public_queries())
+def test_no_cross_products_or_python_in_any_query(spark, source, name):
+    df = getattr(q, name)(spark, source)
+    df.write.format("noop").mode("overwrite").save()
+    plan = _plan(df)
+    for bad in ("NestedLoop", "Cartesian", "PythonUDF", "BatchEvalPython", "ArrowEvalPython"):
+        assert bad not in plan, f"{name} plans a {bad}"
