@@ -28,11 +28,6 @@ def pct(numerator, denominator) -> Column:
     return F.try_divide(n * F.lit(100.0), d)
 
 
-def ratio_pct(numerator, denominator) -> Column:
-    """Same as pct; named for ratios of two sums such as recovery rates."""
-    return pct(numerator, denominator)
-
-
 def cents(c) -> Column:
     """A money value with two decimals as a whole number of cents."""
     return (_col(c) * F.lit(100)).cast(_WHOLE)

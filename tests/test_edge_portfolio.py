@@ -155,3 +155,10 @@ def test_page_serves_rows_in_key_order(portfolio):
 def test_cleaning_summary_counts_rows_before_and_after(staged):
     rows = [tuple(r) for r in C.cleaning_summary(staged).collect()]
     assert rows == [("customers", 6, 5, 4), ("loans", 10, 7, 7), ("repayments", 8, 4, 5)]
+
+
+def test_orphan_rows_are_children_without_a_parent(spark):
+    from loanbook.operators.rules import keep_first, orphans
+    raw = edge_raw(spark)
+    loans = keep_first(raw.loans, "loan_id")
+    assert sorted(r.loan_id for r in orphans(loans, C.customer_keys(raw.customers), "customer_id").collect()) == ["L8"]
