@@ -626,3 +626,30 @@ SELECT customer_id, count(*) AS active_loans, CAST(sum(principal_amount) AS DECI
 FROM clean_loans WHERE loan_status = 'Active'
 GROUP BY customer_id ORDER BY active_exposure DESC, customer_id LIMIT 20
 """
+
+REPAYMENT_CURVE_BY_VINTAGE_SQL = CLEAN_TABLES_CTE + f""",
+on_book AS (
+    SELECT strftime(l.disbursement_date, '%Y-%m') AS vintage,
+           CAST((year(r.payment_date) * 12 + month(r.payment_date))
+                - (year(l.disbursement_date) * 12 + month(l.disbursement_date)) AS INTEGER) AS months_on_book,
+           r.amount_paid
+    FROM clean_repayments r JOIN clean_loans l ON l.loan_id = r.loan_id
+    WHERE r.payment_date IS NOT NULL AND l.disbursement_date IS NOT NULL
+),
+per_month AS (
+    SELECT vintage, months_on_book, sum(amount_paid) AS collected FROM on_book
+    WHERE months_on_book >= 0 GROUP BY 1, 2
+),
+disbursed AS (
+    SELECT strftime(disbursement_date, '%Y-%m') AS vintage, sum(principal_amount) AS disbursed
+    FROM clean_loans WHERE disbursement_date IS NOT NULL GROUP BY 1
+)
+SELECT p.vintage, p.months_on_book, CAST(p.collected AS DECIMAL(28,2)) AS collected,
+       CAST(sum(p.collected) OVER (PARTITION BY p.vintage ORDER BY p.months_on_book) AS DECIMAL(28,2))
+           AS cumulative_collected,
+       CAST(d.disbursed AS DECIMAL(28,2)) AS disbursed,
+       {_pct('CAST(sum(p.collected) OVER (PARTITION BY p.vintage ORDER BY p.months_on_book) AS DOUBLE)',
+             'd.disbursed')} AS cumulative_recovery_pct
+FROM per_month p JOIN disbursed d ON d.vintage = p.vintage
+ORDER BY p.vintage, p.months_on_book
+"""

@@ -11,7 +11,7 @@ Results are not rounded; money sums are exact decimals.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanbook.functions import BUCKET_LABELS, bucket_dimension, dpd_bucket, money_sum, month_label, pct, zero_money
@@ -309,3 +309,39 @@ def top_customer_exposure(loans: DataFrame, k: int = TOP_CUSTOMERS) -> DataFrame
                          money_sum("principal_amount").alias("active_exposure")))
     return (per_customer.orderBy(F.desc("active_exposure"), F.asc("customer_id")).limit(k)
             .withColumn("share_of_active_pct", pct("active_exposure", total)))
+
+
+def _month_index(c) -> Column:
+    d = F.col(c) if isinstance(c, str) else c
+    return F.year(d) * 12 + F.month(d)
+
+
+def repayment_curve_by_vintage(loans: DataFrame, repayments: DataFrame) -> DataFrame:
+    """Cumulative share of each disbursement cohort's principal repaid, by months on book.
+
+    months_on_book is the payment month minus the disbursement month. Loans
+    without a disbursement date and payments without a date are left out, and
+    so are payments dated before their loan's disbursement month, which cannot
+    sit on the curve. Payments are summed per (loan, month) before the
+    one-to-one join with their loan, and the running total is a window over
+    the aggregated (vintage, month) rows only.
+    """
+    dated = loans.filter(F.col("disbursement_date").isNotNull())
+    per_loan_month = (repayments.filter(F.col("payment_date").isNotNull())
+                      .groupBy("loan_id", _month_index("payment_date").alias("_paid_month"))
+                      .agg(money_sum("amount_paid").alias("collected")))
+    on_book = (per_loan_month
+               .join(dated.select("loan_id", month_label("disbursement_date").alias("vintage"),
+                                  _month_index("disbursement_date").alias("_start")), "loan_id")
+               .withColumn("months_on_book", (F.col("_paid_month") - F.col("_start")).cast("int"))
+               .filter(F.col("months_on_book") >= 0)
+               .groupBy("vintage", "months_on_book").agg(F.sum("collected").cast(MONEY_SUM).alias("collected")))
+    disbursed = (dated.groupBy(month_label("disbursement_date").alias("vintage"))
+                 .agg(money_sum("principal_amount").alias("disbursed")))
+    running = Window.partitionBy("vintage").orderBy("months_on_book").rowsBetween(Window.unboundedPreceding, 0)
+    return (on_book.join(disbursed, "vintage")
+            .withColumn("cumulative_collected", F.sum("collected").over(running).cast(MONEY_SUM))
+            .withColumn("cumulative_recovery_pct", pct("cumulative_collected", "disbursed"))
+            .select("vintage", "months_on_book", "collected", "cumulative_collected", "disbursed",
+                    "cumulative_recovery_pct")
+            .orderBy("vintage", "months_on_book"))

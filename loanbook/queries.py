@@ -439,3 +439,9 @@ def segment_state_exposure(spark: SparkSession, source_dir: str) -> DataFrame:
 def top_customer_exposure(spark: SparkSession, source_dir: str, k: int = M.TOP_CUSTOMERS) -> DataFrame:
     """The customers with the most active principal and their share of all active exposure."""
     return M.top_customer_exposure(_loans(spark, source_dir), k)
+
+
+def repayment_curve_by_vintage(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cumulative share of each disbursement cohort's principal repaid, by months on book."""
+    p = _portfolio(spark, source_dir)
+    return M.repayment_curve_by_vintage(p.loans, p.repayments)
