@@ -558,18 +558,27 @@ FROM saved_views v LEFT JOIN view_loans x ON x.view_id = v.view_id
 GROUP BY v.view_id, v.view_name ORDER BY v.view_id
 """
 
-SAVED_VIEW_BUCKET_CHART_SQL = CLEAN_TABLES_CTE + VIEW_LOANS_CTE + BUCKETS_CTE + f""",
+SAVED_VIEW_BUCKET_CHART_SQL = CLEAN_TABLES_CTE + VIEW_LOANS_CTE + f""",
 agg AS (
     SELECT view_id, {_bucket('days_past_due')} AS dpd_bucket, count(*) AS n, sum(principal_amount) AS s
     FROM view_loans WHERE loan_status = 'Active' GROUP BY 1, 2
+),
+frame AS (
+    SELECT view_id, b.dpd_bucket, b.bucket_order FROM (
+        SELECT view_id, unnest([{{'dpd_bucket': '0 - Current', 'bucket_order': 0}},
+                                {{'dpd_bucket': '1-30 DPD', 'bucket_order': 1}},
+                                {{'dpd_bucket': '31-60 DPD', 'bucket_order': 2}},
+                                {{'dpd_bucket': '61-90 DPD', 'bucket_order': 3}},
+                                {{'dpd_bucket': '90+ DPD', 'bucket_order': 4}}]) AS b
+        FROM saved_views)
 )
-SELECT v.view_id, b.dpd_bucket, coalesce(a.n, 0) AS loan_count,
+SELECT f.view_id, f.dpd_bucket, coalesce(a.n, 0) AS loan_count,
        CAST(coalesce(a.s, 0) AS DECIMAL(28,2)) AS total_exposure,
        coalesce(CAST(a.s AS DOUBLE) / a.n, 0.0) AS avg_loan_size,
-       {_pct('coalesce(a.n, 0)', 'sum(coalesce(a.n, 0)) OVER (PARTITION BY v.view_id)')} AS pct_of_portfolio
-FROM saved_views v CROSS JOIN buckets b
-LEFT JOIN agg a ON a.view_id = v.view_id AND a.dpd_bucket = b.dpd_bucket
-ORDER BY v.view_id, b.bucket_order
+       {_pct('coalesce(a.n, 0)', 'sum(coalesce(a.n, 0)) OVER (PARTITION BY f.view_id)')} AS pct_of_portfolio
+FROM frame f
+LEFT JOIN agg a ON a.view_id = f.view_id AND a.dpd_bucket = f.dpd_bucket
+ORDER BY f.view_id, f.bucket_order
 """
 
 SAVED_VIEW_SEGMENT_RATES_SQL = CLEAN_TABLES_CTE + VIEW_LOANS_CTE + f"""
