@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from loanbook.portfolio import Portfolio
 from loanbook.schemas import CLEAN_SCHEMAS
@@ -46,18 +47,33 @@ def bucket_count(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
 
 
+# Column that spreads one bucket's rows over several writer tasks: the table's own unique key.
+PUBLISH_SALT = {"customers": None, "loans": "loan_id", "repayments": "transaction_id"}
+SALT_SLICES = 8
+
+
 def publish_table(spark: SparkSession, df: DataFrame, table: str, folder: str, name: str | None = None,
-                  buckets: int | None = None) -> DataFrame:
+                  buckets: int | None = None, slices: int = SALT_SLICES) -> DataFrame:
     """Publish one clean table (customers, loans or repayments) by name, bucketed for its join.
 
-    Rows are hash-partitioned on the bucket key into as many partitions as
-    buckets first (the same hash the bucketing uses), so each task writes one
-    file for one bucket. Returns the published table as read from the catalog.
+    Rows are range-partitioned on (bucket id, salt slice) before the write: the
+    bucket id is the same Murmur3 hash modulo the bucket count that bucketing
+    uses, and the salt is a hash of the row's own unique key. Each writer task
+    therefore holds a contiguous run of one or two buckets and writes one file
+    for each, and a bucket holding a hot join key (one loan receives a large
+    share of all payments) is written by several tasks instead of one.
+    Returns the published table as read from the catalog.
     """
     n = buckets or bucket_count(spark)
     key = PUBLISH_LAYOUT[table]
     name = name or table
-    (df.repartition(n, key).write.mode("overwrite").format("parquet")
+    salt_column = PUBLISH_SALT[table]
+    bucket = F.pmod(F.hash(F.col(key)), F.lit(n))
+    salt = F.pmod(F.hash(F.col(salt_column)), F.lit(slices)) if salt_column else F.lit(0)
+    laid_out = (df.withColumn("_bucket", bucket).withColumn("_slice", salt)
+                .repartitionByRange(n * (slices if salt_column else 1), "_bucket", "_slice")
+                .drop("_bucket", "_slice"))
+    (laid_out.write.mode("overwrite").format("parquet")
      .option("path", os.path.join(folder, table))
      .bucketBy(n, key).sortBy(key).saveAsTable(name))
     return spark.table(name)
