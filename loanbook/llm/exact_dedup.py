@@ -82,8 +82,12 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     `group_size`, `kept`, `text_sha256`. An empty table gives no rows.
     """
     texts = text_identities(docs, id_col, text_col, block_chars)
-    groups = (texts.groupBy("identity").agg(F.max(F.struct("id", "row")).alias("keep"),
-                                            F.count(F.lit(1)).alias("group_size")))
-    return (texts.join(groups, "identity")
-            .select(F.col("id").alias(id_col), F.col("keep.id").alias("keep_id"), "group_size",
-                    (F.col("row") == F.col("keep.row")).alias("kept"), "text_sha256"))
+    # Stored first, so that the join deals out both sides anew and can split a large group over several tasks.
+    repeated = (texts.groupBy("identity").agg(F.max(F.struct("id", "row")).alias("keep"),
+                                              F.count(F.lit(1)).alias("group_size"))
+                .filter("group_size > 1").checkpoint())
+    alone = F.col("keep").isNull()
+    return (texts.join(repeated, "identity", "left")
+            .select(F.col("id").alias(id_col), F.when(alone, F.col("id")).otherwise(F.col("keep.id")).alias("keep_id"),
+                    F.coalesce("group_size", F.lit(1)).cast("long").alias("group_size"),
+                    (alone | (F.col("row") == F.col("keep.row"))).alias("kept"), "text_sha256"))
