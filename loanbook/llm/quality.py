@@ -63,7 +63,7 @@ class QualityModel:
         return float(1 / (1 + np.exp(-np.clip(odds, -50, 50))))
 
 
-def train(examples: list[tuple[np.ndarray, np.ndarray, int]], dimensions: int = 16, epochs: int = 12,
+def train(examples: list[tuple[np.ndarray, np.ndarray, int]], dimensions: int = 16, epochs: int = 4,
           rate: float = 1.0, seed: int = 1) -> QualityModel:
     """Fit vectors and softmax layer on (buckets, shares, label) examples; buckets of an example are distinct."""
     rng = np.random.default_rng(seed)
@@ -89,7 +89,7 @@ def train(examples: list[tuple[np.ndarray, np.ndarray, int]], dimensions: int =
 
 
 def fit_quality_model(docs: DataFrame, labels: DataFrame, may_learn: Column | None = None, id_col: str = "doc_id",
-                      text_col: str = "text", label_col: str = "quality", sample: int = 4000) -> QualityModel:
+                      text_col: str = "text", label_col: str = "quality", sample: int = 2500) -> QualityModel:
     """Learn quality from at most `sample` labelled documents, whole texts, chosen by a hash of their id.
 
     `labels` has `id_col` and a 0/1 `label_col`; rows with a null in either are
