@@ -2,10 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def dealt_anew(key: str) -> Column:
+    """A long key after grouping by it, as an expression that Spark does not match with the grouping.
+
+    A join on it then shuffles both sides itself, and such a join can split a
+    key that most rows share; one that reuses the grouping's shuffle cannot.
+    """
+    return F.col(key).bitwiseXOR(F.lit(0)).alias(key)
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """(node, component) for every node of `links` (columns a, b); `component` is the smallest node reachable.
 
@@ -20,10 +29,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     seen = None
     while True:
         both = pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        least = both.groupBy("a").agg(F.min("b").alias("least")).withColumn("least", F.least("a", "least"))
+        least = both.groupBy("a").agg(F.min("b").alias("least")).select(dealt_anew("a"), F.least("a", "least").alias("least"))
         larger = (both.join(least, "a").filter("b > a")
                   .select(F.col("b").alias("a"), F.col("least").alias("b")).distinct())
-        least = larger.groupBy("a").agg(F.min("b").alias("least"))
+        least = larger.groupBy("a").agg(F.min("b").alias("least")).select(dealt_anew("a"), "least")
         pairs = (larger.join(least, "a").select(F.explode(F.array(
                      F.struct("a", F.col("least").alias("b")),
                      F.struct(F.col("b").alias("a"), F.col("least").alias("b")))).alias("pair"))

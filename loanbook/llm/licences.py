@@ -79,12 +79,12 @@ def normalised(sentence: Column) -> Column:
 def sentence_ids(text: Column) -> Column:
     """Identifiers of the known licence sentences of a text, in order.
 
-    Sentences end at a line break that closes them, a blank line, or a full
-    stop, colon or semicolon before white space. A sentence may run over
-    several lines, so lines are also tried joined up to the next stop.
+    Sentences end at a full stop, colon, semicolon, question or exclamation
+    mark before white space, and at a line break. A line that starts with a
+    small letter, a digit or a bracket continues the sentence before it.
     """
     known = F.create_map(*(F.lit(x) for name, forms in SENTENCES.items() for form in forms for x in (form, name)))
-    wrapped = F.split(F.regexp_replace(text, r"(?<![.:;!?\n])\n(?!\n)", " "), r"(?<=[.:;!?])\s+|\n+")
+    wrapped = F.split(F.regexp_replace(text, r"(?<![.:;!?\n])\n(?=[ \t]*[a-z0-9(])", " "), r"(?<=[.:;!?])\s+|\n+")
     ids = F.transform(wrapped, lambda sentence: F.try_element_at(known, normalised(sentence)))
     return F.filter(ids, lambda name: name.isNotNull())
 

@@ -69,8 +69,9 @@ def mix_sources(sizes: DataFrame, targets: DataFrame, most_repeats: int = 2, see
               .withColumn("pass", F.explode(F.sequence(F.lit(0), F.lit(most_repeats - 1))))
               .withColumn("finish", F.when(F.col("target") > 0, (F.col("pass") * F.col("source_size") + F.col("sent"))
                                            / F.col("target"))))
-    # A source's target is reached at time 1; everything after time 2 shares one slice.
-    time_slice = F.least(F.floor(F.coalesce("finish", F.lit(2.0)) * SLICES), F.lit(2 * SLICES)).cast("long")
+    # Sources reach their targets at time 1. From time 2 on the order no longer matters, so turns spread the rows.
+    time_slice = (F.when(F.col("finish") < 2, F.floor(F.col("finish") * SLICES))
+                  .otherwise(2 * SLICES + F.shiftrightunsigned("turn", 52)))
     served = running_total(queued, F.col("size"), [], time_slice, ["finish", "source", "turn"], "served")
     taken = (F.col("served") <= F.ceil("budget")) & (F.col("size") > 0)
     return (served.groupBy("key", "source", "size", "source_size", "target")

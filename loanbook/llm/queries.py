@@ -22,6 +22,13 @@ WORD = r"[^\x20\x09-\x0D]+"
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents in `folder`. Workers on this machine then import this package from where it is now.
+
+    On a cluster, ship the package with the job (`--py-files`).
+    """
+    root, paths = str(Path(__file__).parents[2]), spark.sparkContext.environment
+    if root not in paths.get("PYTHONPATH", "").split(os.pathsep):
+        paths["PYTHONPATH"] = os.pathsep.join(filter(None, [paths.get("PYTHONPATH"), root]))
     return spark.read.parquet(f"{folder}/documents.parquet")
 
 

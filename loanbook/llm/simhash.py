@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from loanbook.llm.components import connected_components
+from loanbook.llm.components import connected_components, dealt_anew
 
 BITS = 64
 
@@ -58,12 +58,12 @@ def fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
 
 def merge(labels: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
-    """Give linked positions the smallest label of their group, in place."""
+    """Give all positions of linked groups the smallest label among them, in place.
+
+    Every label is a position that bears its own label, before and after.
+    """
     while len(a):
-        low = np.minimum(labels[a], labels[b])
-        for side in (a, b):
-            np.minimum.at(labels, labels[side], low)
-            np.minimum.at(labels, side, low)
+        np.minimum.at(labels, np.maximum(labels[a], labels[b]), np.minimum(labels[a], labels[b]))
         while (labels[labels] != labels).any():
             labels[:] = labels[labels]
         apart = labels[a] != labels[b]
@@ -169,7 +169,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     groups = connected_components(fingerprint_links(distinct, budget))
     grouped = (distinct.join(groups, distinct["fingerprint"] == groups["node"], "left")
                .withColumn("component", F.coalesce("component", "fingerprint")))
-    least = grouped.groupBy("component").agg(F.min("least_id").alias("component_id"))
+    least = (grouped.groupBy("component").agg(F.min("least_id").alias("component_id"))
+             .select(dealt_anew("component"), "component_id"))
     answers = grouped.join(least, "component").select("fingerprint", "component_id")
     return (signed.join(answers, "fingerprint")
             .select(F.col("id").alias(id_col), F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
