@@ -126,17 +126,24 @@ EXPAND_CHUNK = 100_000
 def expand_counts(df: DataFrame, times: str) -> DataFrame:
     """Repeat each row `times` times, dropping the count column.
 
-    Rows repeated more than EXPAND_CHUNK times are first split into chunks
-    that are spread over tasks, so no single task generates an unbounded run.
+    Every row is first split into chunks of at most EXPAND_CHUNK repeats that
+    are spread over tasks, so no single task generates an unbounded run.
     """
     cols = [c for c in df.columns if c != times]
-    t = F.col(times)
-    small = df.filter(t <= EXPAND_CHUNK).select(*cols, F.explode(F.sequence(F.lit(1), t.cast("int"))).alias("_i"))
-    chunked = (df.filter(t > EXPAND_CHUNK)
-               .select(*cols, t.alias("_t"),
-                       F.explode(F.sequence(F.lit(0), ((t - 1) / EXPAND_CHUNK).cast("long"))).alias("_chunk"))
-               .repartition("_chunk", *cols)
-               .select(*cols, F.explode(F.sequence(
-                   F.lit(1), F.least(F.lit(EXPAND_CHUNK), F.col("_t") - F.col("_chunk") * EXPAND_CHUNK).cast("int")))
-                   .alias("_i")))
-    return small.drop("_i").unionByName(chunked.drop("_i"))
+    left = F.col("_t") - F.col("_chunk") * EXPAND_CHUNK
+    return (df.select(*cols, F.col(times).cast("bigint").alias("_t"),
+                      F.explode(F.sequence(F.lit(0), F.floor((F.col(times) - 1) / EXPAND_CHUNK))).alias("_chunk"))
+            .repartition("_chunk", *cols)
+            .select(*cols, F.explode(F.sequence(F.lit(1), F.least(F.lit(EXPAND_CHUNK), left).cast("int"))).alias("_i"))
+            .drop("_i"))
+
+
+def shuffled_key(key: str) -> Column:
+    """A text key to group by after a join on the same key.
+
+    Grouping on the joined column itself would reuse the join's partitioning:
+    no shuffle, but also no way to split a key that holds a large share of the
+    rows. As an expression of its own the key gets partial sums and a shuffle
+    of one row per key and task, and the join below may split the hot key.
+    """
+    return F.concat(F.col(key), F.lit("")).alias(key)

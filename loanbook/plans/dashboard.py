@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from loanbook.functions import in_array, in_selection, money_sum, month_label, pct, zero_money
 from loanbook.functions.buckets import dpd_bucket
 from loanbook.plans.metrics import finish_bucket_chart, repaid_per_loan
+from loanbook.operators.rules import shuffled_key
 from loanbook.portfolio import Portfolio
 from loanbook.schemas import ACTIVE, MONEY_SUM
 
@@ -171,7 +172,7 @@ def loan_cells(portfolio: Portfolio, *extra: str) -> DataFrame:
     if "dpd_bucket" in extra:
         per_loan = per_loan.withColumn("dpd_bucket", dpd_bucket("days_past_due"))
     dpd = F.col("days_past_due").cast("double")
-    per_customer = per_loan.groupBy("customer_id", "loan_type", *extra).agg(
+    per_customer = per_loan.groupBy(shuffled_key("customer_id"), "loan_type", *extra).agg(
         F.count(F.lit(1)).alias("loans"),
         F.count_if(is_active).alias("active"),
         F.count_if(is_active & (F.col("days_past_due") > 0)).alias("delinquent"),
@@ -197,7 +198,7 @@ def payment_cells(portfolio: Portfolio) -> DataFrame:
     one row per month before any join.
     """
     per_loan_month = (portfolio.repayments
-                      .groupBy("loan_id", month_label("payment_date").alias("month"))
+                      .groupBy(shuffled_key("loan_id"), month_label("payment_date").alias("month"))
                       .agg(money_sum("amount_paid").alias("collected")))
     per_customer = (per_loan_month.join(portfolio.loans.select("loan_id", "customer_id", "loan_type"), "loan_id")
                     .groupBy("customer_id", "loan_type", "month")

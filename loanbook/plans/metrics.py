@@ -2,9 +2,10 @@
 
 All functions take clean DataFrames (or a Portfolio) and return small lazy
 DataFrames. Joins with the customers or loans happen after the child side is
-aggregated to one row per parent key, so the one customer owning a large share
-of loans, or the one loan receiving a large share of payments, is reduced by
-partial aggregation before any shuffle and never skews a join.
+aggregated to one row per parent key. The clean tables themselves come out of
+joins on these keys, so the keys are grouped through `shuffled_key`: the one
+customer owning a large share of loans, or the one loan receiving a large share
+of payments, is split over tasks, summed in each, and only sums are shuffled.
 
 Results are not rounded; money sums are exact decimals.
 """
@@ -15,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanbook.functions import BUCKET_LABELS, bucket_dimension, dpd_bucket, money_sum, month_label, pct, zero_money
+from loanbook.operators.rules import shuffled_key
 from loanbook.portfolio import Portfolio
 from loanbook.schemas import ACTIVE, MONEY_SUM
 
@@ -54,7 +56,7 @@ def loans_with_customer(loans: DataFrame, customers: DataFrame) -> DataFrame:
 
 def repaid_per_loan(repayments: DataFrame) -> DataFrame:
     """loan_id, total_repaid (exact) and payments; loans without payments have no row."""
-    return repayments.groupBy("loan_id").agg(money_sum("amount_paid").alias("total_repaid"),
+    return repayments.groupBy(shuffled_key("loan_id")).agg(money_sum("amount_paid").alias("total_repaid"),
                                              F.count(F.lit(1)).alias("payments"))
 
 
@@ -124,7 +126,7 @@ def delinquency_by_bucket(loans: DataFrame) -> DataFrame:
 
 def _per_customer_activity(loans: DataFrame) -> DataFrame:
     """Active and delinquent loan counts per customer (partial aggregation first)."""
-    return (active_loans(loans).groupBy("customer_id")
+    return (active_loans(loans).groupBy(shuffled_key("customer_id"))
             .agg(F.count(F.lit(1)).alias("active"), F.count_if(F.col("days_past_due") > 0).alias("delinquent")))
 
 
@@ -279,7 +281,7 @@ def segment_state_exposure(loans: DataFrame, customers: DataFrame) -> DataFrame:
     Active loans are summed per customer before the join with customers.
     """
     is_active = F.col("loan_status") == ACTIVE
-    per_customer = (loans.filter(is_active).groupBy("customer_id")
+    per_customer = (loans.filter(is_active).groupBy(shuffled_key("customer_id"))
                     .agg(F.count(F.lit(1)).alias("active"),
                          F.count_if(F.col("days_past_due") > 0).alias("delinquent"),
                          money_sum("principal_amount").alias("exposure")))
@@ -304,7 +306,7 @@ def top_customer_exposure(loans: DataFrame, k: int = TOP_CUSTOMERS) -> DataFrame
     """
     active = loans.filter(F.col("loan_status") == ACTIVE)
     total = active.select(money_sum("principal_amount")).scalar()
-    per_customer = (active.groupBy("customer_id")
+    per_customer = (active.groupBy(shuffled_key("customer_id"))
                     .agg(F.count(F.lit(1)).alias("active_loans"),
                          money_sum("principal_amount").alias("active_exposure")))
     return (per_customer.orderBy(F.desc("active_exposure"), F.asc("customer_id")).limit(k)
@@ -328,7 +330,7 @@ def repayment_curve_by_vintage(loans: DataFrame, repayments: DataFrame) -> DataF
     """
     dated = loans.filter(F.col("disbursement_date").isNotNull())
     per_loan_month = (repayments.filter(F.col("payment_date").isNotNull())
-                      .groupBy("loan_id", _month_index("payment_date").alias("_paid_month"))
+                      .groupBy(shuffled_key("loan_id"), _month_index("payment_date").alias("_paid_month"))
                       .agg(money_sum("amount_paid").alias("collected")))
     on_book = (per_loan_month
                .join(dated.select("loan_id", month_label("disbursement_date").alias("vintage"),

@@ -2,8 +2,9 @@
 
 A logistic regression trained with Spark ML on clean loans whose outcome is
 known (status exactly 'Closed' or 'Written Off'), using the loan's terms, its
-customer's credit score and segment, its current days past due and how much
-of the principal has been repaid. Training and scoring are distributed; only
+customer's credit score and segment and how much of the principal has been
+repaid. Current days past due is not a feature: a loan is written off because
+it is long overdue, so for loans with a known outcome it repeats the answer. Training and scoring are distributed; only
 the fitted coefficients live on the driver.
 """
 
@@ -21,7 +22,7 @@ from loanbook.plans.metrics import loans_with_repaid
 from loanbook.portfolio import Portfolio
 from loanbook.schemas import ACTIVE, WRITTEN_OFF
 
-NUMERIC_FEATURES = ["credit_score", "interest_rate_d", "tenor_months", "log_principal", "dpd", "repaid_share"]
+NUMERIC_FEATURES = ["credit_score", "interest_rate_d", "tenor_months", "log_principal", "repaid_share"]
 CATEGORICAL_FEATURES = ["segment", "loan_type"]
 
 
@@ -39,7 +40,6 @@ def loan_features(portfolio: Portfolio) -> DataFrame:
         F.col("interest_rate").cast("double").alias("interest_rate_d"),
         F.coalesce("tenor_months", F.lit(0.0)).alias("tenor_months"),
         F.log1p(F.greatest(principal, F.lit(0.0))).alias("log_principal"),
-        F.coalesce(F.col("days_past_due").cast("double"), F.lit(0.0)).alias("dpd"),
         F.coalesce(F.try_divide(F.col("total_repaid").cast("double"), principal), F.lit(0.0)).alias("repaid_share"),
         (F.col("loan_status") == WRITTEN_OFF).cast("double").alias("label"),
     )
@@ -73,6 +73,13 @@ def evaluate(model: PipelineModel, rows: DataFrame) -> float:
                                          metricName="areaUnderROC").evaluate(scored)
 
 
+def rank_quality(rows: DataFrame, column: str) -> float:
+    """Area under the ROC curve of one column on its own, in whichever direction ranks better: a baseline."""
+    area = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol=column,
+                                         metricName="areaUnderROC").evaluate(rows.withColumn(column, F.col(column).cast("double")))
+    return max(area, 1 - area)
+
+
 def score_active(model: PipelineModel, features: DataFrame) -> DataFrame:
     """Every active loan with its probability of being written off."""
     active = features.filter(F.col("loan_status") == ACTIVE)

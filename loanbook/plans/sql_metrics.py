@@ -4,7 +4,9 @@ They differ from the DataFrame metrics on purpose: money and rates are rounded,
 null groups are kept, empty buckets are omitted and the recovery rate is null
 rather than 0 when nothing was repaid. Tables are bound as DataFrame
 parameters, so no global view name is needed. Each query that joins loans to
-customers aggregates the loans per customer first.
+customers aggregates the loans per customer first. Keys are grouped as
+concat(key, ''): the clean tables are joined on these keys, and grouping on the
+plain column would keep a hot key's rows in the one task that joined them.
 
 Rounding is half away from zero on the exact value: the statements divide
 whole numbers (counts, cents) with `div`, never a binary double.
@@ -48,10 +50,10 @@ ORDER BY MIN(days_past_due) ASC NULLS FIRST
 
 SQL_DELINQUENCY_BY_SEGMENT = f"""
 WITH per_customer AS (
-    SELECT customer_id, COUNT(loan_id) AS loans, COUNT_IF(days_past_due > 0) AS delinquent
+    SELECT concat(customer_id, '') AS customer_id, COUNT(loan_id) AS loans, COUNT_IF(days_past_due > 0) AS delinquent
     FROM {{loans}}
     WHERE loan_status = 'Active'
-    GROUP BY customer_id
+    GROUP BY concat(customer_id, '')
 )
 SELECT c.segment,
        SUM(p.loans) AS total_loans,
@@ -65,9 +67,9 @@ ORDER BY delinquency_rate_pct DESC NULLS LAST, c.segment ASC NULLS FIRST
 
 SQL_RECOVERY_RATE = f"""
 WITH repaid AS (
-    SELECT loan_id, SUM(amount_paid) AS total_repaid
+    SELECT concat(loan_id, '') AS loan_id, SUM(amount_paid) AS total_repaid
     FROM {{repayments}}
-    GROUP BY loan_id
+    GROUP BY concat(loan_id, '')
 )
 SELECT {round_ratio_sql("SUM(r.total_repaid) * 100", "SUM(l.principal_amount) * 100", 2, scale=100)}
        AS portfolio_recovery_rate_pct
@@ -88,7 +90,7 @@ ORDER BY avg_dpd DESC NULLS LAST, loan_type ASC NULLS FIRST
 SQL_MONTHLY_COLLECTIONS = """
 SELECT date_format(payment_date, 'yyyy-MM') AS collection_month,
        CAST(SUM(amount_paid) AS DECIMAL(28,2)) AS total_collected,
-       COUNT(DISTINCT loan_id) AS loans_touched
+       COUNT(DISTINCT concat(loan_id, '')) AS loans_touched
 FROM {repayments}
 GROUP BY date_format(payment_date, 'yyyy-MM')
 ORDER BY collection_month ASC NULLS FIRST
@@ -96,10 +98,10 @@ ORDER BY collection_month ASC NULLS FIRST
 
 SQL_TOP_RISK_STATES = """
 WITH per_customer AS (
-    SELECT customer_id, COUNT(loan_id) AS loans, SUM(principal_amount) AS exposure
+    SELECT concat(customer_id, '') AS customer_id, COUNT(loan_id) AS loans, SUM(principal_amount) AS exposure
     FROM {loans}
     WHERE days_past_due > 90 AND loan_status = 'Active'
-    GROUP BY customer_id
+    GROUP BY concat(customer_id, '')
 )
 SELECT c.state,
        SUM(p.loans) AS loans_90plus,

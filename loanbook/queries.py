@@ -46,6 +46,19 @@ def _portfolio(spark: SparkSession, source_dir: str) -> Portfolio:
     return _staged(spark, source_dir).portfolio()
 
 
+def _stored_stages(spark: SparkSession, source_dir: str) -> C.Staged:
+    """The flagged tables of one cleaning run, each written once and read back, parents first.
+
+    For queries that read them several times, which would otherwise clean the
+    raw tables anew for every reading.
+    """
+    raw, folder = read_raw_tables(spark, source_dir), fresh_dir(spark, source_dir, "staged")
+    customers = write_table(C.stage_customers(raw.customers), f"{folder}/customers")
+    loans = write_table(C.stage_loans(raw.loans, customers.select("customer_id")), f"{folder}/loans")
+    repayments = write_table(C.stage_repayments(raw.repayments, C.loan_keys(loans)), f"{folder}/repayments")
+    return C.Staged(raw, customers, loans, repayments)
+
+
 def _loans(spark: SparkSession, source_dir: str) -> DataFrame:
     return C.clean_loans(read_raw(spark, source_dir, "loans_raw"), read_raw(spark, source_dir, "customers_raw"))
 
@@ -54,7 +67,7 @@ def _loans(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def clean_portfolio(spark: SparkSession, source_dir: str) -> DataFrame:
     """Run the whole cleaning job, writing all tables; rows per table before and after."""
-    run = J.run_cleaning(spark, read_raw_tables(spark, source_dir), work_dir(spark, source_dir, "clean"))
+    run = J.run_cleaning(spark, read_raw_tables(spark, source_dir), fresh_dir(spark, source_dir, "clean"))
     return J.cleaning_counts(run)
 
 
@@ -80,12 +93,13 @@ def clean_repayments(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _write_beside_clean(spark: SparkSession, source_dir: str, name: str, df: DataFrame) -> DataFrame:
-    return write_table(df, work_dir(spark, source_dir, "clean", name))
+    """Each call writes its own version, so results of earlier calls stay readable."""
+    return write_table(df, fresh_dir(spark, source_dir, "clean", name))
 
 
 def quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """The sixteen-rule audit, written beside the clean tables and read back in rule order."""
-    report = C.quality_counts(_staged(spark, source_dir))
+    report = C.quality_counts(_stored_stages(spark, source_dir))
     written = _write_beside_clean(spark, source_dir, "quality_report_ordered", report)
     ordered = written.orderBy("rule_no").select("table", "rule", "rows_affected",
                                                 F.lit(None).cast("string").alias("detail"))
@@ -98,7 +112,7 @@ def quality_issue_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     tables.
     """
     return _write_beside_clean(spark, source_dir, "quality_issue_rows",
-                               C.quality_issue_rows(_staged(spark, source_dir)))
+                               C.quality_issue_rows(_stored_stages(spark, source_dir)))
 
 
 def orphan_loans(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -228,7 +242,7 @@ def late_postings_by_month(spark: SparkSession, source_dir: str, lag_days: int =
 def stakeholder_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """The stacked report, also written as one headered CSV file beside the clean tables."""
     stacked = _write_beside_clean(spark, source_dir, "stakeholder_report",
-                                  RP.stacked_sections(_portfolio(spark, source_dir)))
+                                  RP.stacked_sections(_stored_stages(spark, source_dir).portfolio()))
     report = RP.in_report_order(stacked)
     J.export_single_csv(report, work_dir(spark, source_dir, "exports", "stakeholder_report"))
     return report
@@ -368,27 +382,37 @@ def roll_rate_projection(spark: SparkSession, source_dir: str) -> DataFrame:
     return FD.roll_rate_projection(FD.merge_updates(loans, updates), FD.dpd_roll_rates(updates, loans))
 
 
-def loan_updates_merge(spark: SparkSession, source_dir: str, batches: int = 4) -> DataFrame:
+def loan_updates_merge(spark: SparkSession, source_dir: str, batches: int = 4,
+                       state_dir: str | None = None) -> DataFrame:
     """Apply the status feed to the stored clean loans batch by batch, as landed; the merged loans.
 
-    Runs in a new state folder, so the result reflects the whole feed whatever
-    ran before; the batches show the restart-safe path a daily job takes.
+    The stored loans and how far the feed has been applied live in `state_dir`,
+    by default one folder per source. A further call, or one after a stop,
+    applies only updates that landed since.
     """
     loans, updates = _loans(spark, source_dir), _updates(spark, source_dir)
-    state = fresh_dir(spark, source_dir, "feed_merge")
-    stored = write_table(loans, fresh_dir(spark, source_dir, "feed_merge_base"))
+    state = state_dir or work_dir(spark, source_dir, "feed_merge", "state")
     for point in INC.landing_points(updates, batches):
-        INC.merge_feed_batch(spark, stored, updates, state, point)
+        INC.merge_feed_batch(spark, loans, updates, state, point)
     return INC.merged_loans(spark, state)
 
 
-def incremental_clean_repayments(spark: SparkSession, source_dir: str, batches: int = 6) -> DataFrame:
-    """Clean the payments batch by batch in landing order into a new state folder; the accumulated table."""
+def incremental_clean_repayments(spark: SparkSession, source_dir: str, batches: int = 6,
+                                 state_dir: str | None = None) -> DataFrame:
+    """Clean the payments batch by batch in landing order; the accumulated table.
+
+    Accepted payments and the last committed point live in `state_dir`, by
+    default one folder per source. A further call, or one after a stop, cleans
+    only payments that landed since.
+    """
     raw = read_raw_tables(spark, source_dir)
-    loans = write_table(C.clean_loans(raw.loans, raw.customers), fresh_dir(spark, source_dir, "inc_loans"))
-    state = fresh_dir(spark, source_dir, "incremental_repayments")
-    for point in INC.landing_points(raw.repayments, batches):
-        INC.clean_repayments_batch(spark, raw.repayments, loans.select("loan_id"), state, point)
+    state = state_dir or work_dir(spark, source_dir, "incremental_repayments", "state")
+    done = INC.read_progress(spark, state).landed_until
+    points = [p for p in INC.landing_points(raw.repayments, batches) if done is None or p > done]
+    if points:
+        loans = write_table(C.clean_loans(raw.loans, raw.customers).select("loan_id"), f"{state}/loan_keys")
+        for point in points:
+            INC.clean_repayments_batch(spark, raw.repayments, loans, state, point)
     return INC.accumulated_repayments(spark, state)
 
 
@@ -419,7 +443,7 @@ def csv_export(spark: SparkSession, source_dir: str) -> DataFrame:
     """Export the clean loans as headered CSV, replacing the earlier export; the export read back."""
     folder = work_dir(spark, source_dir, "exports", "clean_loans_csv")
     write_csv(_loans(spark, source_dir), folder)
-    return read_csv_table(spark, folder, CLEAN_LOANS)
+    return read_csv_table(spark, folder, CLEAN_LOANS, missing=())
 
 
 # ------------------------------------------------------------ added reports

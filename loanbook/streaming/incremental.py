@@ -8,11 +8,13 @@ so a stop at any moment loses nothing: the uncommitted batch is recomputed
 and its folder overwritten on the next run, and nothing is applied twice.
 All reads and writes go through Spark, so the state folder may live on any
 shared file system.
+
+Points in landing order are microseconds since 1970 (UTC), never local times,
+which repeat an hour when clocks change.
 """
 
 from __future__ import annotations
 
-import datetime as dt
 import os
 from collections.abc import Iterable
 from dataclasses import dataclass
@@ -29,8 +31,8 @@ from loanbook.schemas import CLEAN_LOANS, CLEAN_REPAYMENTS, column_names
 
 COMMIT_SCHEMA = T.StructType([
     T.StructField("batch", T.LongType()),
-    T.StructField("landed_after", T.TimestampType()),
-    T.StructField("landed_until", T.TimestampType()),
+    T.StructField("landed_after", T.LongType()),
+    T.StructField("landed_until", T.LongType()),
     T.StructField("rule", T.StringType()),
     T.StructField("rows_affected", T.LongType()),
 ])
@@ -50,7 +52,7 @@ def _read_or_none(spark: SparkSession, path: str, schema: T.StructType | None =
 @dataclass(frozen=True)
 class Progress:
     last_batch: int
-    landed_until: dt.datetime | None
+    landed_until: int | None
 
 
 def read_progress(spark: SparkSession, state_dir: str) -> Progress:
@@ -71,9 +73,9 @@ def _commit(spark: SparkSession, state_dir: str, batch: int, after, until, count
 
 
 def _landed_between(df: DataFrame, after, until) -> DataFrame:
-    cond = F.col("landed_at") <= F.lit(until).cast("timestamp")
+    cond = F.col("landed_at") <= F.timestamp_micros(F.lit(until))
     if after is not None:
-        cond = cond & (F.col("landed_at") > F.lit(after).cast("timestamp"))
+        cond = cond & (F.col("landed_at") > F.timestamp_micros(F.lit(after)))
     return df.filter(cond)
 
 
@@ -201,11 +203,8 @@ def merged_loans(spark: SparkSession, state_dir: str) -> DataFrame:
     return stored.select(*column_names(CLEAN_LOANS), "as_of_date")
 
 
-def landing_points(df: DataFrame, batches: int) -> list[dt.datetime]:
+def landing_points(df: DataFrame, batches: int) -> list[int]:
     """`batches` evenly spaced landed_at cut points ending at the latest landed_at."""
-    row = df.agg(F.min("landed_at").alias("lo"), F.max("landed_at").alias("hi")).first()
-    lo, hi = row["lo"], row["hi"]
-    if lo is None:
-        return []
-    step = (hi - lo) / batches
-    return [lo + step * (i + 1) for i in range(batches - 1)] + [hi]
+    micros = F.unix_micros("landed_at")
+    lo, hi = df.agg(F.min(micros), F.max(micros)).first()
+    return [] if lo is None else [lo + (hi - lo) * (i + 1) // batches for i in range(batches)]

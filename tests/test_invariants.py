@@ -82,8 +82,7 @@ def test_incremental_cleaning_survives_a_stop_and_any_split(spark, source):
 
 
 def test_feed_merge_is_independent_of_batching(spark, source):
-    a = q.loan_updates_merge(spark, source, batches=1).collect()
-    b = q.loan_updates_merge(spark, source, batches=5).collect()
+    a, b = (q.loan_updates_merge(spark, source, n, fresh_dir(spark, source, "test_merge")).collect() for n in (1, 5))
     assert_same_rows(a, b)
 
 
