@@ -51,7 +51,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Training sequences of 1024 tokens, one row per piece of a document with its tokens."""
-    return packing.pack_sequences(docs, queries.vocabulary())
+    return packing.pack_sequences(docs, queries.vocabulary(), special_tokens=queries.special_tokens())
 
 
 STAGES = [

@@ -34,9 +34,12 @@ class WordTokens(dict):
     it holds `limit` words, which bounds its memory.
     """
 
-    def __init__(self, encode: Callable[[str], list[int]], limit: int = 300_000, longest: int = 48):
+    def __init__(self, encode: Callable[[str], list[int]], special: dict[str, int], limit: int = 300_000,
+                 longest: int = 48):
         super().__init__()
         self.encode, self.limit, self.longest = encode, limit, longest
+        self.special = {mark: np.array([i], "<u4").tobytes() for mark, i in special.items()}
+        self.marks = re.compile("(" + "|".join(map(re.escape, sorted(special, key=len, reverse=True))) + ")")
 
     def __missing__(self, word: str) -> bytes:
         ids = self.pack(" " + word)
@@ -50,7 +53,13 @@ class WordTokens(dict):
         return np.array(self.encode(text), "<u4").tobytes()
 
     def text(self, text: str) -> bytes:
-        """The ids of a whole text."""
+        """The ids of a whole text; what lies between special tokens is tokenised by itself."""
+        if not self.special:
+            return self.plain(text)
+        return b"".join(self.special[part] if n % 2 else self.plain(part)
+                        for n, part in enumerate(self.marks.split(text)))
+
+    def plain(self, text: str) -> bytes:
         if LOOSE_SPACE.search(text):
             return self.pack(text)
         first, *words = text.split(" ")
@@ -58,13 +67,13 @@ class WordTokens(dict):
 
 
 @lru_cache(maxsize=1)
-def word_tokens(ranks: bytes) -> WordTokens:
+def word_tokens(ranks: bytes, special: tuple[tuple[str, int], ...] = ()) -> WordTokens:
     """A tokeniser for a vocabulary in the form "base64 token, space, rank" per line."""
     import tiktoken
 
     merges = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
     return WordTokens(tiktoken.Encoding("corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=merges,
-                                        special_tokens={}).encode_ordinary)
+                                        special_tokens={}).encode_ordinary, dict(special))
 
 
 class BestFit:
@@ -116,11 +125,14 @@ def cut(n_tokens: int, capacity: int) -> list[tuple[int, int]]:
 
 
 def pack_sequences(docs: DataFrame, vocabulary: bytes, id_col: str = "doc_id", text_col: str = "text",
-                   capacity: int = 1024, end_id: int = 2, open_sequences: int = 4096) -> DataFrame:
+                   capacity: int = 1024, end_id: int = 2, open_sequences: int = 4096,
+                   special_tokens: dict[str, int] | None = None) -> DataFrame:
     """Pack every document into sequences of at most `capacity` tokens.
 
     A document's tokens are those of its whole text followed by `end_id`; a
-    null or empty text is the end token alone. Only documents longer than a
+    null or empty text is the end token alone. Where a text spells out one of
+    `special_tokens` it gets that token's id; by default such a spelling is
+    ordinary text. Only documents longer than a
     sequence are cut. One row per piece: the id column, `piece` (from 0),
     `start` (tokens of the document before it), `length`, `ids` (its tokens,
     little-endian unsigned 32-bit), `sequence_id` (unique, not consecutive)
@@ -132,6 +144,7 @@ def pack_sequences(docs: DataFrame, vocabulary: bytes, id_col: str = "doc_id", t
     read many documents each, as scans of large files do.
     """
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+    special = tuple((special_tokens or {}).items())
     end = np.array([end_id], "<u4").tobytes()
     table = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     schema = T.StructType([
@@ -141,7 +154,7 @@ def pack_sequences(docs: DataFrame, vocabulary: bytes, id_col: str = "doc_id", t
         T.StructField("offset", T.LongType())])
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens, packer = word_tokens(shared.value), BestFit(capacity, open_sequences)
+        tokens, packer = word_tokens(shared.value, special), BestFit(capacity, open_sequences)
         sequence_id = TaskContext.get().partitionId() << 40
         rows: list[tuple] = []
         id_type = None

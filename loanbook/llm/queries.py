@@ -7,6 +7,7 @@ says. Words are runs of characters other than ASCII white space.
 
 from __future__ import annotations
 
+import json
 import os
 import uuid
 from pathlib import Path
@@ -42,9 +43,15 @@ def vocabulary(folder: str | None = None) -> bytes:
     return Path(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken").read_bytes()
 
 
+def special_tokens(folder: str | None = None) -> dict[str, int]:
+    """The special tokens of the same vocabulary, with their ids."""
+    stored = json.loads(Path(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json").read_bytes())
+    return {token["content"]: token["id"] for token in stored["added_tokens"]}
+
+
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Every document packed into sequences of 1024 tokens; one row per piece, with a checksum of its tokens."""
-    pieces = packing.pack_sequences(documents(spark, folder), vocabulary())
+    pieces = packing.pack_sequences(documents(spark, folder), vocabulary(), special_tokens=special_tokens())
     return pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"),
                          "sequence_id", "offset")
 

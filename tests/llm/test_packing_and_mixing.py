@@ -18,13 +18,14 @@ def rows():
     words = ["the", "Über", "naïve", "don't", "12,500", "日本語", "🙂", " x", "a\tb", "end.\nNew"]
     rng = random.Random(5)
     texts = [" ".join(rng.choices(words, k=rng.randrange(900))) for _ in range(60)]
-    texts += [None, "", " ", "  two  spaces ", "\n \n x", "a \n", "x" * 30000, " ".join(["long"] * 5000), texts[0], texts[0]]
+    texts += [None, "", " ", "  two  spaces ", "\n \n x", "a \n", "x" * 30000, "one<|endoftext|> two <|endoftext|>", " ".join(["long"] * 5000), texts[0], texts[0]]
     return [(i if i % 9 else None, t, f"s{i % 3}", "clash", i) for i, t in enumerate(texts)]
 
 
 def test_packing_keeps_every_token_in_place(spark, rows):
     docs = spark.createDataFrame([(n, *r[1:]) for n, r in enumerate(rows)], SCHEMA).repartition(2)
-    pieces = packing.pack_sequences(docs, queries.vocabulary(), capacity=256).toPandas()
+    pieces = packing.pack_sequences(docs, queries.vocabulary(), capacity=256,
+                                    special_tokens=queries.special_tokens()).toPandas()
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     for doc_id, own in pieces.groupby("doc_id"):
         own = own.sort_values("piece")
