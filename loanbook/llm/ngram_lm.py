@@ -189,8 +189,7 @@ class NgramReader:
         discounted = following - m.word_discounts[np.minimum(following, 3)]
         alone = (np.maximum(discounted, 0) / max(m.follower_pairs, 1) + m.spare / (m.n_distinct + 1))[of_second]
         total = np.maximum(context[:, 0], 1)
-        # Pairs seen once are not stored: their whole share goes to the lower order.
-        left = np.where(context[:, 0] > 0, (context[:, 1] + context[:, 2:] @ m.pair_discounts[2:]) / total, 1)[of_first]
+        left = np.where(context[:, 0] > 0, context[:, 1:] @ m.pair_discounts[1:] / total, 1)[of_first]
         likely = np.maximum(together - m.pair_discounts[np.minimum(together, 3)], 0) / total[of_first] + left * alone
         add = lambda values: np.add.reduceat(values, starts)
         return (np.array([len(h) for h in hashes]), add((counts[of_second] > 0).astype(np.int64)), add(base),
@@ -236,11 +235,10 @@ def fit_ngram_model(docs: DataFrame, folder: str, text_col: str = "text") -> Ngr
                 counts, *((counts == n).astype(np.int64) for n in (1, 2)), (counts > 2).astype(np.int64))], axis=1)
             write_array(folder, f"contexts-hashes-{shard:05d}.npy", first[starts])
             write_array(folder, f"contexts-values-{shard:05d}.npy", per_word)
-            often = counts > 1
-            keys = pair_keys(first[often], second[often])
+            keys = pair_keys(first, second)
             order = np.argsort(keys)
             write_array(folder, f"pairs-hashes-{shard:05d}.npy", keys[order])
-            write_array(folder, f"pairs-values-{shard:05d}.npy", counts[often][order].astype(np.uint32))
+            write_array(folder, f"pairs-values-{shard:05d}.npy", counts[order].astype(np.uint32))
             texts = int(per_word[first[starts] == START, 0].sum())
             yield as_batch([(shard, "pair totals", None, None, None, np.array(
                 [*count_of_counts(counts), len(starts), texts], "<i8").tobytes())])

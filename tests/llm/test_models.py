@@ -48,7 +48,7 @@ def test_quality_of_odd_texts_and_without_labels(spark):
 
 
 class PlainKneserNey:
-    """Interpolated modified Kneser-Ney on word pairs; the share of pairs seen once goes to the lower order."""
+    """Interpolated modified Kneser-Ney on word pairs."""
 
     def __init__(self, texts):
         self.pairs = Counter()
@@ -67,8 +67,8 @@ class PlainKneserNey:
         lower = (max(known - self.d_word[min(known, 3)], 0) / len(self.pairs) + self.spare / (len(self.followers) + 1))
         if not own:
             return lower
-        seen = own.get(b, 0) if own.get(b, 0) > 1 else 0
-        left = sum(1 if n == 1 else self.d_pair[min(n, 3)] for n in own.values())
+        seen = own.get(b, 0)
+        left = sum(self.d_pair[min(n, 3)] for n in own.values())
         return (max(seen - self.d_pair[min(seen, 3)], 0) + left * lower) / sum(own.values())
 
     def score(self, text):
