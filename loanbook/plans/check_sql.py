@@ -662,3 +662,117 @@ SELECT p.vintage, p.months_on_book, CAST(p.collected AS DECIMAL(28,2)) AS collec
 FROM per_month p JOIN disbursed d ON d.vintage = p.vintage
 ORDER BY p.vintage, p.months_on_book
 """
+
+CLEANING_SUMMARY_SQL = f"""
+SELECT "table", raw_rows AS rows_before, clean_rows AS rows_after, rules_logged FROM ({CLEAN_PORTFOLIO_SQL})
+"""
+
+CATEGORY_VARIANTS_SQL = CLEAN_TABLES_CTE + """,
+counted AS (
+    SELECT 'customers' AS "table", 'segment' AS column_name, segment AS value, count(*) AS rows
+    FROM clean_customers GROUP BY segment
+    UNION ALL SELECT 'customers', 'state', state, count(*) FROM clean_customers GROUP BY state
+    UNION ALL SELECT 'loans', 'loan_type', loan_type, count(*) FROM clean_loans GROUP BY loan_type
+    UNION ALL SELECT 'loans', 'loan_status', loan_status, count(*) FROM clean_loans GROUP BY loan_status
+    UNION ALL SELECT 'repayments', 'payment_method', payment_method, count(*) FROM clean_repayments
+    GROUP BY payment_method
+),
+plain AS (
+    SELECT *, lower(trim(regexp_replace(value, '[ \\t\\n\\r]+', ' ', 'g'), ' ')) AS alike FROM counted WHERE value IS NOT NULL
+)
+SELECT a."table", a.column_name, a.value, a.rows,
+       (SELECT b.value FROM plain b WHERE b."table" = a."table" AND b.column_name = a.column_name AND b.alike = a.alike
+        ORDER BY b.rows DESC, b.value LIMIT 1) AS usual_value
+FROM plain a
+WHERE EXISTS (SELECT 1 FROM plain b WHERE b."table" = a."table" AND b.column_name = a.column_name
+              AND b.alike = a.alike AND b.value <> a.value)
+"""
+
+DASHBOARD_REFRESH_SQL = CLEAN_TABLES_CTE + f"""
+SELECT c.segment, c.state, l.loan_type,
+       CASE WHEN l.loan_status = 'Active' THEN {_bucket('l.days_past_due')} END AS dpd_bucket,
+       count(*) AS loans, sum(l.principal_amount) AS principal, coalesce(sum(r.total), 0) AS repaid,
+       count(*) FILTER (WHERE l.loan_status = 'Active' AND l.days_past_due > 0) AS delinquent_loans,
+       count(l.days_past_due) FILTER (WHERE l.loan_status = 'Active') AS dpd_loans,
+       CAST(coalesce(sum(l.days_past_due) FILTER (WHERE l.loan_status = 'Active'), 0) AS BIGINT) AS dpd_total
+FROM clean_loans l JOIN clean_customers c ON c.customer_id = l.customer_id
+LEFT JOIN (SELECT loan_id, sum(amount_paid) AS total FROM clean_repayments GROUP BY loan_id) r ON r.loan_id = l.loan_id
+GROUP BY 1, 2, 3, 4
+"""
+
+OVERDUE_CUSTOMERS_SQL = CLEAN_TABLES_CTE + FEED_CTE + """
+SELECT c.customer_id, c.segment, c.state, count(*) AS overdue_loans, sum(m.principal_amount) AS overdue_principal,
+       max(m.days_past_due) AS worst_dpd, coalesce(sum(r.total), 0) AS repaid, max(r.latest) AS last_payment_date
+FROM merged m JOIN clean_customers c ON c.customer_id = m.customer_id
+LEFT JOIN (SELECT loan_id, sum(amount_paid) AS total, max(payment_date) AS latest FROM clean_repayments
+           GROUP BY loan_id) r ON r.loan_id = m.loan_id
+WHERE m.loan_status = 'Active' AND m.days_past_due > 0
+GROUP BY 1, 2, 3 ORDER BY worst_dpd DESC, overdue_principal DESC, c.customer_id
+"""
+
+COLLECTION_EFFICIENCY_BY_MONTH_SQL = CLEAN_TABLES_CTE + f""",
+closed AS (
+    SELECT loan_id, date_trunc('month', closed_on) AS closed_month FROM (
+        SELECT *, row_number() OVER (PARTITION BY loan_id ORDER BY landed_at DESC, _ingest_seq DESC) AS rn
+        FROM loan_closures) WHERE rn = 1
+),
+terms AS (
+    SELECT loan_id, date_trunc('month', disbursement_date) AS lent,
+           greatest(1, CAST(floor(tenor_months) AS BIGINT)) AS n, CAST(principal_amount * 100 AS HUGEINT) AS cents
+    FROM clean_loans WHERE disbursement_date IS NOT NULL AND tenor_months IS NOT NULL
+),
+instalments AS (
+    SELECT t.loan_id, lent + to_months(CAST(k.k AS INTEGER)) AS month, (2 * cents + n) // (2 * n) AS cents
+    FROM terms t, LATERAL (SELECT unnest(range(1, t.n + 1)) AS k) k
+),
+due AS (
+    SELECT i.month, sum(i.cents) / 100.0 AS due FROM instalments i LEFT JOIN closed c ON c.loan_id = i.loan_id
+    WHERE c.closed_month IS NULL OR i.month <= c.closed_month GROUP BY i.month
+),
+paid AS (
+    SELECT date_trunc('month', payment_date) AS month, sum(amount_paid) AS collected
+    FROM clean_repayments WHERE payment_date IS NOT NULL GROUP BY 1
+),
+months AS (
+    SELECT unnest(generate_series((SELECT min(month) FROM paid), (SELECT max(month) FROM paid), INTERVAL 1 MONTH)) AS month
+)
+SELECT strftime(m.month, '%Y-%m') AS month, coalesce(p.collected, 0) AS collected, coalesce(d.due, 0) AS due,
+       {_pct('CAST(coalesce(p.collected, 0) AS DOUBLE)', 'd.due')} AS efficiency_pct
+FROM months m LEFT JOIN paid p ON p.month = m.month LEFT JOIN due d ON d.month = m.month ORDER BY m.month
+"""
+
+# The feed row that holds per clean loan and month end, values as delivered.
+HELD_CTE = FEED_CTE + """,
+held AS (
+    SELECT * EXCLUDE (rn) FROM (
+        SELECT *, row_number() OVER (PARTITION BY loan_id, as_of_date ORDER BY landed_at DESC, _ingest_seq DESC) AS rn
+        FROM known) WHERE rn = 1
+)
+"""
+
+LOAN_STATUS_HISTORY_SQL = CLEAN_TABLES_CTE + HELD_CTE + f""",
+labelled AS (
+    SELECT loan_id, as_of_date, year(as_of_date) * 12 + month(as_of_date) AS m, loan_status,
+           {_bucket('greatest(days_past_due, CASE WHEN days_past_due IS NOT NULL THEN 0 END)')} AS dpd_bucket
+    FROM held
+),
+placed AS (
+    SELECT *, m - row_number() OVER (PARTITION BY loan_id, dpd_bucket, loan_status ORDER BY m) AS island FROM labelled
+)
+SELECT loan_id, min(as_of_date) AS valid_from, max(as_of_date) AS valid_to, dpd_bucket, loan_status, count(*) AS months
+FROM placed GROUP BY loan_id, dpd_bucket, loan_status, island
+"""
+
+SEGMENT_DELINQUENCY_TREND_SQL = CLEAN_TABLES_CTE + HELD_CTE + f""",
+trend AS (
+    SELECT h.as_of_date, c.segment, count(*) AS active_loans, count(*) FILTER (WHERE h.days_past_due > 0) AS late,
+           coalesce(sum(l.principal_amount) FILTER (WHERE h.days_past_due > 0), 0) AS exposure
+    FROM held h JOIN clean_loans l ON l.loan_id = h.loan_id JOIN clean_customers c ON c.customer_id = l.customer_id
+    WHERE h.loan_status = 'Active' AND c.segment IS NOT NULL GROUP BY 1, 2
+)
+SELECT t.as_of_date, t.segment, t.active_loans, t.late AS delinquent_loans, t.exposure AS delinquent_exposure,
+       {_pct('t.late', 't.active_loans')} AS delinquency_rate_pct,
+       {_pct('b.late', 'b.active_loans')} AS previous_rate_pct
+FROM trend t LEFT JOIN trend b ON b.segment = t.segment AND b.as_of_date = last_day(t.as_of_date - INTERVAL 1 MONTH)
+ORDER BY t.segment, t.as_of_date
+"""

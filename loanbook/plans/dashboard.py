@@ -301,3 +301,25 @@ def saved_view_monthly_collections(portfolio: Portfolio, views: DataFrame) -> Da
     return (views_by_cell(payment_cells(portfolio), views)
             .groupBy("view_id", "month").agg(F.sum("collected").cast(MONEY_SUM).alias("total_collected"))
             .orderBy("view_id", F.asc_nulls_last("month")))
+
+
+def selection_summary(portfolio: Portfolio) -> DataFrame:
+    """Sums per segment, state, loan type and bucket from which any selection's headline numbers add up.
+
+    The bucket is null for loans that are not active. Payments are summed per
+    loan, and loans per customer, before each join.
+    """
+    is_active = F.col("loan_status") == ACTIVE
+    dpd = F.when(is_active, F.col("days_past_due"))
+    bucket = F.when(is_active, dpd_bucket("days_past_due")).alias("dpd_bucket")
+    per_customer = (portfolio.loans.join(repaid_per_loan(portfolio.repayments), "loan_id", "left")
+                    .groupBy(shuffled_key("customer_id"), "loan_type", bucket)
+                    .agg(F.count(F.lit(1)).alias("loans"), money_sum("principal_amount").alias("principal"),
+                         money_sum("total_repaid").alias("repaid"), F.count_if(dpd > 0).alias("delinquent_loans"),
+                         F.count(dpd).alias("dpd_loans"), F.sum(dpd).alias("dpd_total")))
+    money = lambda c: F.coalesce(F.sum(c).cast(MONEY_SUM), zero_money()).alias(c)
+    number = lambda c: F.coalesce(F.sum(c), F.lit(0).cast("bigint")).alias(c)
+    return (per_customer.join(portfolio.customers.select("customer_id", "segment", "state"), "customer_id")
+            .groupBy("segment", "state", "loan_type", "dpd_bucket")
+            .agg(number("loans"), money("principal"), money("repaid"), number("delinquent_loans"),
+                 number("dpd_loans"), number("dpd_total")))

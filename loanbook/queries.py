@@ -1,8 +1,8 @@
 """Ready-made queries over a folder of raw extracts.
 
 Each function takes a SparkSession and the folder holding the raw Parquet
-tables (customers_raw, loans_raw, repayments_raw, loan_updates, saved_views)
-and returns a lazy DataFrame. Queries that must leave tables behind write them
+tables (customers_raw, loans_raw, repayments_raw, loan_updates, loan_closures,
+saved_views) and returns a lazy DataFrame. Queries that must leave tables behind write them
 under the session's shared checkpoint folder (see loanbook.sources.workspace)
 and return what they wrote, read back.
 
@@ -20,8 +20,10 @@ from pyspark.sql import functions as F
 from loanbook.plans import approx as AP
 from loanbook.plans import audit as A
 from loanbook.plans import cleaning as C
+from loanbook.plans import collections as CO
 from loanbook.plans import dashboard as D
 from loanbook.plans import feed as FD
+from loanbook.plans import feed_history as FH
 from loanbook.plans import jobs as J
 from loanbook.plans import metrics as M
 from loanbook.plans import report as RP
@@ -31,7 +33,7 @@ from loanbook.portfolio import Portfolio
 from loanbook.schemas import CLEAN_LOANS
 from loanbook.sources.csv import read_csv_table, write_csv
 from loanbook.sources.raw import read_raw, read_raw_tables
-from loanbook.sources.tables import write_table
+from loanbook.sources.tables import publish_version, write_table
 from loanbook.sources.workspace import fresh_dir, work_dir
 from loanbook.streaming import incremental as INC
 
@@ -469,3 +471,54 @@ def repayment_curve_by_vintage(spark: SparkSession, source_dir: str) -> DataFram
     """Cumulative share of each disbursement cohort's principal repaid, by months on book."""
     p = _portfolio(spark, source_dir)
     return M.repayment_curve_by_vintage(p.loans, p.repayments)
+
+
+def cleaning_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows before and after cleaning per table and the rules logged; also the session's view `cleaning_summary`."""
+    counts = C.cleaning_summary(_stored_stages(spark, source_dir))
+    summary = counts.withColumnsRenamed({"raw_rows": "rows_before", "clean_rows": "rows_after"})
+    summary.createOrReplaceTempView("cleaning_summary")
+    return summary
+
+
+def category_variants(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Spellings that split a group in the reports, with the usual spelling of each."""
+    return A.category_variants(_stored_stages(spark, source_dir).portfolio())
+
+
+def dashboard_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Clean once, store the clean tables and a summary that answers any dashboard selection.
+
+    The catalog names dashboard_customers, dashboard_loans, dashboard_repayments
+    and dashboard_summary stand for the latest refresh.
+    """
+    raw, folder = read_raw_tables(spark, source_dir), fresh_dir(spark, source_dir, "dashboard")
+    publish = lambda df, table: publish_version(df, f"dashboard_{table}", f"{folder}/{table}")
+    customers = publish(C.clean_customers(raw.customers), "customers")
+    loans = publish(C.clean_loans_from(C.stage_loans(raw.loans, customers.select("customer_id"))), "loans")
+    repayments = publish(C.clean_repayments_from(C.stage_repayments(raw.repayments, loans.select("loan_id"))),
+                         "repayments")
+    return publish(D.selection_summary(Portfolio(customers, loans, repayments)), "summary")
+
+
+def overdue_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Whom to call: customers with overdue loans by the latest feed, worst first."""
+    p = _portfolio(spark, source_dir)
+    return CO.overdue_customers(FD.merge_updates(p.loans, _updates(spark, source_dir)), p.customers, p.repayments)
+
+
+def collection_efficiency_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Money collected per month as a share of the instalments due from loans not yet closed."""
+    p = _portfolio(spark, source_dir)
+    return CO.collection_efficiency_by_month(p.loans, p.repayments, read_raw(spark, source_dir, "loan_closures"))
+
+
+def loan_status_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every loan in the feed as periods of unchanged bucket and status."""
+    return FH.loan_status_history(_updates(spark, source_dir), _loans(spark, source_dir))
+
+
+def segment_delinquency_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Delinquency per segment at each month end, beside the month before."""
+    p = _portfolio(spark, source_dir)
+    return FH.segment_delinquency_trend(_updates(spark, source_dir), p.loans, p.customers)

@@ -49,6 +49,14 @@ LOAN_UPDATES = T.StructType([
     T.StructField("landed_at", T.TimestampType()),
 ])
 
+LOAN_CLOSURES = T.StructType([
+    T.StructField("loan_id", T.StringType()),
+    T.StructField("_ingest_seq", T.LongType()),
+    T.StructField("closed_on", T.DateType()),
+    T.StructField("loan_status", T.StringType()),
+    T.StructField("landed_at", T.TimestampType()),
+])
+
 SAVED_VIEWS = T.StructType([
     T.StructField("view_id", T.LongType()),
     T.StructField("view_name", T.StringType()),
@@ -62,6 +70,7 @@ RAW_SCHEMAS = {
     "loans_raw": LOANS_RAW,
     "repayments_raw": REPAYMENTS_RAW,
     "loan_updates": LOAN_UPDATES,
+    "loan_closures": LOAN_CLOSURES,
     "saved_views": SAVED_VIEWS,
 }
 

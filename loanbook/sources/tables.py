@@ -95,3 +95,14 @@ def publish_tables(spark: SparkSession, portfolio: Portfolio, folder: str, bucke
     for table, df in frames.items():
         publish_table(spark, df, table, folder, names[table], buckets)
     return names
+
+
+def publish_version(df: DataFrame, name: str, path: str) -> DataFrame:
+    """Write `df` to the new folder `path` and let the catalog name `name` stand for it from now on.
+
+    Readers of the name see the earlier version until the new one is complete,
+    and results that still read the earlier version stay valid.
+    """
+    written = write_table(df, path)
+    df.sparkSession.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM parquet.`{path}`")
+    return written

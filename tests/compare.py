@@ -6,7 +6,7 @@ import math
 
 import duckdb
 
-RAW_TABLES = ["customers_raw", "loans_raw", "repayments_raw", "loan_updates", "saved_views"]
+RAW_TABLES = ["customers_raw", "loans_raw", "repayments_raw", "loan_updates", "loan_closures", "saved_views"]
 
 
 def duck(source_dir: str) -> duckdb.DuckDBPyConnection:
