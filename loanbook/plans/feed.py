@@ -52,13 +52,17 @@ def utc_instant(moment) -> Column:
     return F.timestamp_micros(F.lit(micros))
 
 
+def latest_updates(updates: DataFrame) -> DataFrame:
+    """Per loan, the feed row that comes last in the order in which rows apply."""
+    return _top_row(updates, ["loan_id"], _latest_first("as_of_date", "landed_at", "_ingest_seq"))
+
+
 def applying_updates(updates: DataFrame, clean_loans: DataFrame, known_at=None) -> DataFrame:
     """Per clean loan, the one feed row that applies (optionally only rows landed by `known_at`, UTC)."""
     feed = updates
     if known_at is not None:
         feed = feed.filter(F.col("landed_at") <= utc_instant(known_at))
-    return _top_row(known_updates(feed, clean_loans), ["loan_id"],
-                    _latest_first("as_of_date", "landed_at", "_ingest_seq"))
+    return latest_updates(known_updates(feed, clean_loans))
 
 
 def merge_updates(clean_loans: DataFrame, updates: DataFrame, known_at=None) -> DataFrame:

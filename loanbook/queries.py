@@ -393,8 +393,11 @@ def loan_updates_merge(spark: SparkSession, source_dir: str, batches: int = 4,
     applies only updates that landed since.
     """
     loans, updates = _loans(spark, source_dir), _updates(spark, source_dir)
-    state = state_dir or work_dir(spark, source_dir, "feed_merge", "state")
-    for point in INC.landing_points(updates, batches):
+    state = state_dir or work_dir(spark, source_dir, "feed_merge", "loans")
+    points = INC.landing_points(updates, batches)
+    if not points:
+        return FD.merge_updates(loans, updates)
+    for point in points:
         INC.merge_feed_batch(spark, loans, updates, state, point)
     return INC.merged_loans(spark, state)
 

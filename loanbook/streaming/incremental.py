@@ -27,7 +27,7 @@ from pyspark.sql.utils import AnalysisException
 from loanbook.operators import rules as R
 from loanbook.plans import cleaning as C
 from loanbook.plans import feed as FD
-from loanbook.schemas import CLEAN_LOANS, CLEAN_REPAYMENTS, column_names
+from loanbook.schemas import CLEAN_LOANS, CLEAN_REPAYMENTS, LOAN_UPDATES, column_names
 
 COMMIT_SCHEMA = T.StructType([
     T.StructField("batch", T.LongType()),
@@ -146,61 +146,75 @@ def incremental_audit(spark: SparkSession, state_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------ feed merge
 
-MERGED_SCHEMA = T.StructType(list(CLEAN_LOANS.fields) + [
-    T.StructField("as_of_date", T.DateType()),
-    T.StructField("_update_landed_at", T.TimestampType()),
-    T.StructField("_update_seq", T.LongType()),
-])
+FEED_COLUMNS = ["as_of_date", "landed_at", "_ingest_seq", "days_past_due", "loan_status"]
+UPDATE = T.StructType([LOAN_UPDATES[c] for c in FEED_COLUMNS])
+MERGED_SCHEMA = T.StructType([*CLEAN_LOANS.fields, T.StructField("_update", UPDATE)])
+CHANGES_SCHEMA = T.StructType([CLEAN_LOANS["loan_id"], T.StructField("_update", UPDATE),
+                               T.StructField("batch", T.IntegerType())])
 
 
 def merge_feed_batch(spark: SparkSession, clean_loans: DataFrame, updates: DataFrame, state_dir: str,
-                     until) -> int:
-    """Apply feed rows landed after the last committed point up to `until` to the stored loans.
-
-    The stored loans keep, per loan, the ordering key of the update applied so
-    far; a new row replaces it only when it is later by as_of_date, then
-    landed_at, then _ingest_seq. The result therefore does not depend on how
-    the feed is split into batches, and replaying a batch changes nothing.
-    Each batch writes a full new version of the table; older versions stay
-    readable until replaced.
+                     until, full_every: int = 30) -> int:
+    """Apply feed rows landed after the last committed point up to `until` to the stored loans; the batch id.
+
+    The first batch stores all loans. A later one stores only the update that
+    comes last for each loan in it, so its cost follows the batch and not the
+    table; after `full_every` batches all loans are stored again with their
+    updates applied. Every loan keeps the update that comes last by as_of_date,
+    then landed_at, then _ingest_seq, so the result does not depend on how the
+    feed is split into batches, and replaying a batch changes nothing.
     """
     progress = read_progress(spark, state_dir)
     if progress.landed_until is not None and until <= progress.landed_until:
         return progress.last_batch
     batch = progress.last_batch + 1
-    if progress.last_batch == 0:
-        current = clean_loans.select(*column_names(CLEAN_LOANS), F.lit(None).cast("date").alias("as_of_date"),
-                                     F.lit(None).cast("timestamp").alias("_update_landed_at"),
-                                     F.lit(None).cast("bigint").alias("_update_seq"))
-    else:
-        current = spark.read.schema(MERGED_SCHEMA).parquet(_batch_dir(state_dir, "data", progress.last_batch))
     new_rows = _landed_between(updates, progress.landed_until, until)
-    best = FD.applying_updates(new_rows, current.select("loan_id")).select(
-        "loan_id", F.col("as_of_date").alias("_n_as_of"), F.col("landed_at").alias("_n_landed"),
-        F.col("_ingest_seq").alias("_n_seq"), F.col("days_past_due").alias("_n_dpd"),
-        F.col("loan_status").alias("_n_status"))
-    j = current.join(best, "loan_id", "left")
-    newer = F.col("_n_as_of").isNotNull() & (
-        F.col("as_of_date").isNull()
-        | (F.struct("_n_as_of", "_n_landed", "_n_seq")
-           > F.struct("as_of_date", "_update_landed_at", "_update_seq")))
-    cols = []
-    for c in MERGED_SCHEMA.fieldNames():
-        replacement = {"days_past_due": R.floor_at_zero("_n_dpd"), "loan_status": F.col("_n_status"),
-                       "as_of_date": F.col("_n_as_of"), "_update_landed_at": F.col("_n_landed"),
-                       "_update_seq": F.col("_n_seq")}.get(c)
-        cols.append(F.when(newer, replacement).otherwise(F.col(c)).alias(c) if replacement is not None
-                    else F.col(c))
-    j.select(*cols).write.mode("overwrite").parquet(_batch_dir(state_dir, "data", batch))
-    _commit(spark, state_dir, batch, progress.landed_until, until, [("rows_landed", new_rows.count())])
+    changes = FD.latest_updates(new_rows).select("loan_id", F.struct(*FEED_COLUMNS).alias("_update"))
+    full = batch == 1 or batch - _last_full_batch(spark, state_dir) >= full_every
+    if full:
+        loans = (_stored_loans(spark, state_dir, progress) if progress.last_batch else
+                 clean_loans.select(*column_names(CLEAN_LOANS), F.lit(None).cast(UPDATE).alias("_update")))
+        _with_changes(loans, changes).write.mode("overwrite").parquet(_batch_dir(state_dir, "loans", batch))
+    else:
+        changes.write.mode("overwrite").parquet(_batch_dir(state_dir, "changes", batch))
+    _commit(spark, state_dir, batch, progress.landed_until, until,
+            [("rows_landed", new_rows.count()), (FULL_VERSION, full)])
     return batch
 
 
+FULL_VERSION = "full_version"
+
+
+def _last_full_batch(spark: SparkSession, state_dir: str) -> int:
+    commits = spark.read.parquet(os.path.join(state_dir, "commits"))
+    return commits.filter((F.col("rule") == FULL_VERSION) & (F.col("rows_affected") == 1)).agg(F.max("batch")).first()[0]
+
+
+def _with_changes(loans: DataFrame, changes: DataFrame) -> DataFrame:
+    """Loans with the later of their own update and the one in `changes` (one row per loan)."""
+    later = F.greatest("_update", "_change")  # ordered by as_of_date, landed_at and _ingest_seq; nulls are skipped
+    return (loans.join(changes.select("loan_id", F.col("_update").alias("_change")), "loan_id", "left")
+            .withColumn("_update", later).select(*MERGED_SCHEMA.fieldNames()))
+
+
+def _stored_loans(spark: SparkSession, state_dir: str, progress: Progress) -> DataFrame:
+    """All loans as last stored in full, with the changes of the batches committed since."""
+    full = _last_full_batch(spark, state_dir)
+    loans = spark.read.schema(MERGED_SCHEMA).parquet(_batch_dir(state_dir, "loans", full))
+    if full == progress.last_batch:
+        return loans
+    since = (spark.read.schema(CHANGES_SCHEMA).parquet(os.path.join(state_dir, "changes"))
+             .filter(F.col("batch").between(full + 1, progress.last_batch)))
+    return _with_changes(loans, since.groupBy("loan_id").agg(F.max("_update").alias("_update")))
+
+
 def merged_loans(spark: SparkSession, state_dir: str) -> DataFrame:
     """The stored loans as of the last committed batch, with the clean-loans columns and as_of_date."""
-    progress = read_progress(spark, state_dir)
-    stored = spark.read.schema(MERGED_SCHEMA).parquet(_batch_dir(state_dir, "data", progress.last_batch))
-    return stored.select(*column_names(CLEAN_LOANS), "as_of_date")
+    stored = _stored_loans(spark, state_dir, read_progress(spark, state_dir))
+    updated = F.col("_update").isNotNull()
+    current = {"days_past_due": R.floor_at_zero("_update.days_past_due"), "loan_status": F.col("_update.loan_status")}
+    return stored.select(*(F.when(updated, current[c]).otherwise(F.col(c)).alias(c) if c in current else F.col(c)
+                           for c in column_names(CLEAN_LOANS)), "_update.as_of_date")
 
 
 def landing_points(df: DataFrame, batches: int) -> list[int]:

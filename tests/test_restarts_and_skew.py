@@ -5,8 +5,10 @@ import re
 import time
 
 import pytest
+from pyspark.sql import functions as F
 
 from loanbook import queries as q
+from loanbook.plans import feed as FD
 from loanbook.plans.jobs import publish_for_sql
 from loanbook.sources.raw import read_raw, read_raw_tables
 from loanbook.sources.workspace import fresh_dir
@@ -38,6 +40,7 @@ def test_feed_merge_continues_from_its_last_commit(spark, source):
     state, updates = fresh_dir(spark, source, "test_resume"), read_raw(spark, source, "loan_updates")
     loans = q.clean_loans(spark, source)
     INC.merge_feed_batch(spark, loans, updates, state, INC.landing_points(updates, 3)[0])
+    assert INC.merged_loans(spark, state).count() == loans.count()
     first = q.loan_updates_merge(spark, source, 3, state)
     assert INC.read_progress(spark, state).last_batch == 3
     rows = first.collect()
@@ -46,6 +49,22 @@ def test_feed_merge_continues_from_its_last_commit(spark, source):
     assert_same_rows(q.loan_updates_merge(spark, source, 1, fresh_dir(spark, source, "test_resume")).collect(), rows)
 
 
+def test_feed_merge_stores_only_what_changed(spark, source):
+    updates, loans = read_raw(spark, source, "loan_updates"), q.clean_loans(spark, source)
+    points, results = INC.landing_points(updates, 5), []
+    for full_every in (2, 30):
+        state = fresh_dir(spark, source, "test_changes")
+        for point in points:
+            INC.merge_feed_batch(spark, loans, updates, state, point, full_every)
+        results.append(INC.merged_loans(spark, state).collect())
+    assert_same_rows(*results)
+    assert_same_rows(results[0], FD.merge_updates(loans, updates).collect())
+    landed = updates.filter(F.unix_micros("landed_at") > points[0]).count()
+    assert 0 < spark.read.parquet(f"{state}/changes").count() <= landed
+    assert spark.read.parquet(f"{state}/loans").select("batch").distinct().count() == 1
+
+
+
 @pytest.fixture
 def no_broadcast(spark):
     before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
@@ -79,7 +98,8 @@ def groups_inside_a_join(node):
     "repaid_per_loan", "loans_with_repaid", "recovery_by_loan_type", "recovery_by_vintage", "sql_recovery_rate",
     "sql_monthly_collections", "repayment_curve_by_vintage", "saved_view_kpis", "saved_view_monthly_collections",
     "delinquency_by_segment", "segment_state_exposure", "top_customer_exposure", "sql_delinquency_by_segment",
-    "sql_top_risk_states", "saved_view_bucket_chart", "saved_view_segment_rates", "saved_view_dpd_by_type"])
+    "sql_top_risk_states", "saved_view_bucket_chart", "saved_view_segment_rates", "saved_view_dpd_by_type",
+    "overdue_customers", "collection_efficiency_by_month", "segment_delinquency_trend"])
 def test_hot_keys_are_shuffled_as_sums(spark, source, no_broadcast, name):
     plan = getattr(q, name)(spark, source)._jdf.queryExecution().executedPlan()
     assert [n.simpleString(80) for n in nodes(plan) if groups_inside_a_join(n)] == []
