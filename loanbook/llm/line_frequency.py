@@ -47,16 +47,21 @@ def repeated_window_words(words: Column, window: int = 3) -> Column:
     return F.when(F.size(words) < window, 0).otherwise(let(words, lambda w: let(hashed(w), count))).cast("long")
 
 
-def profile(docs: DataFrame, id_col: str, text_col: str, host_col: str) -> DataFrame:
-    """Counts of each row's text, and the hash and number of words of each of its normalised lines.
+def plain_lines(text: str) -> Column:
+    """The normalised form of each line of a text column.
 
     Normalising lower-cases a line, takes digits for one digit and drops
     everything but letters and digits.
     """
+    plain = F.regexp_replace(F.regexp_replace(F.lower(text), r"\p{Nd}", "0"), r"[^\p{L}0\n]+", " ")
+    return F.transform(F.split(plain, "\n"), F.trim)
+
+
+def profile(docs: DataFrame, id_col: str, text_col: str, host_col: str) -> DataFrame:
+    """Counts of each row's text, and the hash and number of words of each of its normalised lines."""
     text = F.coalesce(F.col(text_col), F.lit(""))
     worded = F.filter(F.split("text", "\n"), lambda line: F.length(F.btrim(line, F.lit(" \t\x0b\x0c\r"))) > 0)
-    plain = F.regexp_replace(F.regexp_replace(F.lower("text"), r"\p{Nd}", "0"), r"[^\p{L}0\n]+", " ")
-    lines = F.transform(F.filter(F.transform(F.split(plain, "\n"), F.trim), lambda line: line != ""),
+    lines = F.transform(F.filter(plain_lines("text"), lambda line: line != ""),
                         lambda line: F.struct(F.xxhash64(line).alias("hash"),
                                               (F.length(line) - F.length(F.replace(line, F.lit(" "))) + 1).alias("words")))
     table = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"),
@@ -84,6 +89,34 @@ def judge_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     holds more than 1 - `least_left` of the words of its lines. Null hosts are
     one host; a null text is empty and fails. Repeated rows are judged alike.
     """
+    judged = verdicts(docs, id_col, text_col, host_col, most_documents, least_left, least_words, most_repeated)
+    return judged.select(F.col("id").alias(id_col), "n_words", "word_chars", "n_symbols", "n_dup_lines",
+                         "n_repeat_words", "base_failed", "kept", F.col("removed_lines").cast("long"),
+                         F.col("removed").alias("removed_words"))
+
+
+def remove_boilerplate(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", host_col: str = "source",
+                       most_documents: int = 20, least_left: float = 0.5, least_words: int = 50,
+                       most_repeated: float = 0.5) -> DataFrame:
+    """The rows that judge_documents keeps, with the boilerplate lines taken out of their texts.
+
+    All other lines and columns stay as they are. Equal texts of one host share
+    one verdict, which meets the rows by a hash of the text.
+    """
+    judged = verdicts(docs, id_col, text_col, host_col, most_documents, least_left, least_words, most_repeated)
+    kept = (judged.filter("kept").dropDuplicates(["host", "text_hash"])
+            .select(F.col("host").alias("of_host"), F.col("text_hash").alias("of_text"), "boilerplate"))
+    rows = docs.select(F.struct("*").alias("document"), F.col(host_col).alias("host"), F.col(text_col).alias("text"))
+    left = let(plain_lines("text"), lambda plain: F.array_join(F.filter(
+        F.split("text", "\n"), lambda _, n: ~F.array_contains("boilerplate", F.xxhash64(F.get(plain, n)))), "\n"))
+    return (rows.join(kept, (F.xxhash64(F.coalesce("text", F.lit(""))) == F.col("of_text")) & F.col("host").eqNullSafe(F.col("of_host")))
+            .withColumn("text", F.when(F.col("boilerplate").isNull(), F.col("text")).otherwise(left))
+            .select(F.col("document").withField(f"`{text_col}`", F.col("text")).alias("document")).select("document.*"))
+
+
+def verdicts(docs: DataFrame, id_col: str, text_col: str, host_col: str, most_documents: int, least_left: float,
+             least_words: int, most_repeated: float) -> DataFrame:
+    """The profile of each row, the hashes of its boilerplate lines and whether it is kept."""
     known = profile(docs, id_col, text_col, host_col).checkpoint()
     texts = known.dropDuplicates(["host", "text_hash"])
     frequent = (texts.select("host", F.explode(F.array_distinct(F.transform("lines", lambda line: line["hash"])))
@@ -93,12 +126,10 @@ def judge_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                 .select(F.col("host").alias("of_host"), F.col("hash").alias("of_hash")))
     lines = known.select("row", "host", F.explode("lines").alias("line"))
     removed = (lines.join(frequent, (F.col("line.hash") == F.col("of_hash")) & F.col("host").eqNullSafe(F.col("of_host")))
-               .groupBy("row").agg(F.sum("line.words").alias("removed"), F.count(F.lit(1)).alias("removed_lines")))
+               .groupBy("row").agg(F.sum("line.words").alias("removed"), F.count(F.lit(1)).alias("removed_lines"),
+                    F.collect_set("line.hash").alias("boilerplate")))
     in_lines = F.aggregate("lines", F.lit(0).cast("long"), lambda n, line: n + line["words"])
-    judged = (known.join(removed, "row", "left").fillna(0, ["removed", "removed_lines"])
-              .withColumn("base_failed", (F.col("n_words") < least_words)
-                          | (F.col("n_repeat_words") > most_repeated * F.col("n_words")))
-              .withColumn("depleted", F.col("removed") > (1 - least_left) * in_lines))
-    return judged.select(F.col("id").alias(id_col), "n_words", "word_chars", "n_symbols", "n_dup_lines",
-                         "n_repeat_words", "base_failed", (~F.col("base_failed") & ~F.col("depleted")).alias("kept"),
-                         F.col("removed_lines").cast("long"), F.col("removed").alias("removed_words"))
+    return (known.join(removed, "row", "left").fillna(0, ["removed", "removed_lines"])
+            .withColumn("base_failed", (F.col("n_words") < least_words)
+                        | (F.col("n_repeat_words") > most_repeated * F.col("n_words")))
+            .withColumn("kept", ~F.col("base_failed") & (F.col("removed") <= (1 - least_left) * in_lines)))

@@ -5,7 +5,7 @@ import re
 from collections import Counter
 
 from loanbook.llm.licences import find_licences
-from loanbook.llm.line_frequency import judge_documents
+from loanbook.llm.line_frequency import judge_documents, remove_boilerplate
 from loanbook.llm.personal_data import find_personal_data, luhn, personal_data
 
 WORD = re.compile("[^\x20\x09-\x0D]+")
@@ -24,6 +24,26 @@ def plain_counts(text):
     return len(words), sum(map(len, words)), sum(c in "#*$%&|<>" for c in text), repeats, len(covered)
 
 
+def test_boilerplate_lines_are_taken_out(spark):
+    """Made-up pages of two hosts; only one host repeats its footer often enough."""
+    def page(host, n, own=60):
+        return (n, " ".join(f"{host}{chr(97 + n)}{chr(97 + i % 26)}{i // 26 * 'x'}" for i in range(own)) + "\n\nLast line é")
+
+    rows = []
+    for host, pages in (("a", 6), (None, 3)):
+        for n in range(pages):
+            body = page(host, n)[1]
+            rows.append((n, f"{body}\nSeen {n} times!\nend {chr(97 + n)}{host}", host, "clash", n))
+    rows += [rows[0], (50, "Seen 9 times\n" * 70, "a", "clash", 0), (51, None, "a", "clash", 0), (None, "", None, "clash", 0)]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    got = remove_boilerplate(docs, most_documents=4)
+    assert got.columns == docs.columns
+    want = [(n, re.sub("\nLast line é|\nSeen . times!", "", t) if s == "a" else t, s, h, k) for n, t, s, h, k in rows[:10]]
+    assert sorted(map(tuple, got.collect()), key=str) == sorted(want, key=str)
+    verdicts = {(r.doc_id, r.kept) for r in judge_documents(docs, most_documents=4).collect()}
+    assert {(50, False), (51, False), (None, False)} <= verdicts and (5, True) in verdicts
+
+
 def test_counts_match_plain_python(spark):
     rng = random.Random(4)
     pieces = ["a", "b", "c", "é🙂", "<x>", "#", " ", "  ", "\n", "\t", "\r\n", " ", "\x0b"]
