@@ -57,16 +57,21 @@ def fit_profiles(docs: DataFrame, may_learn: Column, id_col: str = "doc_id", tex
 
     Learns from the whole texts of at most `sample` documents per language,
     chosen by a hash of their id, among rows with a language for which
-    `may_learn` (a condition on the table's columns) holds. Ids are ranked per
-    slice of the hash first, so no task ranks a whole language. The chosen ids
-    are broadcast: at most `sample` per language.
+    `may_learn` (a condition on the table's columns) holds. Counts per
+    slice of the hash (4096 per language) tell which slices the sample needs;
+    only their ids are ranked. The chosen ids are broadcast: at most `sample`
+    per language.
     """
     known = docs.filter(may_learn & F.col(lang_col).isNotNull() & F.col(text_col).isNotNull())
-    place = lambda *keys: F.row_number().over(Window.partitionBy(*keys).orderBy("turn", "id"))
-    chosen = (known.select(F.col(lang_col).alias("lang"), F.col(id_col).alias("id")).distinct()
-              .withColumn("turn", F.xxhash64("id")).withColumn("slice", F.shiftrightunsigned("turn", 52))
-              .withColumn("place", place("lang", "slice")).filter(F.col("place") <= sample)
-              .withColumn("place", place("lang")).filter(F.col("place") <= sample).select("lang", "id"))
+    ids = (known.select(F.col(lang_col).alias("lang"), F.col(id_col).alias("id")).distinct()
+           .withColumn("turn", F.xxhash64("id")).withColumn("slice", F.shiftrightunsigned("turn", 52)))
+    earlier = Window.partitionBy("lang").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+    needed = (ids.groupBy("lang", "slice").agg(F.count(F.lit(1)).alias("n"))
+              .withColumn("before", F.coalesce(F.sum("n").over(earlier), F.lit(0)))
+              .filter(F.col("before") < sample).select("lang", "slice"))
+    order = Window.partitionBy("lang").orderBy("slice", "turn", "id")
+    chosen = (ids.join(F.broadcast(needed), ["lang", "slice"])
+              .withColumn("place", F.row_number().over(order)).filter(F.col("place") <= sample).select("lang", "id"))
     texts = (known.select(F.col(lang_col).alias("lang"), F.col(id_col).alias("id"), F.col(text_col).alias("text"))
              .join(F.broadcast(chosen), ["lang", "id"]).select("lang", "text"))
 
