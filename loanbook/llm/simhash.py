@@ -111,21 +111,32 @@ def trie_groups(prints: np.ndarray, starts: np.ndarray, budget: int) -> np.ndarr
     return labels
 
 
-def fingerprint_links(distinct: DataFrame, budget: int = 4) -> DataFrame:
+def fingerprint_links(distinct: DataFrame, budget: int = 4, crowd: int = 1_000_000) -> DataFrame:
     """Links (a, b) that connect all fingerprints within `budget` bits of each other.
 
     `distinct` has one row per `fingerprint`. Each subtrie yields a star per
     group it finds, never all pairs, so the links number at most one per
-    fingerprint and choice of blocks.
+    fingerprint and choice of blocks. A subtrie of more than `crowd`
+    fingerprints is dealt into parts, and every two parts are walked together,
+    about `crowd` fingerprints at a time; so all its pairs still meet, but not
+    in one task. Such subtries are few (at most one per `crowd` rows dealt
+    out), which bounds the table of them that is broadcast.
     """
     edges = [round(i * BITS / (budget + 2)) for i in range(budget + 3)]
     block = [F.shiftrightunsigned("fingerprint", low).bitwiseAND(F.lit((1 << (high - low)) - 1))
              for low, high in zip(edges, edges[1:])]
     choices = [F.struct(F.lit(n).alias("choice"), (F.shiftleft(block[i], 32) + block[j]).alias("agreed"))
                for n, (i, j) in enumerate(combinations(range(budget + 2), 2))]
-    subtries = (distinct.select("fingerprint", F.explode(F.array(*choices)).alias("node"))
-                .select("node.choice", "node.agreed", "fingerprint").repartition("choice", "agreed")
-                .sortWithinPartitions("choice", "agreed"))
+    nodes = (distinct.select("fingerprint", F.explode(F.array(*choices)).alias("node"))
+             .select("node.choice", "node.agreed", "fingerprint"))
+    crowded = (nodes.groupBy("choice", "agreed").agg(F.count(F.lit(1)).alias("size")).filter(F.col("size") > crowd)
+               .select("choice", "agreed", F.ceil(2 * F.col("size") / crowd).alias("parts")))
+    own, other = F.pmod(F.xxhash64("fingerprint"), "parts"), F.col("other")
+    walked = F.shiftleft(F.greatest(own, other), 32) + F.shiftleft(F.least(own, other), 8) + F.col("choice")
+    subtries = (nodes.join(F.broadcast(crowded), ["choice", "agreed"], "left").fillna(1, "parts")
+                .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
+                .select(walked.alias("walk"), "agreed", "fingerprint").repartition("walk", "agreed")
+                .sortWithinPartitions("walk", "agreed"))
 
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = np.empty((3, 0), np.int64)
@@ -142,7 +153,7 @@ def fingerprint_links(distinct: DataFrame, budget: int = 4) -> DataFrame:
 
 
 def star_links(rows: np.ndarray, new: np.ndarray, budget: int) -> pa.RecordBatch:
-    """Links from each fingerprint to one of its group, for whole subtries given as (choice, agreed, fingerprint)."""
+    """Links from each fingerprint to one of its group, for whole subtries given as (walk, agreed, fingerprint)."""
     starts = np.concatenate([[0], new]).astype(np.int64)
     trie = np.repeat(starts, np.diff(np.append(starts, rows.shape[1])))
     prints = np.ascontiguousarray(rows[2]).view(np.uint64)

@@ -70,12 +70,13 @@ def test_trie_join_finds_all_groups(spark):
     labels = simhash.trie_groups(np.array(prints, np.uint64), np.array([0]), 4)
     assert labels.tolist() == want
     table = spark.createDataFrame([(int(np.uint64(p).view(np.int64)),) for p in prints], "fingerprint long")
-    found = {np.int64(r.node).view(np.uint64): r.component for r in
-             connected_components(simhash.fingerprint_links(table.repartition(3), 4)).collect()}
-    seen = defaultdict(set)
-    for p, label in zip(prints, want):
-        seen[label].add(found.get(p, p))
-    assert all(len(s) == 1 for s in seen.values()) and len({x for s in seen.values() for x in s}) == len(seen)
+    for crowd in (1_000_000, 20):  # the smaller one splits most subtries
+        found = {np.int64(r.node).view(np.uint64): r.component for r in
+                 connected_components(simhash.fingerprint_links(table.repartition(3), 4, crowd)).collect()}
+        seen = defaultdict(set)
+        for p, label in zip(prints, want):
+            seen[label].add(found.get(p, p))
+        assert all(len(s) == 1 for s in seen.values()) and len({x for s in seen.values() for x in s}) == len(seen)
 
 
 def test_near_duplicates_of_odd_rows(spark):
