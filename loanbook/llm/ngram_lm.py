@@ -11,8 +11,10 @@ nothing passes through the driver program but a few totals per shard.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -92,21 +94,34 @@ COLUMNS = ["shard", "kind", "first", "runs", "second", "counts"]
 BLOCK = "shard int, kind string, first binary, runs binary, second binary, counts binary"
 
 
-def by_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, list[dict]]]:
-    """Rows of each shard together, from rows sorted by shard."""
-    held: list[dict] = []
-    for batch in batches:
-        for row in batch.to_pylist():
-            if held and row["shard"] != held[0]["shard"]:
-                yield held[0]["shard"], held
-                held = []
-            held.append(row)
-    if held:
-        yield held[0]["shard"], held
+def by_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, Iterator[dict]]]:
+    """Rows of each shard, from rows sorted by shard, without holding them."""
+    return groupby((row for batch in batches for row in batch.to_pylist()), itemgetter("shard"))
+
+
+def numbers(row: dict, column: str, kind: str) -> np.ndarray:
+    return np.frombuffer(row[column], kind)
 
 
-def joined(rows: list[dict], column: str, kind: str) -> np.ndarray:
-    return np.concatenate([np.frombuffer(r[column], kind) for r in rows])
+def added_up(parts: Iterable[tuple[list[np.ndarray], np.ndarray]], n_keys: int) -> tuple[list[np.ndarray], np.ndarray]:
+    """Distinct keys of all (keys, values) parts in order, with their values added up.
+
+    Parts are merged as they come, so memory follows the number of distinct
+    keys, however many tasks counted them.
+    """
+    held, size, distinct = [([np.empty(0, np.uint64)] * n_keys, np.empty(0, np.int64))], 0, 0
+
+    def merged() -> tuple[list[np.ndarray], np.ndarray]:
+        keys = [np.concatenate(column) for column in zip(*(k for k, _ in held))]
+        return summed(np.lexsort(keys[::-1]), keys, np.concatenate([values for _, values in held]))
+
+    for part in parts:
+        held.append(part)
+        size += len(part[1])
+        if size > 2 * distinct + PAIRS_AT_ONCE:
+            held = [merged()]
+            size = distinct = len(held[0][1])
+    return merged()
 
 
 def count_of_counts(counts: np.ndarray) -> list[int]:
@@ -227,9 +242,9 @@ def fit_ngram_model(docs: DataFrame, folder: str, text_col: str = "text") -> Ngr
 
     def count_followers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard, rows in by_shard(batches):
-            first = np.repeat(joined(rows, "first", "<u8"), joined(rows, "runs", "<u4"))
-            second, counts = joined(rows, "second", "<u8"), joined(rows, "counts", "<u4").astype(np.int64)
-            (first, second), counts = summed(np.lexsort((second, first)), [first, second], counts)
+            (first, second), counts = added_up((
+                ([np.repeat(numbers(r, "first", "<u8"), numbers(r, "runs", "<u4")), numbers(r, "second", "<u8")],
+                 numbers(r, "counts", "<u4").astype(np.int64)) for r in rows), n_keys=2)
             starts = run_starts(first)
             per_word = np.stack([np.add.reduceat(c, starts) if len(c) else c for c in (
                 counts, *((counts == n).astype(np.int64) for n in (1, 2)), (counts > 2).astype(np.int64))], axis=1)
@@ -247,15 +262,20 @@ def fit_ngram_model(docs: DataFrame, folder: str, text_col: str = "text") -> Ngr
 
     def store_followers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard, rows in by_shard(batches):
-            yield as_batch([tuple(r[c] for c in COLUMNS) for r in rows if r["kind"] == "pair totals"])
-            rows = [r for r in rows if r["kind"] == "followers"]
-            words = joined(rows, "first", "<u8") if rows else np.empty(0, np.uint64)
-            counts = joined(rows, "counts", "<u4").astype(np.int64) if rows else np.empty(0, np.int64)
-            (words,), counts = summed(np.argsort(words), [words], counts)
+            passed_on = []
+
+            def followers_of(rows: Iterator[dict]) -> Iterator[tuple[list[np.ndarray], np.ndarray]]:
+                for r in rows:
+                    if r["kind"] == "followers":
+                        yield [numbers(r, "first", "<u8")], numbers(r, "counts", "<u4").astype(np.int64)
+                    else:
+                        passed_on.append(tuple(r[c] for c in COLUMNS))
+
+            (words,), counts = added_up(followers_of(rows), n_keys=1)
             write_array(folder, f"followers-hashes-{shard:05d}.npy", words)
             write_array(folder, f"followers-values-{shard:05d}.npy", counts.astype(np.uint32))
-            yield as_batch([(shard, "word totals", None, None, None,
-                             np.array(count_of_counts(counts), "<i8").tobytes())])
+            yield as_batch([*passed_on, (shard, "word totals", None, None, None,
+                                         np.array(count_of_counts(counts), "<i8").tobytes())])
 
     deal = lambda df: df.repartition(shards, "shard").sortWithinPartitions("shard")
     every = docs.sparkSession.range(shards).select(

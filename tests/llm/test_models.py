@@ -6,6 +6,7 @@ import random
 import tempfile
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from loanbook.llm import language, ngram_lm, quality, queries
@@ -94,6 +95,18 @@ def test_language_model_follows_its_formula(spark):
         assert sum(plain.after(context, w) for w in [*plain.followers, "unknown"]) == pytest.approx(1)
 
 
+def test_counts_add_up_however_they_arrive(monkeypatch):
+    monkeypatch.setattr(ngram_lm, "PAIRS_AT_ONCE", 50)  # merges many times on the way
+    rng = random.Random(9)
+    pairs = [(rng.randrange(12), rng.getrandbits(64) >> rng.choice([0, 60]), rng.randrange(1, 9)) for _ in range(900)]
+    parts = [np.array(pairs[i:i + 30], np.uint64).T for i in range(0, 900, 30)]
+    keys, values = ngram_lm.added_up((([a, b], n.astype(np.int64)) for a, b, n in parts), n_keys=2)
+    want = Counter()
+    for a, b, n in pairs:
+        want[a, b] += n
+    assert list(zip(*(k.tolist() for k in keys), values.tolist())) == sorted((a, b, n) for (a, b), n in want.items())
+
+
 def test_language_model_of_nothing(spark):
     empty = spark.createDataFrame([], SCHEMA)
     model = ngram_lm.fit_ngram_model(empty, tempfile.mkdtemp(prefix="ngrams-") + "/model")
