@@ -1,105 +1,110 @@
 """Licence recognition by sentence rules.
 
-Every sentence of a text is normalised and looked up among known licence
-sentences. The identifiers found, in the order of the text, are then matched
-against ordered rules: each rule is a sequence of identifiers that makes up a
-licence, longer and more specific ones first. Identifiers that a rule used are
-gone for later rules.
+A text is read as a row of words, so it does not matter how a notice is
+wrapped, indented, punctuated or marked as a comment. Known licence sentences
+are found anywhere in that row in one Aho-Corasick pass. Their identifiers, in
+the order of the text, are then matched against ordered rules: each rule is a
+sequence of identifiers that makes up a licence, longer and more specific ones
+first. Identifiers that a rule used are gone for later rules.
 """
 
 from __future__ import annotations
 
-from functools import reduce
+import re
+from collections.abc import Iterator
+from functools import lru_cache
 
-from pyspark.sql import Column, DataFrame
+import ahocorasick
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Known licence sentences: identifier, and the sentence normalised (lower case, only letters, digits and dots
-# inside numbers, single spaces).
+# Known licence sentences, or the part of them that does not vary: identifier, and its forms.
 SENTENCES = {
-    "apache2": ["licensed under the apache license version 2.0", "license apache 2.0"],
-    "apache2Grant": ["licensed under the apache license version 2.0 the license"],
-    "apache2Comply": ["you may not use this file except in compliance with the license"],
-    "apache2Copy": ["you may obtain a copy of the license at"],
-    "mit": ["released under the mit license", "licensed under the mit license", "this software is released under the "
-            "mit license", "the mit license", "mit license"],
-    "mitGrant": ["permission is hereby granted free of charge to any person obtaining a copy of this software and "
-                 "associated documentation files the software to deal in the software without restriction including "
-                 "without limitation the rights to use copy modify merge publish distribute sublicense and or sell "
-                 "copies of the software and to permit persons to whom the software is furnished to do so subject to "
-                 "the following conditions"],
-    "mitNotice": ["the above copyright notice and this permission notice shall be included in all copies or "
-                  "substantial portions of the software"],
-    "gpl3": ["this work is licensed under the gnu general public license version 3", "licensed under the gnu general "
-             "public license version 3", "license gpl 3.0"],
-    "gpl2": ["this work is licensed under the gnu general public license version 2", "licensed under the gnu general "
-             "public license version 2", "license gpl 2.0"],
-    "gplFree": ["this program is free software you can redistribute it and or modify it under the terms of the gnu "
-                "general public license as published by the free software foundation either version 3 of the license "
-                "or at your option any later version"],
-    "bsdGrant": ["redistribution and use in source and binary forms with or without modification are permitted "
-                 "provided that the following conditions are met"],
-    "bsdSource": ["redistributions of source code must retain the above copyright notice this list of conditions and "
-                  "the following disclaimer"],
-    "bsdBinary": ["redistributions in binary form must reproduce the above copyright notice this list of conditions "
-                  "and the following disclaimer in the documentation and or other materials provided with the "
-                  "distribution"],
-    "bsdNames": ["neither the name of the copyright holder nor the names of its contributors may be used to endorse or "
-                 "promote products derived from this software without specific prior written permission"],
-    "ccByNc4": ["licensed under cc by nc 4.0", "this work is licensed under cc by nc 4.0"],
-    "ccBySa4": ["licensed under cc by sa 4.0", "this work is licensed under cc by sa 4.0"],
-    "ccBy4": ["licensed under cc by 4.0", "this work is licensed under cc by 4.0"],
-    "rightsReserved": ["all rights reserved"],
+    "apache2": ["Apache License, Version 2.0", "License: Apache-2.0"],
+    "apache2Comply": ["you may not use this file except in compliance with the License"],
+    "apache2Copy": ["You may obtain a copy of the License at"],
+    "mit": ["MIT License"],
+    "mitGrant": ["Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
+                 "associated documentation files (the \"Software\"), to deal in the Software without restriction"],
+    "mitNotice": ["The above copyright notice and this permission notice shall be included in all copies or "
+                  "substantial portions of the Software",
+                  "The above copyright notice and this permission notice (including the next paragraph) shall be "
+                  "included in all copies or substantial portions of the Software"],
+    "gpl3": ["GNU General Public License, version 3", "License: GPL-3.0"],
+    "gpl2": ["GNU General Public License, version 2", "License: GPL-2.0"],
+    "gplFree": ["GNU General Public License as published by the Free Software Foundation, either version 3 of the "
+                "License, or (at your option) any later version"],
+    "bsdGrant": ["Redistribution and use in source and binary forms, with or without modification, are permitted"],
+    "bsdSource": ["Redistributions of source code must retain the above copyright notice"],
+    "bsdBinary": ["Redistributions in binary form must reproduce the above copyright notice"],
+    "bsdNames": ["to endorse or promote products derived from this software without"],
+    "ccByNc4": ["CC BY-NC 4.0"],
+    "ccBySa4": ["CC BY-SA 4.0"],
+    "ccBy4": ["CC BY 4.0"],
+    "rightsReserved": ["All rights reserved"],
 }
 
-# Ordered rules: licence, and the identifiers that must follow one another.
+# Ordered rules: licence, and a pattern of identifiers that follow one another. The rights that the copyright line
+# of a permissive notice reserves are part of that notice.
 RULES = [
-    ("BSD-3-Clause", ["bsdGrant", "bsdSource", "bsdBinary", "bsdNames"]),
-    ("BSD-2-Clause", ["bsdGrant", "bsdSource", "bsdBinary"]),
-    ("Apache-2.0", ["apache2Grant", "apache2Comply", "apache2Copy"]),
-    ("Apache-2.0", ["apache2"]),
-    ("MIT", ["mit", "mitGrant", "mitNotice"]),
-    ("MIT", ["mitGrant", "mitNotice"]),
-    ("MIT", ["mit"]),
-    ("GPL-3.0-or-later", ["gplFree"]),
-    ("GPL-3.0", ["gpl3"]),
-    ("GPL-2.0", ["gpl2"]),
-    ("CC-BY-NC-4.0", ["ccByNc4"]),
-    ("CC-BY-SA-4.0", ["ccBySa4"]),
-    ("CC-BY-4.0", ["ccBy4"]),
-    ("Proprietary", ["rightsReserved"]),
+    ("BSD-3-Clause", "(rightsReserved )?bsdGrant bsdSource bsdBinary bsdNames"),
+    ("BSD-2-Clause", "(rightsReserved )?bsdGrant bsdSource bsdBinary"),
+    ("Apache-2.0", "apache2( apache2Comply)?( apache2Copy)?( apache2)?"),
+    ("MIT", "(mit )?(rightsReserved )?mitGrant mitNotice"),
+    ("MIT", "mit"),
+    ("GPL-3.0-or-later", "gplFree"),
+    ("GPL-3.0", "gpl3"),
+    ("GPL-2.0", "gpl2"),
+    ("CC-BY-NC-4.0", "ccByNc4"),
+    ("CC-BY-SA-4.0", "ccBySa4"),
+    ("CC-BY-4.0", "ccBy4"),
+    ("Proprietary", "rightsReserved"),
 ]
 
+# Every known sentence has one of these words.
+CUES = r"(?i)licen[sc]|reserved|permission|permitted|redistribut|endorse|\bcc\b"
+# Letters that mark a comment line, the word "version" before a number, and ".0" behind one.
+UNREAD = re.compile(r"^[ \t]*(?:dnl|rem)\b|(?:\b|(?<=gpl))v(?:er(?:sion)?)?[^a-z0-9]{0,20}(?=[0-9])|"
+                    r"(?<=[0-9])(?<!\.[0-9])\.0(?!\.?[0-9])", re.MULTILINE)
+WORD = re.compile(r"[0-9]+(?:\.[0-9]+)+|[a-z0-9]+|[.!?](?=[^a-z0-9\s]{0,3}(?:\s|$))")
 
-def normalised(sentence: Column) -> Column:
-    """Lower case; letters, digits and dots inside numbers; single spaces."""
-    return F.trim(F.regexp_replace(F.lower(sentence), r"(?:[^a-z0-9.]|(?<![0-9])\.|\.(?![0-9]))+", " "))
 
+def normalised(text: str) -> str:
+    """Small-letter words and sentence ends, a space around each; versions and spellings in one form."""
+    plain = UNREAD.sub(" ", text.lower().replace("licence", "license"))
+    return f" {' '.join(WORD.findall(plain))} "
 
-def sentence_ids(text: Column) -> Column:
-    """Identifiers of the known licence sentences of a text, in order.
 
-    Sentences end at a full stop, colon, semicolon, question or exclamation
-    mark before white space, and at a line break. A line that starts with a
-    small letter, a digit or a bracket continues the sentence before it.
-    """
-    known = F.create_map(*(F.lit(x) for name, forms in SENTENCES.items() for form in forms for x in (form, name)))
-    wrapped = F.split(F.regexp_replace(text, r"(?<![.:;!?\n])\n(?=[ \t]*[a-z0-9(])", " "), r"(?<=[.:;!?])\s+|\n+")
-    ids = F.transform(wrapped, lambda sentence: F.try_element_at(known, normalised(sentence)))
-    return F.filter(ids, lambda name: name.isNotNull())
+@lru_cache(maxsize=1)
+def known_sentences() -> ahocorasick.Automaton:
+    known = ahocorasick.Automaton()
+    for name, forms in SENTENCES.items():
+        for form in map(normalised, forms):
+            known.add_word(form, (name, len(form)))
+    known.make_automaton()
+    return known
+
+
+def sentence_ids(text: str) -> list[str]:
+    """Identifiers of the known licence sentences of a text, in order; of overlapping ones the first, then the longest."""
+    hits = sorted((last + 1 - length, -length, name) for last, (name, length) in known_sentences().iter(normalised(text)))
+    found, free = [], 0
+    for start, length, name in hits:
+        if start >= free:
+            found.append(name)
+            free = start - length - 1  # neighbours share a space
+    return found
 
 
-def match_rules(ids: Column) -> Column:
+def match_rules(ids: list[str]) -> list[str]:
     """Licences whose identifier sequences occur, in order of RULES; each identifier serves one rule."""
-    state = F.struct(F.concat(F.lit(" "), F.array_join(ids, "  "), F.lit(" ")).alias("open"),
-                     F.array().cast("array<string>").alias("found"))
-    rules = F.array(*(F.struct(F.lit(licence).alias("licence"), F.lit(" " + "  ".join(names) + " ").alias("names"))
-                      for licence, names in RULES))
-    matched = F.aggregate(rules, state, lambda s, rule: F.when(
-        F.contains(s["open"], rule["names"]),
-        F.struct(F.replace(s["open"], rule["names"], F.lit(" - ")).alias("open"),
-                 F.array_append(s["found"], rule["licence"]).alias("found"))).otherwise(s))
-    return F.array_distinct(matched["found"])
+    left, found = " ".join(ids), {}
+    for licence, rule in RULES:
+        left, times = re.subn(rf"(?<!\S)(?:{rule})(?!\S)", "-", left)
+        if times:
+            found[licence] = True
+    return list(found)
 
 
 def find_licences(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -107,12 +112,16 @@ def find_licences(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
 
     Both arrays are empty for texts without licence sentences, empty texts and
     null texts. Texts that hold none of the words every known sentence needs
-    are not split into sentences.
+    are not searched.
     """
-    text = F.coalesce(F.col(text_col), F.lit(""))
-    none = F.array().cast("array<string>")
-    ids = F.when(text.rlike(r"(?i)licen[sc]|rights reserved|permission|copyright|redistribut"),
-                 sentence_ids(text)).otherwise(none)
-    return (docs.select(F.col(id_col).alias("id"), ids.alias("sentences"))
-            .select(F.col("id").alias(id_col), F.when(F.size("sentences") > 0, match_rules(F.col("sentences")))
-                    .otherwise(none).alias("licences"), "sentences"))
+    table = docs.select(F.col(id_col).alias("id"), F.when(F.col(text_col).rlike(CUES), F.col(text_col)).alias("text"))
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = [sentence_ids(text) if text else [] for text in batch.column(1).to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column(0), *(pa.array(column, pa.list_(pa.string())) for column in (
+                map(match_rules, ids), ids))], ["id", "licences", "sentences"])
+
+    kind = table.schema["id"].dataType.simpleString()
+    return (table.mapInArrow(find, f"id {kind}, licences array<string>, sentences array<string>")
+            .withColumnRenamed("id", id_col))

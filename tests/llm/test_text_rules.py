@@ -4,7 +4,7 @@ import random
 import re
 from collections import Counter
 
-from loanbook.llm.licences import find_licences
+from loanbook.llm.licences import CUES, SENTENCES, find_licences, match_rules, sentence_ids
 from loanbook.llm.line_frequency import judge_documents, remove_boilerplate
 from loanbook.llm.personal_data import find_personal_data, luhn, personal_data
 
@@ -112,3 +112,58 @@ def test_licences(spark):
     got = {r.doc_id: r.licences for r in find_licences(spark.createDataFrame(rows, SCHEMA)).collect()}
     assert got == {0: ["Apache-2.0"], 1: ["MIT", "Proprietary"], 2: ["BSD-2-Clause"], 3: [], 4: [], 5: [], 6: [],
                    7: ["CC-BY-NC-4.0"]}
+
+
+MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all
+copies or substantial portions of the Software."""
+BSD_2 = """Copyright (c) 2020, The Authors
+All rights reserved.
+
+Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.
+
+2. Redistributions in binary form must reproduce the above copyright notice,
+   this list of conditions and the following disclaimer in the documentation
+   and/or other materials provided with the distribution."""
+BSD_3 = BSD_2 + """
+
+3. Neither the name of the copyright holder nor the names of its
+   contributors may be used to endorse or promote products derived from
+   this software without specific prior written permission."""
+APACHE = """Licensed under the Apache License, Version 2.0 (the "License");
+you may not use this file except in compliance with the License.
+You may obtain a copy of the License at
+
+    http://www.apache.org/licenses/LICENSE-2.0"""
+GPL = """This program is free software: you can redistribute it and/or modify
+it under the terms of the GNU General Public License as published by
+the Free Software Foundation, either version 3 of the License, or
+(at your option) any later version."""
+
+
+def licences(text):
+    return match_rules(sentence_ids(text))
+
+
+def test_original_notices_in_comments():
+    notices = {"MIT": MIT, "BSD-2-Clause": BSD_2, "BSD-3-Clause": BSD_3, "Apache-2.0": APACHE, "GPL-3.0-or-later": GPL}
+    for licence, notice in notices.items():
+        for mark in ("", "# ", "// ", " * ", ";; ", "-- ", "dnl ", "REM "):
+            assert licences("".join(f"{mark}{line}\n" for line in notice.split("\n"))) == [licence], (licence, mark)
+        assert licences(" ".join(notice.split())) == [licence]
+    assert licences("License: Apache-2.0\nLicense: GPL-3.0") == ["Apache-2.0", "GPL-3.0"]
+    assert licences("It needs a license. Apache 2.0 is a server.") == []
+
+
+def test_licence_cues_cover_all_sentences():
+    assert [form for forms in SENTENCES.values() for form in forms if not re.search(CUES, form)] == []
