@@ -19,92 +19,134 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Known licence sentences, or the part of them that does not vary: identifier, and its forms.
+from loanbook.llm.licence_names import TAG, licence_names, tagged_licences
+
+# Known licence sentences, or the part of them that does not vary: identifier, and its forms. The names of licences
+# are known too, each with the licence as its identifier.
 SENTENCES = {
-    "apache2": ["Apache License, Version 2.0", "License: Apache-2.0"],
-    "apache2Comply": ["you may not use this file except in compliance with the License"],
-    "apache2Copy": ["You may obtain a copy of the License at"],
-    "mit": ["MIT License"],
     "mitGrant": ["Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
                  "associated documentation files (the \"Software\"), to deal in the Software without restriction"],
     "mitNotice": ["The above copyright notice and this permission notice shall be included in all copies or "
                   "substantial portions of the Software",
                   "The above copyright notice and this permission notice (including the next paragraph) shall be "
                   "included in all copies or substantial portions of the Software"],
-    "gpl3": ["GNU General Public License, version 3", "License: GPL-3.0"],
-    "gpl2": ["GNU General Public License, version 2", "License: GPL-2.0"],
-    "gplFree": ["GNU General Public License as published by the Free Software Foundation, either version 3 of the "
-                "License, or (at your option) any later version"],
+    "iscGrant": [f"Permission to use, copy, modify, {both} distribute this software for any purpose with or without fee "
+                 "is hereby granted" for both in ("and", "and/or")],
+    "iscNotice": ["provided that the above copyright notice and this permission notice appear in all copies"],
     "bsdGrant": ["Redistribution and use in source and binary forms, with or without modification, are permitted"],
     "bsdSource": ["Redistributions of source code must retain the above copyright notice"],
     "bsdBinary": ["Redistributions in binary form must reproduce the above copyright notice"],
+    "bsdAdvertising": ["All advertising materials mentioning features or use of this software must display the following"],
     "bsdNames": ["to endorse or promote products derived from this software without"],
-    "ccByNc4": ["CC BY-NC 4.0"],
-    "ccBySa4": ["CC BY-SA 4.0"],
-    "ccBy4": ["CC BY 4.0"],
+    "zlibGrant": ["Permission is granted to anyone to use this software for any purpose, including commercial "
+                  "applications, and to alter it and redistribute it freely"],
+    "boostGrant": ["Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the "
+                   "software and accompanying documentation covered by this license"],
+    "unlicenseGrant": ["This is free and unencumbered software released into the public domain"],
     "rightsReserved": ["All rights reserved"],
+    # The titles of whole licence texts, which mention other licences, and their last sentences.
+    "text:GPL-1.0": ["GNU General Public License Version 1, February 1989"],
+    "text:GPL-2.0": ["GNU General Public License Version 2, June 1991"],
+    "text:GPL-3.0": ["GNU General Public License Version 3, 29 June 2007"],
+    "text:LGPL-2.0": ["GNU Library General Public License Version 2, June 1991"],
+    "text:LGPL-2.1": ["GNU Lesser General Public License Version 2.1, February 1999"],
+    "text:LGPL-3.0": ["GNU Lesser General Public License Version 3, 29 June 2007"],
+    "text:AGPL-3.0": ["GNU Affero General Public License Version 3, 19 November 2007"],
+    "text:GFDL-1.2": ["GNU Free Documentation License Version 1.2, November 2002"],
+    "text:GFDL-1.3": ["GNU Free Documentation License Version 1.3, 3 November 2008"],
+    "text:Apache-2.0": ["Apache License Version 2.0, January 2004"],
+    "text:MPL-2.0": ["Mozilla Public License Version 2.0 1"],
+    "textEnd": ["END OF TERMS AND CONDITIONS", "why-not-lgpl.html", "That's all there is to it",
+                "use the GNU Lesser General Public License instead of this License",
+                "use the GNU Library General Public License instead of this License",
+                "how to apply and follow the GNU AGPL", "to permit their use in free software",
+                "permanent authorization for you to choose that version for the Library",
+                "Incompatible With Secondary Licenses\", as defined by the Mozilla Public License, v. 2.0"],
 }
 
 # Ordered rules: licence, and a pattern of identifiers that follow one another. The rights that the copyright line
 # of a permissive notice reserves are part of that notice.
 RULES = [
+    ("BSD-4-Clause", "(rightsReserved )?bsdGrant bsdSource bsdBinary bsdAdvertising bsdNames"),
     ("BSD-3-Clause", "(rightsReserved )?bsdGrant bsdSource bsdBinary bsdNames"),
     ("BSD-2-Clause", "(rightsReserved )?bsdGrant bsdSource bsdBinary"),
-    ("Apache-2.0", "apache2( apache2Comply)?( apache2Copy)?( apache2)?"),
-    ("MIT", "(mit )?(rightsReserved )?mitGrant mitNotice"),
-    ("MIT", "mit"),
-    ("GPL-3.0-or-later", "gplFree"),
-    ("GPL-3.0", "gpl3"),
-    ("GPL-2.0", "gpl2"),
-    ("CC-BY-NC-4.0", "ccByNc4"),
-    ("CC-BY-SA-4.0", "ccBySa4"),
-    ("CC-BY-4.0", "ccBy4"),
-    ("Proprietary", "rightsReserved"),
+    ("MIT", "(MIT )?(rightsReserved )?mitGrant mitNotice"),
+    ("ISC", "(rightsReserved )?iscGrant iscNotice"),
+    ("0BSD", "(rightsReserved )?iscGrant"),
+    ("Zlib", "zlibGrant"),
+    ("BSL-1.0", "boostGrant"),
+    ("Unlicense", "unlicenseGrant"),
 ]
-
-# Every known sentence has one of these words.
-CUES = r"(?i)licen[sc]|reserved|permission|permitted|redistribut|endorse|\bcc\b"
+WHOLE_TEXT = re.compile(r"(?<!\S)text:(\S+)(?:(?: (?!text:)\S+)* textEnd(?!\S))?")
+
+# Every known sentence has one of these words, or means nothing without one that has.
+CUES = (r"(?i)licen[sc]|reserved|permission|permitted|redistribut|endorse|gpl|gfdl|commons|\bcc\b|cc0|unencumbered|"
+        r"\bmit\W+no\b|zero\W+clause|\b(?:released|distributed|available|published)\W+under\b")
+# Different spellings of one word, and "+" behind a version.
+SPELLINGS = [(re.compile(pattern), word) for pattern, word in (
+    ("licence", "license"), ("noncommercial", "non commercial"), ("sharealike", "share alike"),
+    (r"no[ -]?deriv(?:ative)?s(?: works)?\b", "noderivs"), (r"(?<=[0-9])\+(?![^\s,;.:)])", " or later"))]
 # Letters that mark a comment line, the word "version" before a number, and ".0" behind one.
-UNREAD = re.compile(r"^[ \t]*(?:dnl|rem)\b|(?:\b|(?<=gpl))v(?:er(?:sion)?)?[^a-z0-9]{0,20}(?=[0-9])|"
-                    r"(?<=[0-9])(?<!\.[0-9])\.0(?!\.?[0-9])", re.MULTILINE)
+UNREAD = re.compile(r"^[ \t]*(?:dnl|rem)\b|(?:\b|(?<=[gme]pl))v(?:er(?:sion)?)?[^a-z0-9]{0,20}(?=[0-9])|"
+                    r"(?<=[gme]pl)(?=[0-9])|(?<=[0-9])(?<!\.[0-9])\.0(?!\.?[0-9])", re.MULTILINE)
 WORD = re.compile(r"[0-9]+(?:\.[0-9]+)+|[a-z0-9]+|[.!?](?=[^a-z0-9\s]{0,3}(?:\s|$))")
 
 
 def normalised(text: str) -> str:
     """Small-letter words and sentence ends, a space around each; versions and spellings in one form."""
-    plain = UNREAD.sub(" ", text.lower().replace("licence", "license"))
-    return f" {' '.join(WORD.findall(plain))} "
+    text = text.lower()
+    for pattern, word in SPELLINGS:
+        text = pattern.sub(word, text)
+    return f" {' '.join(WORD.findall(UNREAD.sub(' ', text)))} "
 
 
 @lru_cache(maxsize=1)
 def known_sentences() -> ahocorasick.Automaton:
     known = ahocorasick.Automaton()
-    for name, forms in SENTENCES.items():
-        for form in map(normalised, forms):
-            known.add_word(form, (name, len(form)))
+    for name, form in [*licence_names(), *((name, form) for name, forms in SENTENCES.items() for form in forms)]:
+        form = normalised(form)
+        known.add_word(form, (name, len(form)))
     known.make_automaton()
     return known
 
 
+@lru_cache(maxsize=1)
+def spelled() -> dict[str, str]:
+    """Known licences by their names in small letters."""
+    return {licence.lower(): licence for licence, _ in licence_names()}
+
+
 def sentence_ids(text: str) -> list[str]:
-    """Identifiers of the known licence sentences of a text, in order; of overlapping ones the first, then the longest."""
-    hits = sorted((last + 1 - length, -length, name) for last, (name, length) in known_sentences().iter(normalised(text)))
-    found, free = [], 0
+    """Identifiers of the known licence sentences of a text, in order, then the licences of its SPDX tags.
+
+    A sentence inside a longer known one does not count.
+    """
+    tagged = [licence for tag in TAG.findall(text) for licence in tagged_licences(tag, spelled())]
+    words = normalised(TAG.sub(" . ", text))
+    hits = sorted((last + 1 - length, -length, name) for last, (name, length) in known_sentences().iter(words))
+    found, end = [], 0
     for start, length, name in hits:
-        if start >= free:
+        if start - length > end:
             found.append(name)
-            free = start - length - 1  # neighbours share a space
-    return found
+            end = start - length
+    return found + tagged
 
 
 def match_rules(ids: list[str]) -> list[str]:
-    """Licences whose identifier sequences occur, in order of RULES; each identifier serves one rule."""
-    left, found = " ".join(ids), {}
+    """Licences granted by RULES, in their order, then those named, then "Proprietary" if other rights are reserved.
+
+    Each identifier serves one rule. A family without a version is left out
+    beside one of its versions.
+    """
+    left, found = WHOLE_TEXT.sub(r"\1", " ".join(ids)), []
     for licence, rule in RULES:
         left, times = re.subn(rf"(?<!\S)(?:{rule})(?!\S)", "-", left)
-        if times:
-            found[licence] = True
-    return list(found)
+        found += [licence] * bool(times)
+    named = left.split()
+    found += [name for name in named if name != "-" and name not in SENTENCES]
+    found += ["Proprietary"] * ("rightsReserved" in named)
+    families = {re.split("-[0-9]", licence)[0] for licence in found if re.search("-[0-9]", licence) and licence != "MIT-0"}
+    return [licence for licence in dict.fromkeys(found) if licence not in families]
 
 
 def find_licences(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

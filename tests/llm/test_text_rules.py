@@ -4,6 +4,7 @@ import random
 import re
 from collections import Counter
 
+from loanbook.llm.licence_names import licence_names
 from loanbook.llm.licences import CUES, SENTENCES, find_licences, match_rules, sentence_ids
 from loanbook.llm.line_frequency import judge_documents, remove_boilerplate
 from loanbook.llm.personal_data import find_personal_data, luhn, personal_data
@@ -165,5 +166,28 @@ def test_original_notices_in_comments():
     assert licences("It needs a license. Apache 2.0 is a server.") == []
 
 
+def test_licence_families_and_tags():
+    gnu = """This library is free software; you can redistribute it and/or modify it under the terms of the GNU {}General
+        Public License as published by the Free Software Foundation; either version {} of the License, or (at your
+        option) any later version. You should have received a copy of the GNU {}General Public License with it."""
+    isc = """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby
+        granted, provided that the above copyright notice and this permission notice appear in all copies."""
+    for text, *want in [
+            (gnu.format("", 2, ""), "GPL-2.0-or-later"), (gnu.format("Lesser ", 2.1, "Lesser "), "LGPL-2.1-or-later"),
+            (gnu.format("Affero ", 3, "Affero "), "AGPL-3.0-or-later"), (isc, "ISC"),
+            ("subject to the terms of the Mozilla Public\n# License, v. 2.0. If a copy", "MPL-2.0"),
+            ("This file is licensed under the MIT License.", "MIT"), ("## License\n\nMIT", "MIT"),
+            ("It is licensed under the Apache License, Version 2.0, as is", "Apache-2.0"), ("GPLv3+", "GPL-3.0-or-later"),
+            ("Creative Commons Attribution 4.0", "CC-BY-4.0"), ("creativecommons.org/licenses/by-nc-sa/3.0/", "CC-BY-NC-SA-3.0"),
+            ("/* SPDX-License-Identifier: (gpl-2.0-only WITH Linux-syscall-note) OR MIT */", "GPL-2.0", "MIT"),
+            ("# SPDX-License-Identifier: EUPL-1.2\n# Words", "EUPL-1.2"), ("SPDX-License-Identifier: CERN-OHL-P-2.0", "CERN-OHL-P-2.0"),
+            ("MIT License or MIT-0 License", "MIT", "MIT-0"), ("the GNU General Public License", "GPL"),
+            ("GNU GENERAL PUBLIC LICENSE\nVersion 3, 29 June 2007\nUse with the GNU Affero General Public License, "
+             "version 3.\nEND OF TERMS AND CONDITIONS\nMIT License", "GPL-3.0", "MIT"),
+            ("He takes artistic licence. Sent cc by mail. The Apache 2.0 server is up.",)]:
+        assert licences(text) == want, text
+
+
 def test_licence_cues_cover_all_sentences():
-    assert [form for forms in SENTENCES.values() for form in forms if not re.search(CUES, form)] == []
+    forms = [form for name, forms in SENTENCES.items() for form in forms if name not in ("textEnd", "bsdAdvertising")]
+    assert [form for form in forms + [form for _, form in licence_names()] if not re.search(CUES, form)] == []
