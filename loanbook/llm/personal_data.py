@@ -27,6 +27,12 @@ PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 URL_REST = re.compile(r"://[^\s<>\"'`|]*[^\s<>\"'`|.,;:!?)\]]")
 SECRET = re.compile(r"[\"']?\s{0,3}[:=]\s{0,3}[\"']?([A-Za-z0-9_+/=.-]{16,})")
 IBAN = re.compile(r"[\s:.#=]{0,5}(?:no|number)?[\s:.#=]{0,5}([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30})(?![A-Za-z0-9])")
+# Characters of an international account number, by country.
+IBAN_LENGTHS = {country: length for length, countries in {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "LY PT ST",
+    26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV", 29: "BR EG PS QA UA",
+    30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU"}.items() for country in countries.split()}
 ACCOUNT = re.compile(r"[\s:.#=]{0,5}(?:no|nr|number)?[\s:.#=]{0,5}([0-9](?:[ -]?[0-9]){5,17})(?![A-Za-z0-9])")
 # Words that announce a secret, an international account number or another account number.
 CUES = {"secret": ("token", "secret", "password", "passwd", "api_key", "apikey", "api key", "access_key"),
@@ -57,11 +63,22 @@ def iban_valid(text: str) -> bool:
     return int("".join(str(int(c, 36)) for c in code[4:] + code[:4])) % 97 == 1
 
 
+def iban_end(candidate: str) -> int:
+    """Where the valid account number ends that the candidate begins with, words behind it left out; 0 if there is none."""
+    for end in (len(candidate), *(i for i in range(len(candidate) - 1, 14, -1) if candidate[i] == " ")):
+        length = end - candidate.count(" ", 0, end)
+        if length >= 15 and length == IBAN_LENGTHS.get(candidate[:2], length) and iban_valid(candidate[:end]):
+            return end
+    return 0
+
+
 def find_personal_data(text: str) -> list[tuple[int, int, str]]:
     """(start, end, kind) of every item, in order of start, then of KINDS.
 
     Items of one kind never overlap. A candidate that fails its check is
-    dropped as a whole, and the search goes on behind it.
+    dropped as a whole, and the search goes on behind it; behind the word that
+    announced it for an international account number, which may have taken in
+    the words before the next one.
     """
     spans: list[tuple[int, int, str]] = []
     free = dict.fromkeys(KINDS, 0)  # where the next item of each kind may start
@@ -98,8 +115,11 @@ def find_personal_data(text: str) -> list[tuple[int, int, str]]:
                 take("url", start, m.end())
         elif last + 1 >= free[kind]:
             m = {"secret": SECRET, "iban": IBAN, "account": ACCOUNT}[kind].match(text, last + 1)
-            if m and (kind != "secret" or any(c in DIGITS for c in m[1])):
-                take(kind, m.start(1), m.end(1), kind != "iban" or iban_valid(m[1]))
+            if m and kind == "iban":
+                if end := iban_end(m[1]):
+                    take(kind, m.start(1), m.start(1) + end)
+            elif m and (kind != "secret" or any(c in DIGITS for c in m[1])):
+                take(kind, m.start(1), m.end(1))
     order = {kind: i for i, kind in enumerate(KINDS)}
     return sorted(spans, key=lambda s: (s[0], order[s[2]]))
 

@@ -101,6 +101,15 @@ def test_announced_identifiers_and_odd_rows(spark):
         ("iban", "GB82 WEST 1234 5698 7654 32"), ("account", "12345678")]}
 
 
+def test_account_numbers_end_before_the_next_word():
+    # Textbook examples of IBANs and a made-up bank code.
+    british, german = "GB82 WEST 1234 5698 7654 32", "DE89370400440532013000"
+    for text, want in [(f"IBAN: {british} BIC WESTGB22", [british]), (f"IBAN {german} BIC WESTGB22XXX", [german]),
+                       (f"IBAN {british} IBAN {german} EUR", [british, german]), (f"IBAN {british[:-1]}3 BIC", []),
+                       (f"IBAN {british[:-1]}3 IBAN {german}", [german])]:
+        assert [text[s:e] for s, e, kind in find_personal_data(text) if kind == "iban"] == want, text
+
+
 def test_licences(spark):
     bsd = """Redistribution and use in source and binary forms, with or without modification, are permitted provided
         that the following conditions are met: Redistributions of source code must retain the above copyright notice,
