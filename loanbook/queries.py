@@ -390,13 +390,15 @@ def loan_updates_merge(spark: SparkSession, source_dir: str, batches: int = 4,
 
     The stored loans and how far the feed has been applied live in `state_dir`,
     by default one folder per source. A further call, or one after a stop,
-    applies only updates that landed since.
+    takes up loans that are new or changed and applies only updates that landed
+    since.
     """
     loans, updates = _loans(spark, source_dir), _updates(spark, source_dir)
     state = state_dir or work_dir(spark, source_dir, "feed_merge", "loans")
     points = INC.landing_points(updates, batches)
     if not points:
         return FD.merge_updates(loans, updates)
+    INC.refresh_loans(spark, loans, updates, state)
     for point in points:
         INC.merge_feed_batch(spark, loans, updates, state, point)
     return INC.merged_loans(spark, state)

@@ -182,6 +182,33 @@ def merge_feed_batch(spark: SparkSession, clean_loans: DataFrame, updates: DataF
     return batch
 
 
+def refresh_loans(spark: SparkSession, clean_loans: DataFrame, updates: DataFrame, state_dir: str) -> int:
+    """Bring the stored loans in line with the clean loans; the last committed batch id.
+
+    If loans were added, changed or removed since, all loans are stored again
+    as a batch of its own. Known ones keep their applied update, new ones get
+    theirs from the feed rows landed up to the last committed point. Without
+    such loans, or before the first batch, nothing is written.
+    """
+    progress = read_progress(spark, state_dir)
+    if not progress.last_batch:
+        return 0
+    columns = column_names(CLEAN_LOANS)
+    clean = clean_loans.select("loan_id", F.struct(*columns).alias("_clean"))
+    stored = _stored_loans(spark, state_dir, progress).select("loan_id", F.struct(*columns).alias("_stored"), "_update")
+    both = clean.join(stored, "loan_id", "full")
+    if both.filter(~F.col("_clean").eqNullSafe(F.col("_stored"))).isEmpty():
+        return progress.last_batch
+    batch = progress.last_batch + 1
+    new = both.filter(F.col("_stored").isNull())
+    delivered = FD.applying_updates(_landed_between(updates, None, progress.landed_until), new)
+    loans = both.filter(F.col("_clean").isNotNull()).select("_clean.*", "_update")
+    changes = delivered.select("loan_id", F.struct(*FEED_COLUMNS).alias("_update"))
+    _with_changes(loans, changes).write.mode("overwrite").parquet(_batch_dir(state_dir, "loans", batch))
+    _commit(spark, state_dir, batch, progress.landed_until, progress.landed_until, [("rows_landed", 0), (FULL_VERSION, True)])
+    return batch
+
+
 FULL_VERSION = "full_version"
 
 

@@ -49,6 +49,20 @@ def test_feed_merge_continues_from_its_last_commit(spark, source):
     assert_same_rows(q.loan_updates_merge(spark, source, 1, fresh_dir(spark, source, "test_resume")).collect(), rows)
 
 
+def test_feed_merge_takes_up_new_and_changed_loans(spark, source):
+    state, updates = fresh_dir(spark, source, "test_new_loans"), read_raw(spark, source, "loan_updates")
+    loans = q.clean_loans(spark, source)
+    early = loans.filter("hash(loan_id) % 3 != 0").withColumn("tenor_months", F.lit(1.0))
+    gone = loans.limit(1).withColumn("loan_id", F.lit("gone"))
+    for point in INC.landing_points(updates, 3)[:2]:
+        INC.merge_feed_batch(spark, early.union(gone), updates, state, point)
+    rows = FD.merge_updates(loans, updates).collect()
+    assert_same_rows(q.loan_updates_merge(spark, source, 3, state).collect(), rows)
+    assert INC.read_progress(spark, state).last_batch == 4
+    assert_same_rows(q.loan_updates_merge(spark, source, 3, state).collect(), rows)
+    assert INC.read_progress(spark, state).last_batch == 4
+
+
 def test_feed_merge_stores_only_what_changed(spark, source):
     updates, loans = read_raw(spark, source, "loan_updates"), q.clean_loans(spark, source)
     points, results = INC.landing_points(updates, 5), []
