@@ -15,8 +15,8 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from loanbook.llm import (exact_dedup, language, licences, line_frequency, mixing, ngram_lm, packing, personal_data,
-                          quality, simhash)
+from loanbook.llm import (exact_dedup, jaccard, language, licences, line_frequency, mixing, ngram_lm, packing,
+                          personal_data, quality, resampling, simhash)
 from loanbook.sources.workspace import checkpoint_root
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -143,3 +143,15 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     learned = docs.filter(F.coalesce(remainder(7) != 2, F.lit(False)))
     model = ngram_lm.fit_ngram_model(learned, f"{checkpoint_root(spark)}/ngrams-{uuid.uuid4().hex[:12]}")
     return ngram_lm.score_texts(docs, model).withColumn("held_out", F.coalesce(remainder(7) == 2, F.lit(False)))
+
+
+def importance_sample(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's likeness to the benchmark texts by its words, and the tenth drawn by importance."""
+    docs, benchmark = documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet")
+    weighted = resampling.importance_weights(docs, benchmark, run_words=1)
+    return resampling.draw(weighted, percent=10).select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Group of every document under links of 80 % shared five-word runs."""
+    return jaccard.similar_documents(documents(spark, folder))
