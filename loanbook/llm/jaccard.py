@@ -9,9 +9,10 @@ sets share several n-grams there, so most n-grams of the corpus are never moved.
 
 Sets of one size with one prefix form a group, and groups that share a prefix
 n-gram are candidates. First every group meets one other per n-gram, which
-joins a crowd of near copies in as many steps as it has members. Then only
-groups that are not yet connected are paired, expanded to their members and
-verified. This finds the same components as all pairs would.
+joins most of a crowd of near copies at a cost in proportion to its size. Then
+only groups that are not yet connected are paired, filtered by size and by a
+small sketch that never rules out a similar pair, expanded to their members
+and verified. This finds the same components as all pairs would.
 """
 
 from __future__ import annotations
@@ -58,10 +59,25 @@ def shingle_hashes(text: str, words: int, hashes: WordHashes) -> np.ndarray:
     return np.unique(run.view(np.int64))
 
 
+SKETCH = ["s0", "s1", "s2", "s3"]
+
+
+def parity_sketch(shingles: np.ndarray) -> np.ndarray:
+    """Four longs with a bit per remainder of the hashes, set where an odd number of them leave it.
+
+    Sketches of two sets differ in no more bits than the sets in members.
+    """
+    odd = np.bincount(shingles & 255, minlength=256) & 1
+    return np.packbits(odd.astype(bool)).view(np.int64)
+
+
 def shingle_sets(docs: DataFrame, id_col: str, text_col: str, words: int) -> DataFrame:
-    """(id, n, set, shingles) per row. Equal sets have equal `set` numbers, and a task gives each one's shingles once."""
+    """(id, n, set, sketch, shingles) per row.
+
+    Equal sets have equal `set` numbers, and a task gives each one's shingles once.
+    """
     table = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    kinds = [pa.int64(), pa.int64(), pa.list_(pa.int64())]
+    kinds = [*[pa.int64()] * 6, pa.list_(pa.int64())]
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes, given = WordHashes(), set()
@@ -71,22 +87,24 @@ def shingle_sets(docs: DataFrame, id_col: str, text_col: str, words: int) -> Dat
                 for text in part.column(1):
                     shingles = shingle_hashes(text.as_py(), words, hashes)
                     number = xxhash.xxh3_64_intdigest(shingles.tobytes()) - (1 << 63) if len(shingles) else None
-                    rows.append((len(shingles), number, None if number in given else shingles))
+                    rows.append((len(shingles), number, *parity_sketch(shingles), None if number in given else shingles))
                     given.add(number)
-                yield pa.RecordBatch.from_arrays([part.column(0), *map(pa.array, zip(*rows), kinds)], ["id", "n", "set", "shingles"])
+                yield pa.RecordBatch.from_arrays([part.column(0), *map(pa.array, zip(*rows), kinds)],
+                                                 ["id", "n", "set", *SKETCH, "shingles"])
 
     kind = table.schema["id"].dataType.simpleString()
-    return table.mapInArrow(read, f"id {kind}, n long, set long, shingles array<long>")
+    read_sets = table.mapInArrow(read, f"id {kind}, n long, set long, {' long, '.join(SKETCH)} long, shingles array<long>")
+    return read_sets.withColumn("sketch", F.struct(*SKETCH)).drop(*SKETCH)
 
 
-class Bounds:
-    """How many n-grams two sets must share that are similar by at least `percent`, from the size of one of them."""
+class Similarity:
+    """What follows from two sets sharing at least `percent` in a hundred of the n-grams that either has."""
 
     def __init__(self, percent: int):
         self.percent = percent
 
     def needed(self, n: Column) -> Column:
-        """Least size of a similar set, and least number of n-grams shared with it."""
+        """Least size of a set similar to one of n, and least number of n-grams shared with it."""
         return F.floor((n * self.percent + 99) / 100)
 
     def spare(self, n: Column) -> Column:
@@ -100,60 +118,80 @@ class Bounds:
         """Length of the prefix of a region, of which similar sets share at least one n-gram."""
         return self.region(n) - self.spare(self.needed(n)) + 1
 
+    def reached(self, shared: Column, both: Column) -> Column:
+        """Whether sets of `both` n-grams together that share `shared` are similar."""
+        return (100 + self.percent) * shared >= self.percent * both
+
+    def possible(self, one: str, two: str) -> Column:
+        """Whether two sets can be similar by their sizes and sketches, given as structs; a null sketch rules nothing out."""
+        differing = sum(F.bit_count(F.col(f"{one}.sketch.{s}").bitwiseXOR(F.col(f"{two}.sketch.{s}"))) for s in SKETCH)
+        sizes = F.col(f"{one}.n"), F.col(f"{two}.n")
+        both = sizes[0] + sizes[1]
+        return ((F.least(*sizes) >= self.needed(F.greatest(*sizes)))
+                & F.coalesce(self.reached((both - differing) / 2, both), F.lit(True)))
+
+
+def stored(table: DataFrame, path: str) -> DataFrame:
+    """The table written and read back: Spark then knows its size, and broadcasts it only if that is small."""
+    table.write.parquet(path)
+    return table.sparkSession.read.parquet(path)
+
 
-def rare_prefixes(sets: DataFrame, bounds: Bounds, folder: str) -> DataFrame:
-    """(set, n, prefix): the n-grams of each set's prefix that other sets have too; sets without any are left out."""
+def rare_prefixes(sets: DataFrame, similar: Similarity, folder: str) -> DataFrame:
+    """(set, prefix): the n-grams of each set's prefix that other sets have too; sets without any are left out."""
     entries = (sets.filter("shingles is not null")
-               .select("set", "n", F.explode(F.slice("shingles", F.lit(1), bounds.region(F.col("n")).cast("int"))).alias("gram")))
-    entries.groupBy("gram").agg(F.count(F.lit(1)).alias("sets")).filter("sets > 1").write.parquet(f"{folder}/shared")
-    shared = sets.sparkSession.read.parquet(f"{folder}/shared")  # its true size now decides how it is joined
+               .select("set", "n", F.explode(F.slice("shingles", F.lit(1), similar.region(F.col("n")).cast("int"))).alias("gram")))
+    shared = stored(entries.groupBy("gram").agg(F.count(F.lit(1)).alias("sets")).filter("sets > 1"), f"{folder}/shared")
     n, grams = F.col("n"), F.col("grams")
-    left = bounds.prefix(n) - (bounds.region(n) - F.size(grams))  # what the set's own n-grams leave of the prefix
+    left = similar.prefix(n) - (similar.region(n) - F.size(grams))  # what the set's own n-grams leave of the prefix
     return (entries.join(shared, "gram").groupBy("set", "n").agg(F.collect_set(F.struct("sets", "gram")).alias("grams"))
-            .filter(left > 0)
-            .select("set", "n", F.slice(F.sort_array("grams"), F.lit(1), left.cast("int"))["gram"].alias("prefix")))
+            .filter(left > 0).select("set", F.slice(F.sort_array("grams"), F.lit(1), left.cast("int"))["gram"].alias("prefix")))
 
 
-def similar_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) of set numbers whose whole sets are similar enough."""
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct()
-    known = (sets.filter("shingles is not null").select("set", "shingles").join(wanted, "set", "left_semi")
-             .dropDuplicates(["set"]))
-    both = (pairs.join(known.select(F.col("set").alias("a"), F.col("shingles").alias("of_a")), "a")
-            .join(known.select(F.col("set").alias("b"), F.col("shingles").alias("of_b")), "b"))
-    shared = F.size(F.array_intersect("of_a", "of_b"))
-    return both.filter(100 * shared >= percent * (F.size("of_a") + F.size("of_b") - shared)).select("a", "b")
+def verified(pairs: DataFrame, members: DataFrame, similar: Similarity) -> DataFrame:
+    """The pairs (a, b) of set numbers whose whole sets are similar."""
+    both = (pairs.join(members.select(F.col("set").alias("a"), F.col("shingles").alias("of_a")), "a")
+            .join(members.select(F.col("set").alias("b"), F.col("shingles").alias("of_b")), "b"))
+    return both.filter(similar.reached(F.size(F.array_intersect("of_a", "of_b")), F.size("of_a") + F.size("of_b"))).select("a", "b")
 
 
 def set_links(sets: DataFrame, percent: int, folder: str) -> DataFrame:
     """Links (a, b) between similar sets that connect all sets which chains of similar ones connect."""
-    bounds = Bounds(percent)
-    members = (rare_prefixes(sets, bounds, folder).withColumn("group", F.xxhash64("n", "prefix")).checkpoint())
-    groups = members.groupBy("group").agg(F.min("set").alias("first"), F.first("n").alias("n"), F.first("prefix").alias("prefix"))
-    lists = groups.select("first", "n", F.explode("prefix").alias("gram"))
-    pivots = lists.groupBy("gram").agg(F.min(F.struct("n", "first")).alias("pivot"))
-    one_each = (lists.join(pivots, "gram").filter(F.col("pivot.n") >= bounds.needed(F.col("n")))
-                .select(F.col("first").alias("a"), F.col("pivot.first").alias("b")))
-    within = members.join(groups.select("group", "first"), "group").select(F.col("set").alias("a"), F.col("first").alias("b"))
-    near = similar_pairs(one_each.unionByName(within).filter("a <> b").distinct(), sets, percent).checkpoint()
+    similar = Similarity(percent)
+    prefixes = stored(rare_prefixes(sets, similar, folder), f"{folder}/prefixes")
+    members = stored(sets.filter("shingles is not null").join(prefixes, "set").dropDuplicates(["set"])
+                     .select("set", "prefix", F.struct("set", "n", "sketch").alias("own"), "shingles",
+                             F.xxhash64("n", "prefix").alias("group")), f"{folder}/members")
+
+    groups = members.groupBy("group").agg(F.min("own").alias("one"), F.first("prefix").alias("prefix"))
+    lists = groups.select("one", F.explode("prefix").alias("gram"))
+    anyone = F.min(F.struct(F.xxhash64("gram", "one.set").alias("dice"), "one"))["one"]
+    first = (lists.join(lists.groupBy("gram").agg(anyone.alias("two")), "gram").select("one", "two")
+             .unionByName(members.join(groups.select("group", "one"), "group").select("one", F.col("own").alias("two")))
+             .filter("one.set <> two.set").filter(similar.possible("one", "two"))
+             .select(F.least("one.set", "two.set").alias("a"), F.greatest("one.set", "two.set").alias("b")).distinct())
+    near = verified(first, members, similar).checkpoint()
 
     joined = connected_components(near).select(F.col("node").alias("set"), "component")
-    placed = (members.join(joined, "set", "left").withColumn("component", F.coalesce("component", "set"))
+    placed = (members.select("set", "prefix", "own", "group").join(joined, "set", "left")
+              .withColumn("component", F.coalesce("component", "set"))
               .withColumn("unit", F.xxhash64("group", "component")).checkpoint())
-    lists = (placed.groupBy("unit").agg(F.first("component").alias("component"), F.first("n").alias("n"), F.first("prefix").alias("prefix"))
-             .select("unit", "component", "n", F.explode("prefix").alias("gram")))
+    alone = F.when(F.count(F.lit(1)) == 1, F.first("own.sketch"))
+    lists = (placed.groupBy("unit").agg(F.first("component").alias("component"), F.first("prefix").alias("prefix"),
+                                        F.struct(F.first("own.n").alias("n"), alone.alias("sketch")).alias("one"))
+             .select("unit", "component", "one", F.explode("prefix").alias("gram")))
     main = (lists.groupBy("gram", "component").agg(F.count(F.lit(1)).alias("units"))
             .groupBy("gram").agg(F.max(F.struct("units", "component"))["component"].alias("main"), F.count(F.lit(1)).alias("parts"))
             .filter("parts > 1").drop("parts"))
     apart = lists.join(main, "gram").checkpoint()
-    other = apart.select("gram", *(F.col(c).alias(f"other_{c}") for c in ("unit", "component", "n")))
-    fits = ((F.col("component") != F.col("other_component")) & (F.col("other_n") >= bounds.needed(F.col("n")))
-            & (F.col("n") >= bounds.needed(F.col("other_n"))))
-    units = (apart.filter("component <> main").join(other, "gram").filter(fits)
-             .select(F.least("unit", "other_unit").alias("one"), F.greatest("unit", "other_unit").alias("two")).distinct())
-    member = lambda unit, name: placed.select(F.col("unit").alias(unit), F.col("set").alias(name))
-    rest = units.join(member("one", "a"), "one").join(member("two", "b"), "two").select("a", "b")
-    return near.unionByName(similar_pairs(rest, sets, percent))
+    other = apart.select("gram", F.col("unit").alias("other"), F.col("component").alias("elsewhere"), F.col("one").alias("two"))
+    pairs = (apart.filter("component <> main").join(other, "gram").filter("component <> elsewhere")
+             .filter(similar.possible("one", "two"))
+             .select(F.least("unit", "other").alias("unit"), F.greatest("unit", "other").alias("other")).distinct())
+    rest = (pairs.join(placed.select("unit", F.col("own").alias("one")), "unit")
+            .join(placed.select(F.col("unit").alias("other"), F.col("own").alias("two")), "other")
+            .filter(similar.possible("one", "two")).select(F.col("one.set").alias("a"), F.col("two.set").alias("b")))
+    return near.unionByName(verified(rest, members, similar))
 
 
 def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5,

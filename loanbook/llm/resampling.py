@@ -52,11 +52,11 @@ class WordDictionary:
         words: set[str] = set()
         for text in texts:
             for piece in plain_pieces(text):
-                words.update(piece.split())
+                words.update(piece.split(" "))
             if len(words) >= self.limit:
                 break
         self.known = ahocorasick.Automaton()
-        for word in sorted(words)[:self.limit]:
+        for word in sorted(words - {""})[:self.limit]:
             self.known.add_word(f" {word} ", self.payload(word))
         self.known.make_automaton()
 
@@ -77,7 +77,7 @@ class WordDictionary:
         for last, payload in [*hits, (len(piece), 0)]:
             start = last - (payload >> 32) - 1
             if start > at:
-                found += map(self.payload, piece[at:start].split())
+                found += map(self.payload, filter(None, piece[at:start].split(" ")))
             if payload:
                 found.append(payload)
             at = last
