@@ -8,9 +8,9 @@ be known for the part of a set with the smallest hashes, its region: similar
 sets share several n-grams there, so most n-grams of the corpus are never moved.
 
 Sets of one size with one prefix form a group, and groups that share a prefix
-n-gram are candidates. First every group meets one other per n-gram, which
-joins most of a crowd of near copies at a cost in proportion to its size. Then
-only groups that are not yet connected are paired, filtered by size and by a
+n-gram are candidates. First every group meets, for each n-gram, the one set
+most like all others, which joins a crowd of near copies at a cost in
+proportion to its size. Then only groups that are not yet connected are paired, filtered by size and by a
 small sketch that never rules out a similar pair, expanded to their members
 and verified. This finds the same components as all pairs would.
 """
@@ -122,13 +122,17 @@ class Similarity:
         """Whether sets of `both` n-grams together that share `shared` are similar."""
         return (100 + self.percent) * shared >= self.percent * both
 
-    def possible(self, one: str, two: str) -> Column:
-        """Whether two sets can be similar by their sizes and sketches, given as structs; a null sketch rules nothing out."""
-        differing = sum(F.bit_count(F.col(f"{one}.sketch.{s}").bitwiseXOR(F.col(f"{two}.sketch.{s}"))) for s in SKETCH)
+    def possible(self, one: str, two: str, every: str = "sketch", some: str = "sketch") -> Column:
+        """Whether two sets can be similar by their sizes and sketches, given as structs.
+
+        For two collections of sets of one size, `every` and `some` name the
+        bits that all and that any of their sketches have.
+        """
+        only = lambda a, b, s: F.col(f"{a}.{every}.{s}").bitwiseAND(F.bitwise_not(F.col(f"{b}.{some}.{s}")))
+        differing = sum(F.bit_count(only(one, two, s).bitwiseOR(only(two, one, s))) for s in SKETCH)
         sizes = F.col(f"{one}.n"), F.col(f"{two}.n")
         both = sizes[0] + sizes[1]
-        return ((F.least(*sizes) >= self.needed(F.greatest(*sizes)))
-                & F.coalesce(self.reached((both - differing) / 2, both), F.lit(True)))
+        return (F.least(*sizes) >= self.needed(F.greatest(*sizes))) & self.reached((both - differing) / 2, both)
 
 
 def stored(table: DataFrame, path: str) -> DataFrame:
@@ -138,21 +142,28 @@ def stored(table: DataFrame, path: str) -> DataFrame:
 
 
 def rare_prefixes(sets: DataFrame, similar: Similarity, folder: str) -> DataFrame:
-    """(set, prefix): the n-grams of each set's prefix that other sets have too; sets without any are left out."""
+    """(set, alone, prefix): the n-grams of each set's prefix that other sets have too; sets without any are left out.
+
+    `alone` counts the n-grams of a set's region that no other set has.
+    """
     entries = (sets.filter("shingles is not null")
                .select("set", "n", F.explode(F.slice("shingles", F.lit(1), similar.region(F.col("n")).cast("int"))).alias("gram")))
     shared = stored(entries.groupBy("gram").agg(F.count(F.lit(1)).alias("sets")).filter("sets > 1"), f"{folder}/shared")
     n, grams = F.col("n"), F.col("grams")
-    left = similar.prefix(n) - (similar.region(n) - F.size(grams))  # what the set's own n-grams leave of the prefix
+    alone = similar.region(n) - F.size(grams)  # these come first in the prefix
+    left = similar.prefix(n) - alone
     return (entries.join(shared, "gram").groupBy("set", "n").agg(F.collect_set(F.struct("sets", "gram")).alias("grams"))
-            .filter(left > 0).select("set", F.slice(F.sort_array("grams"), F.lit(1), left.cast("int"))["gram"].alias("prefix")))
+            .filter(left > 0)
+            .select("set", alone.alias("alone"), F.slice(F.sort_array("grams"), F.lit(1), left.cast("int"))["gram"].alias("prefix")))
 
 
 def verified(pairs: DataFrame, members: DataFrame, similar: Similarity) -> DataFrame:
-    """The pairs (a, b) of set numbers whose whole sets are similar."""
+    """(a, b, differing) for the pairs (a, b) of set numbers whose whole sets are similar."""
     both = (pairs.join(members.select(F.col("set").alias("a"), F.col("shingles").alias("of_a")), "a")
-            .join(members.select(F.col("set").alias("b"), F.col("shingles").alias("of_b")), "b"))
-    return both.filter(similar.reached(F.size(F.array_intersect("of_a", "of_b")), F.size("of_a") + F.size("of_b"))).select("a", "b")
+            .join(members.select(F.col("set").alias("b"), F.col("shingles").alias("of_b")), "b")
+            .select("a", "b", F.size(F.array_intersect("of_a", "of_b")).alias("shared"), (F.size("of_a") + F.size("of_b")).alias("both")))
+    return (both.filter(similar.reached(F.col("shared"), F.col("both")))
+            .select("a", "b", (F.col("both") - 2 * F.col("shared")).alias("differing")))
 
 
 def set_links(sets: DataFrame, percent: int, folder: str) -> DataFrame:
@@ -160,25 +171,30 @@ def set_links(sets: DataFrame, percent: int, folder: str) -> DataFrame:
     similar = Similarity(percent)
     prefixes = stored(rare_prefixes(sets, similar, folder), f"{folder}/prefixes")
     members = stored(sets.filter("shingles is not null").join(prefixes, "set").dropDuplicates(["set"])
-                     .select("set", "prefix", F.struct("set", "n", "sketch").alias("own"), "shingles",
+                     .select("set", "prefix", F.struct("alone", "set", "n", "sketch").alias("one"), "shingles",
                              F.xxhash64("n", "prefix").alias("group")), f"{folder}/members")
 
-    groups = members.groupBy("group").agg(F.min("own").alias("one"), F.first("prefix").alias("prefix"))
-    lists = groups.select("one", F.explode("prefix").alias("gram"))
-    anyone = F.min(F.struct(F.xxhash64("gram", "one.set").alias("dice"), "one"))["one"]
-    first = (lists.join(lists.groupBy("gram").agg(anyone.alias("two")), "gram").select("one", "two")
-             .unionByName(members.join(groups.select("group", "one"), "group").select("one", F.col("own").alias("two")))
-             .filter("one.set <> two.set").filter(similar.possible("one", "two"))
-             .select(F.least("one.set", "two.set").alias("a"), F.greatest("one.set", "two.set").alias("b")).distinct())
-    near = verified(first, members, similar).checkpoint()
+    # The set with the fewest n-grams of its own is among those most like all others of a crowd. Whatever met it then
+    # meets the set that is closest to it, which is often closer still to the middle of the crowd.
+    groups = members.groupBy("group").agg(F.min("one").alias("two"), F.first("prefix").alias("prefix"))
+    lists = groups.select(F.col("two").alias("one"), F.explode("prefix").alias("gram"))
+    met = (lists.join(lists.groupBy("gram").agg(F.min("one").alias("two")), "gram").select("one", "two")
+           .unionByName(members.join(groups, "group").select("one", "two")).distinct().checkpoint())
+    close = lambda pairs: (pairs.filter("one.set <> two.set").filter(similar.possible("one", "two"))
+                           .select(F.col("one.set").alias("a"), F.col("two.set").alias("b")).distinct())
+    first = verified(close(met), members, similar).checkpoint()
+    closest = (first.groupBy("b").agg(F.min(F.struct("differing", "a"))["a"].alias("set"))
+               .join(members.select("set", F.col("one").alias("closer")), "set").select("b", "closer"))
+    second = met.join(closest, F.col("two.set") == F.col("b")).select("one", F.col("closer").alias("two"))
+    near = first.unionByName(verified(close(second), members, similar)).select("a", "b").checkpoint()
 
     joined = connected_components(near).select(F.col("node").alias("set"), "component")
-    placed = (members.select("set", "prefix", "own", "group").join(joined, "set", "left")
+    placed = (members.select("set", "prefix", "one", "group").join(joined, "set", "left")
               .withColumn("component", F.coalesce("component", "set"))
               .withColumn("unit", F.xxhash64("group", "component")).checkpoint())
-    alone = F.when(F.count(F.lit(1)) == 1, F.first("own.sketch"))
-    lists = (placed.groupBy("unit").agg(F.first("component").alias("component"), F.first("prefix").alias("prefix"),
-                                        F.struct(F.first("own.n").alias("n"), alone.alias("sketch")).alias("one"))
+    bits = lambda merged: F.struct(*(merged(f"one.sketch.{s}").alias(s) for s in SKETCH))
+    lists = (placed.groupBy("unit").agg(F.first("component").alias("component"), F.first("prefix").alias("prefix"), F.struct(
+                 F.first("one.n").alias("n"), bits(F.bit_and).alias("every"), bits(F.bit_or).alias("some")).alias("one"))
              .select("unit", "component", "one", F.explode("prefix").alias("gram")))
     main = (lists.groupBy("gram", "component").agg(F.count(F.lit(1)).alias("units"))
             .groupBy("gram").agg(F.max(F.struct("units", "component"))["component"].alias("main"), F.count(F.lit(1)).alias("parts"))
@@ -186,12 +202,12 @@ def set_links(sets: DataFrame, percent: int, folder: str) -> DataFrame:
     apart = lists.join(main, "gram").checkpoint()
     other = apart.select("gram", F.col("unit").alias("other"), F.col("component").alias("elsewhere"), F.col("one").alias("two"))
     pairs = (apart.filter("component <> main").join(other, "gram").filter("component <> elsewhere")
-             .filter(similar.possible("one", "two"))
+             .filter(similar.possible("one", "two", "every", "some"))
              .select(F.least("unit", "other").alias("unit"), F.greatest("unit", "other").alias("other")).distinct())
-    rest = (pairs.join(placed.select("unit", F.col("own").alias("one")), "unit")
-            .join(placed.select(F.col("unit").alias("other"), F.col("own").alias("two")), "other")
+    rest = (pairs.join(placed.select("unit", "one"), "unit")
+            .join(placed.select(F.col("unit").alias("other"), F.col("one").alias("two")), "other")
             .filter(similar.possible("one", "two")).select(F.col("one.set").alias("a"), F.col("two.set").alias("b")))
-    return near.unionByName(verified(rest, members, similar))
+    return near.unionByName(verified(rest, members, similar).select("a", "b"))
 
 
 def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5,
