@@ -22,22 +22,26 @@ from pyspark.sql import types as T
 # How byte-level BPE vocabularies of this family split a text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# A space that does not open a word of its own: such a text is tokenised in one go.
-LOOSE_SPACE = re.compile(r" (?:\s|\Z)")
+# White space as that pattern sees it.
+SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+LOOSE_SPACE = re.compile(rf"[{SPACE}](?:[{SPACE}]|\Z)")
+SPACE_AND_WORD = re.compile(rf"([{SPACE}]*)([^{SPACE}]*)")
 
 
 class WordTokens(dict):
     """Token ids (packed little-endian 32-bit) of words that follow a space, kept for reuse.
 
     A space before a non-space always starts a new token, so a text's tokens
-    are those of its space-separated words in turn. The store is emptied when
-    it holds `limit` words, which bounds its memory.
+    are those of its space-separated words in turn. Of several white-space
+    characters in a row, all but the last form a piece of their own; `encode_piece`
+    tokenises it whole, so runs of any length are safe. The store is emptied
+    when it holds `limit` words, which bounds its memory.
     """
 
-    def __init__(self, encode: Callable[[str], list[int]], special: dict[str, int], limit: int = 300_000,
-                 longest: int = 48):
+    def __init__(self, encode: Callable[[str], list[int]], encode_piece: Callable[[str], list[int]],
+                 special: dict[str, int], limit: int = 300_000, longest: int = 48):
         super().__init__()
-        self.encode, self.limit, self.longest = encode, limit, longest
+        self.encode, self.encode_piece, self.limit, self.longest = encode, encode_piece, limit, longest
         self.special = {mark: np.array([i], "<u4").tobytes() for mark, i in special.items()}
         self.marks = re.compile("(" + "|".join(map(re.escape, sorted(special, key=len, reverse=True))) + ")")
 
@@ -61,10 +65,21 @@ class WordTokens(dict):
 
     def plain(self, text: str) -> bytes:
         if LOOSE_SPACE.search(text):
-            return self.pack(text)
+            return b"".join(self.spaced(text))
         first, *words = text.split(" ")
         return self.pack(first) + b"".join(map(self.__getitem__, words))
 
+    def spaced(self, text: str) -> Iterator[bytes]:
+        for match in SPACE_AND_WORD.finditer(text):
+            space, word = match.groups()
+            before = space[:-1] if word else space
+            if before:
+                yield np.array(self.encode_piece(before), "<u4").tobytes()
+            if word and space.endswith(" "):
+                yield self[word]
+            elif word:
+                yield self.pack(space[-1:] + word)
+
 
 @lru_cache(maxsize=1)
 def word_tokens(ranks: bytes, special: tuple[tuple[str, int], ...] = ()) -> WordTokens:
@@ -72,8 +87,9 @@ def word_tokens(ranks: bytes, special: tuple[tuple[str, int], ...] = ()) -> Word
     import tiktoken
 
     merges = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
-    return WordTokens(tiktoken.Encoding("corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=merges,
-                                        special_tokens={}).encode_ordinary, dict(special))
+    encode = [tiktoken.Encoding("corpus", pat_str=pattern, mergeable_ranks=merges, special_tokens={}).encode_ordinary
+              for pattern in (SPLIT_PATTERN, r"(?s).+")]
+    return WordTokens(*encode, dict(special))
 
 
 class BestFit:

@@ -41,6 +41,17 @@ def test_packing_keeps_every_token_in_place(spark, rows):
     assert pieces.sequence_id.nunique() <= -(-pieces.length.sum() // 256) + 4
 
 
+def test_white_space_of_any_length_gives_the_vocabulary_s_own_tokens():
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    tokens = packing.word_tokens(queries.vocabulary(), tuple(queries.special_tokens().items()))
+    rng = random.Random(7)
+    parts = ["a", "The", "'s", " ", "  ", "\n", "\t", "\r\n", "\x1c", "\x85", "\xa0", "\u2003", "é", "12", ".", "🙂", "\u200b"]
+    texts = ["".join(rng.choices(parts, k=rng.randrange(12))) for _ in range(3000)]
+    texts += [f"b{space * 1_200_000}a" for space in (" ", "\n", "\t", " \n")]
+    for text in texts:
+        assert np.frombuffer(tokens.text(text), "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_best_fit_closes_the_fullest_first():
     packer = packing.BestFit(10, 2)
     assert [*packer.place("a", 7), *packer.place("b", 5)] == []
