@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 KINDS = ("email", "ip", "card", "phone", "url", "secret", "iban", "account")
 LOCAL_PART = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 DIGITS = frozenset("0123456789")
+SCHEME = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+")
 DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 IP = re.compile(r"([0-9]+)\.([0-9]+)\.([0-9]+)\.([0-9]+)")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
@@ -109,8 +110,10 @@ def find_personal_data(text: str) -> list[tuple[int, int, str]]:
                 take("phone", at, m.end(), 10 <= sum(c in DIGITS for c in m[0]) <= 15)
         elif kind == "url":
             start = at
-            while start > free["url"] and at - start < 12 and text[start - 1].isascii() and text[start - 1].isalpha():
+            while start > free["url"] and text[start - 1] in SCHEME:
                 start -= 1
+            while start < at and not text[start].isalpha():
+                start += 1
             if start < at and (m := URL_REST.match(text, at)):
                 take("url", start, m.end())
         elif last + 1 >= free[kind]:
@@ -118,8 +121,8 @@ def find_personal_data(text: str) -> list[tuple[int, int, str]]:
             if m and kind == "iban":
                 if end := iban_end(m[1]):
                     take(kind, m.start(1), m.start(1) + end)
-            elif m and (kind != "secret" or any(c in DIGITS for c in m[1])):
-                take(kind, m.start(1), m.end(1))
+            elif m:
+                take(kind, m.start(1), m.end(1), kind != "secret" or any(c in DIGITS for c in m[1]))
     order = {kind: i for i, kind in enumerate(KINDS)}
     return sorted(spans, key=lambda s: (s[0], order[s[2]]))
 
@@ -128,7 +131,9 @@ def personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     """(id, spans) per row: kind, start and end (exclusive, in code points) of all personal data in the whole text.
 
     Kinds: email, ip, card, phone, url, secret (after words like "token ="),
-    iban and account (after such words). A null or empty text has no spans.
+    iban and account (after such words). A null or empty text has no spans;
+    repeated rows are searched alike, and an empty table gives no rows. The
+    time a text takes is in proportion to its length.
     """
     table = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     span = pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())])
