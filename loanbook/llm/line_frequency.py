@@ -1,7 +1,7 @@
 """Quality rules on whole documents and on lines that a host repeats across documents.
 
-Lines are normalised and hashed; a line that occurs in more distinct documents
-of one host than allowed counts as boilerplate. Removing boilerplate must leave
+Lines are normalised and hashed; a line that occurs in a larger share of one
+host's distinct documents than allowed counts as boilerplate. Removing boilerplate must leave
 enough of a document, else it is rejected. Everything is built-in DataFrame
 functions. Texts are read once; after that only hashes and counts move, and
 lines are counted with partial sums, so a line that most documents share is
@@ -78,32 +78,34 @@ def profile(docs: DataFrame, id_col: str, text_col: str, host_col: str) -> DataF
 
 
 def judge_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", host_col: str = "source",
-                    most_documents: int = 20, least_left: float = 0.5, least_words: int = 50,
+                    most_documents: int = 20, most_share: float = 0.01, least_left: float = 0.5, least_words: int = 50,
                     most_repeated: float = 0.5) -> DataFrame:
     """One row per document: its counts, what boilerplate takes away, and whether it is kept.
 
     `base_failed`: fewer than `least_words` words, or more than `most_repeated`
     of them in repeated three-word runs. A line is boilerplate where more than
-    `most_documents` distinct texts of the same host contain it; exact copies
-    count as one text. A document is depleted, and not kept, when boilerplate
-    holds more than 1 - `least_left` of the words of its lines. Null hosts are
-    one host; a null text is empty and fails. Repeated rows are judged alike.
+    `most_share` of the host's distinct texts contain it, and more than
+    `most_documents` of them, so that a verdict does not depend on how much of
+    a host was collected; exact copies count as one text. A document is
+    depleted, and not kept, when boilerplate holds more than 1 - `least_left`
+    of the words of its lines. Null hosts are one host; a null text is empty
+    and fails. Repeated rows are judged alike; an empty table gives no rows.
     """
-    judged = verdicts(docs, id_col, text_col, host_col, most_documents, least_left, least_words, most_repeated)
+    judged = verdicts(docs, id_col, text_col, host_col, most_documents, most_share, least_left, least_words, most_repeated)
     return judged.select(F.col("id").alias(id_col), "n_words", "word_chars", "n_symbols", "n_dup_lines",
                          "n_repeat_words", "base_failed", "kept", F.col("removed_lines").cast("long"),
                          F.col("removed").alias("removed_words"))
 
 
 def remove_boilerplate(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", host_col: str = "source",
-                       most_documents: int = 20, least_left: float = 0.5, least_words: int = 50,
+                       most_documents: int = 20, most_share: float = 0.01, least_left: float = 0.5, least_words: int = 50,
                        most_repeated: float = 0.5) -> DataFrame:
     """The rows that judge_documents keeps, with the boilerplate lines taken out of their texts.
 
     All other lines and columns stay as they are. Equal texts of one host share
     one verdict, which meets the rows by a hash of the text.
     """
-    judged = verdicts(docs, id_col, text_col, host_col, most_documents, least_left, least_words, most_repeated)
+    judged = verdicts(docs, id_col, text_col, host_col, most_documents, most_share, least_left, least_words, most_repeated)
     kept = (judged.filter("kept").dropDuplicates(["host", "text_hash"])
             .select(F.col("host").alias("of_host"), F.col("text_hash").alias("of_text"), "boilerplate"))
     rows = docs.select(F.struct("*").alias("document"), F.col(host_col).alias("host"), F.col(text_col).alias("text"))
@@ -114,15 +116,17 @@ def remove_boilerplate(docs: DataFrame, id_col: str = "doc_id", text_col: str =
             .select(F.col("document").withField(f"`{text_col}`", F.col("text")).alias("document")).select("document.*"))
 
 
-def verdicts(docs: DataFrame, id_col: str, text_col: str, host_col: str, most_documents: int, least_left: float,
-             least_words: int, most_repeated: float) -> DataFrame:
+def verdicts(docs: DataFrame, id_col: str, text_col: str, host_col: str, most_documents: int, most_share: float,
+             least_left: float, least_words: int, most_repeated: float) -> DataFrame:
     """The profile of each row, the hashes of its boilerplate lines and whether it is kept."""
     known = profile(docs, id_col, text_col, host_col).checkpoint()
     texts = known.dropDuplicates(["host", "text_hash"])
+    hosts = texts.groupBy(F.col("host").alias("whole_host")).agg(F.count(F.lit(1)).alias("of_all"))
     frequent = (texts.select("host", F.explode(F.array_distinct(F.transform("lines", lambda line: line["hash"])))
                              .alias("hash"))
                 .groupBy("host", "hash").agg(F.count(F.lit(1)).alias("documents"))
                 .filter(F.col("documents") > most_documents)
+                .join(hosts, F.col("host").eqNullSafe(F.col("whole_host"))).filter(F.col("documents") > most_share * F.col("of_all"))
                 .select(F.col("host").alias("of_host"), F.col("hash").alias("of_hash")))
     lines = known.select("row", "host", F.explode("lines").alias("line"))
     removed = (lines.join(frequent, (F.col("line.hash") == F.col("of_hash")) & F.col("host").eqNullSafe(F.col("of_host")))

@@ -2,6 +2,7 @@
 
 import random
 import re
+import time
 from collections import Counter
 
 from loanbook.llm.licence_names import licence_names
@@ -79,6 +80,57 @@ def plain_spans(text):
                   for m in re.finditer(rule, text) if valid(m))
 
 
+def plain_line(line):
+    kept = re.sub(r"[^\W_]|[\W_]", lambda m: "0" if m[0].isdecimal() else m[0] if m[0].isalpha() else " ", line.lower())
+    return " ".join(kept.split())
+
+
+def test_verdicts_match_counting_lines_and_do_not_depend_on_corpus_size(spark):
+    """Made-up pages of lines that are more or less common on their host."""
+    rng = random.Random(8)
+    menu = [f"menu {chr(97 + i)} " + " ".join(f"item{chr(97 + j)}" for j in range(20)) for i in range(12)]
+
+    def pages(n, first):
+        own = lambda: " ".join("".join(rng.choices("abcdefgh", k=6)) for _ in range(rng.randrange(30, 90)))
+        return [(first + i, "\n".join([own(), *(line for k, line in enumerate(menu) if rng.random() < 0.5 ** k * 2)]),
+                 rng.choice(["a", "a", "a", None]), "clash", 0) for i in range(n)]
+
+    def judged(rows):
+        got = judge_documents(spark.createDataFrame(rows, SCHEMA), most_documents=3, most_share=0.1).collect()
+        return {r.doc_id: (r.kept, r.removed_lines) for r in got}
+
+    rows = pages(150, 0)
+    got = judged(rows)
+    for host in ("a", None):
+        own = [(i, [plain_line(line) for line in text.split("\n")]) for i, text, h, *_ in rows if h == host]
+        uses = Counter(line for _, lines in own for line in set(lines))
+        for i, lines in own:
+            removed = [line for line in lines if uses[line] > max(3, 0.1 * len(own))]
+            words = lambda part: sum(len(line.split()) for line in part)
+            counts = plain_counts(rows[i][1])
+            failed = counts[0] < 50 or 2 * counts[4] > counts[0]
+            assert got[i] == (not failed and 2 * words(removed) <= words(lines), len(removed))
+    assert len({kept for kept, _ in got.values()}) == 2
+    doubled = judged(rows + [(i + 1000, text.replace("\n", " again\n", 1), *rest) for i, text, *rest in rows])
+    assert {i: doubled[i][1] for i in got} == {i: n for i, (_, n) in got.items()}
+
+
+def test_time_of_personal_data_search_follows_the_length():
+    def seconds(unit, size):
+        start = time.process_time()
+        find_personal_data(unit * (size // len(unit)))
+        return time.process_time() - start
+
+    for unit in ("token=", "password:", "@", "a@", "://", "a://", "http", "+1", "+1(", "1", "1.", "1 ", "iban GB82 ", "account 1", "iban", "secret=a "):
+        assert seconds(unit, 400_000) < 0.5 + 12 * seconds(unit, 100_000), unit
+
+
+def test_schemes_are_found_whole():
+    text = "s3://bucket/key git+ssh://host/x 12https://a.b ://none averylongschemename://x"
+    assert [text[s:e] for s, e, kind in find_personal_data(text) if kind == "url"] == [
+        "s3://bucket/key", "git+ssh://host/x", "https://a.b", "averylongschemename://x"]
+
+
 def test_base_spans_match_plain_patterns():
     rng = random.Random(6)
     # Made-up fragments that touch and overlap one another; no real person's data.
