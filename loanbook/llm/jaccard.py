@@ -157,10 +157,10 @@ def rare_prefixes(sets: DataFrame, similar: Similarity, folder: str) -> DataFram
             .select("set", alone.alias("alone"), F.slice(F.sort_array("grams"), F.lit(1), left.cast("int"))["gram"].alias("prefix")))
 
 
-def verified(pairs: DataFrame, members: DataFrame, similar: Similarity) -> DataFrame:
+def verified(pairs: DataFrame, whole: DataFrame, similar: Similarity) -> DataFrame:
     """(a, b, differing) for the pairs (a, b) of set numbers whose whole sets are similar."""
-    both = (pairs.join(members.select(F.col("set").alias("a"), F.col("shingles").alias("of_a")), "a")
-            .join(members.select(F.col("set").alias("b"), F.col("shingles").alias("of_b")), "b")
+    both = (pairs.join(whole.select(F.col("set").alias("a"), F.col("shingles").alias("of_a")), "a")
+            .join(whole.select(F.col("set").alias("b"), F.col("shingles").alias("of_b")), "b")
             .select("a", "b", F.size(F.array_intersect("of_a", "of_b")).alias("shared"), (F.size("of_a") + F.size("of_b")).alias("both")))
     return (both.filter(similar.reached(F.col("shared"), F.col("both")))
             .select("a", "b", (F.col("both") - 2 * F.col("shared")).alias("differing")))
@@ -170,44 +170,50 @@ def set_links(sets: DataFrame, percent: int, folder: str) -> DataFrame:
     """Links (a, b) between similar sets that connect all sets which chains of similar ones connect."""
     similar = Similarity(percent)
     prefixes = stored(rare_prefixes(sets, similar, folder), f"{folder}/prefixes")
-    members = stored(sets.filter("shingles is not null").join(prefixes, "set").dropDuplicates(["set"])
-                     .select("set", "prefix", F.struct("alone", "set", "n", "sketch").alias("one"), "shingles",
-                             F.xxhash64("n", "prefix").alias("group")), f"{folder}/members")
+    wanted = stored(prefixes.select("set"), f"{folder}/wanted")
+    whole = stored(sets.filter("shingles is not null").join(wanted, "set", "left_semi").dropDuplicates(["set"])
+                   .select("set", "n", "sketch", "shingles"), f"{folder}/whole")
+    members = stored(prefixes.join(whole.drop("shingles"), "set").select(
+        "set", "alone", "prefix", F.struct("n", "sketch").alias("one"), F.xxhash64("n", "prefix").alias("group")), f"{folder}/members")
+
+    def close(pairs: DataFrame) -> DataFrame:
+        """The pairs (a, b) of sets that can be similar."""
+        one = members.select(F.col("set").alias("a"), "one")
+        return (pairs.filter("a <> b").join(one, "a").join(one.withColumnsRenamed({"a": "b", "one": "two"}), "b")
+                .filter(similar.possible("one", "two")).select("a", "b"))
 
     # The set with the fewest n-grams of its own is among those most like all others of a crowd. Whatever met it then
     # meets the set that is closest to it, which is often closer still to the middle of the crowd.
-    groups = members.groupBy("group").agg(F.min("one").alias("two"), F.first("prefix").alias("prefix"))
-    lists = groups.select(F.col("two").alias("one"), F.explode("prefix").alias("gram"))
-    met = (lists.join(lists.groupBy("gram").agg(F.min("one").alias("two")), "gram").select("one", "two")
-           .unionByName(members.join(groups, "group").select("one", "two")).distinct().checkpoint())
-    close = lambda pairs: (pairs.filter("one.set <> two.set").filter(similar.possible("one", "two"))
-                           .select(F.col("one.set").alias("a"), F.col("two.set").alias("b")).distinct())
-    first = verified(close(met), members, similar).checkpoint()
-    closest = (first.groupBy("b").agg(F.min(F.struct("differing", "a"))["a"].alias("set"))
-               .join(members.select("set", F.col("one").alias("closer")), "set").select("b", "closer"))
-    second = met.join(closest, F.col("two.set") == F.col("b")).select("one", F.col("closer").alias("two"))
-    near = first.unionByName(verified(close(second), members, similar)).select("a", "b").checkpoint()
+    groups = members.groupBy("group").agg(F.min(F.struct("alone", "set")).alias("head"), F.first("prefix").alias("prefix"))
+    lists = groups.select("head", F.explode("prefix").alias("gram"))
+    heads = lists.groupBy("gram").agg(F.min("head")["set"].alias("b"), F.count(F.lit(1)).alias("groups")).filter("groups > 1")
+    met = (lists.join(heads, "gram").select(F.col("head.set").alias("a"), "b")
+           .unionByName(members.join(groups, "group").select(F.col("set").alias("a"), F.col("head.set").alias("b")))
+           .distinct().checkpoint())
+    first = verified(close(met), whole, similar).checkpoint()
+    closest = first.groupBy("b").agg(F.min(F.struct("differing", "a"))["a"].alias("closer"))
+    second = met.join(closest, "b").select("a", F.col("closer").alias("b")).distinct()
+    near = first.unionByName(verified(close(second), whole, similar)).select("a", "b").checkpoint()
 
     joined = connected_components(near).select(F.col("node").alias("set"), "component")
-    placed = (members.select("set", "prefix", "one", "group").join(joined, "set", "left")
-              .withColumn("component", F.coalesce("component", "set"))
-              .withColumn("unit", F.xxhash64("group", "component")).checkpoint())
+    placed = stored(members.join(joined, "set", "left").withColumn("component", F.coalesce("component", "set"))
+                    .withColumn("unit", F.xxhash64("group", "component")).drop("alone", "group"), f"{folder}/placed")
     bits = lambda merged: F.struct(*(merged(f"one.sketch.{s}").alias(s) for s in SKETCH))
-    lists = (placed.groupBy("unit").agg(F.first("component").alias("component"), F.first("prefix").alias("prefix"), F.struct(
-                 F.first("one.n").alias("n"), bits(F.bit_and).alias("every"), bits(F.bit_or).alias("some")).alias("one"))
-             .select("unit", "component", "one", F.explode("prefix").alias("gram")))
+    units = placed.groupBy("unit").agg(F.struct(F.first("one.n").alias("n"), bits(F.bit_and).alias("every"),
+                                                bits(F.bit_or).alias("some")).alias("one"))
+    lists = (placed.groupBy("unit").agg(F.first("component").alias("component"), F.first("prefix").alias("prefix"))
+             .select("unit", "component", F.explode("prefix").alias("gram")))
     main = (lists.groupBy("gram", "component").agg(F.count(F.lit(1)).alias("units"))
             .groupBy("gram").agg(F.max(F.struct("units", "component"))["component"].alias("main"), F.count(F.lit(1)).alias("parts"))
             .filter("parts > 1").drop("parts"))
-    apart = lists.join(main, "gram").checkpoint()
+    apart = stored(lists.join(main, "gram"), f"{folder}/apart").join(units, "unit")
     other = apart.select("gram", F.col("unit").alias("other"), F.col("component").alias("elsewhere"), F.col("one").alias("two"))
     pairs = (apart.filter("component <> main").join(other, "gram").filter("component <> elsewhere")
              .filter(similar.possible("one", "two", "every", "some"))
              .select(F.least("unit", "other").alias("unit"), F.greatest("unit", "other").alias("other")).distinct())
-    rest = (pairs.join(placed.select("unit", "one"), "unit")
-            .join(placed.select(F.col("unit").alias("other"), F.col("one").alias("two")), "other")
-            .filter(similar.possible("one", "two")).select(F.col("one.set").alias("a"), F.col("two.set").alias("b")))
-    return near.unionByName(verified(rest, members, similar).select("a", "b"))
+    rest = (pairs.join(placed.select("unit", F.col("set").alias("a")), "unit")
+            .join(placed.select(F.col("unit").alias("other"), F.col("set").alias("b")), "other").select("a", "b"))
+    return near.unionByName(verified(close(rest), whole, similar).select("a", "b"))
 
 
 def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5,
