@@ -142,7 +142,11 @@ def loan_keys(staged_loans: DataFrame) -> DataFrame:
 
 def stage_repayments(raw: DataFrame, clean_loan_keys: DataFrame) -> DataFrame:
     """All five repayment rules; nothing is imputed here."""
-    kept = R.keep_first(raw, "transaction_id")
+    return flag_repayments(R.keep_first(raw, "transaction_id"), clean_loan_keys)
+
+
+def flag_repayments(kept: DataFrame, clean_loan_keys: DataFrame) -> DataFrame:
+    """Rules 2 to 5, on one row per transaction_id."""
     joined = R.flag_parent(kept, clean_loan_keys, "loan_id", "_has_loan")
     orphan = ~F.col("_has_loan")
     survivor = ~orphan & F.col("amount_paid").isNotNull()

@@ -406,21 +406,21 @@ def loan_updates_merge(spark: SparkSession, source_dir: str, batches: int = 4,
 
 def incremental_clean_repayments(spark: SparkSession, source_dir: str, batches: int = 6,
                                  state_dir: str | None = None) -> DataFrame:
-    """Clean the payments batch by batch in landing order; the accumulated table.
+    """Take in the payments batch by batch in landing order; the clean payments among all taken in.
 
-    Accepted payments and the last committed point live in `state_dir`, by
-    default one folder per source. A further call, or one after a stop, cleans
-    only payments that landed since.
+    Payments and the last committed point live in `state_dir`, by default one
+    folder per source. A further call, or one after a stop, takes in only
+    payments that landed since, and matches all of them with the clean loans
+    of now, so a payment that landed before its loan counts once the loan is
+    there.
     """
     raw = read_raw_tables(spark, source_dir)
-    state = state_dir or work_dir(spark, source_dir, "incremental_repayments", "state")
+    state = state_dir or work_dir(spark, source_dir, "incremental_repayments", "landed")
     done = INC.read_progress(spark, state).landed_until
-    points = [p for p in INC.landing_points(raw.repayments, batches) if done is None or p > done]
-    if points:
-        loans = write_table(C.clean_loans(raw.loans, raw.customers).select("loan_id"), f"{state}/loan_keys")
-        for point in points:
-            INC.clean_repayments_batch(spark, raw.repayments, loans, state, point)
-    return INC.accumulated_repayments(spark, state)
+    for point in INC.landing_points(raw.repayments, batches):
+        if done is None or point > done:
+            INC.take_in_repayments(spark, raw.repayments, state, point)
+    return INC.accumulated_repayments(spark, state, C.clean_loans(raw.loans, raw.customers).select("loan_id"))
 
 
 # ------------------------------------------------------------- estimates
@@ -439,10 +439,12 @@ def default_risk_model(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fit the written-off model on loans with known outcomes and score every active loan.
 
     The feature table is written once and read back, so the fitting passes
-    scan it instead of re-running the cleaning plan for every pass.
+    scan it instead of re-running the cleaning plan for every pass. A ranking
+    is only as good as what the loans' terms say about their outcome; on
+    generated test loans that is next to nothing.
     """
     features = write_table(RM.loan_features(_portfolio(spark, source_dir)),
-                           work_dir(spark, source_dir, "model", "loan_features"))
+                           fresh_dir(spark, source_dir, "model", "loan_features"))
     return RM.score_active(RM.train(features), features)
 
 

@@ -27,7 +27,7 @@ from pyspark.sql.utils import AnalysisException
 from loanbook.operators import rules as R
 from loanbook.plans import cleaning as C
 from loanbook.plans import feed as FD
-from loanbook.schemas import CLEAN_LOANS, CLEAN_REPAYMENTS, LOAN_UPDATES, column_names
+from loanbook.schemas import CLEAN_LOANS, LOAN_UPDATES, REPAYMENTS_RAW, column_names
 
 COMMIT_SCHEMA = T.StructType([
     T.StructField("batch", T.LongType()),
@@ -81,19 +81,15 @@ def _landed_between(df: DataFrame, after, until) -> DataFrame:
 
 # ------------------------------------------------------- clean repayments
 
-_FLAGS = [(rule, flag) for rule, flag in C.REPAYMENT_RULES if flag is not None]
-BATCH_SCHEMA = T.StructType(list(CLEAN_REPAYMENTS.fields) + [T.StructField("_kept", T.BooleanType())] + [
-    T.StructField(flag, T.BooleanType()) for _, flag in _FLAGS if flag != "_kept"])
+DUPLICATES, *_ROW_RULES = C.REPAYMENT_RULES
 
 
-def clean_repayments_batch(spark: SparkSession, raw_repayments: DataFrame, clean_loan_keys: DataFrame,
-                           state_dir: str, until) -> int:
-    """Clean the payments landed after the last committed point up to `until`; return the batch id.
+def take_in_repayments(spark: SparkSession, raw_repayments: DataFrame, state_dir: str, until) -> int:
+    """Store the payments landed after the last committed point up to `until`; return the batch id.
 
-    Rows are cleaned by the repayment rules against the clean loans; a
-    transaction accepted by an earlier batch is dropped as a duplicate. The
-    batch's rows are written once with their rule flags, and its rule counts,
-    read from what was written, go into its commit record.
+    Each transaction is stored once, by the first batch that has it, whatever
+    its loan: a payment may land before its loan does, so whether it is an
+    orphan is decided when the payments are read.
     """
     progress = read_progress(spark, state_dir)
     if progress.landed_until is not None and until <= progress.landed_until:
@@ -101,47 +97,43 @@ def clean_repayments_batch(spark: SparkSession, raw_repayments: DataFrame, clean
     batch = progress.last_batch + 1
     new_rows = _landed_between(raw_repayments, progress.landed_until, until)
     deduped = R.keep_first(new_rows, "transaction_id")
-    # Ids of this batch that an earlier batch already accepted. The history grows without
+    # Ids of this batch that an earlier batch already stored. The history grows without
     # bound while a batch is small, so the history is probed with the batch's ids (which
     # Spark may broadcast) and only the matches meet the batch in the anti join.
-    history = _batches(spark, state_dir, progress).filter(F.col("_kept")).select("transaction_id")
+    history = _stored_repayments(spark, state_dir, progress).select("transaction_id")
     repeated = history.join(deduped.select("transaction_id"), "transaction_id", "left_semi")
-    fresh = deduped.join(repeated, "transaction_id", "left_anti")
-    staged = C.stage_repayments(fresh, clean_loan_keys)
     path = _batch_dir(state_dir, "data", batch)
-    staged.select(*BATCH_SCHEMA.fieldNames()).write.mode("overwrite").parquet(path)
-    written = spark.read.schema(BATCH_SCHEMA).parquet(path)
-    counts_row = (written.agg(*[F.count_if(F.col(flag)).alias(rule) for rule, flag in _FLAGS],
-                              F.count(F.lit(1)).alias("_rows"))
-                  .withColumn("_raw", new_rows.select(F.count(F.lit(1))).scalar()).first())
-    counts = [(C.REPAYMENT_RULES[0][0], counts_row["_raw"] - counts_row["_rows"])]
-    counts += [(rule, counts_row[rule]) for rule, _ in _FLAGS]
-    _commit(spark, state_dir, batch, progress.landed_until, until, counts)
+    (deduped.join(repeated, "transaction_id", "left_anti").select(*REPAYMENTS_RAW.fieldNames())
+     .write.mode("overwrite").parquet(path))
+    stored = spark.read.schema(REPAYMENTS_RAW).parquet(path).count()
+    _commit(spark, state_dir, batch, progress.landed_until, until, [(DUPLICATES[0], new_rows.count() - stored)])
     return batch
 
 
-def _batches(spark: SparkSession, state_dir: str, progress: Progress) -> DataFrame:
-    """Flagged rows of the committed batches (empty when none)."""
-    full = T.StructType(list(BATCH_SCHEMA.fields) + [T.StructField("batch", T.IntegerType())])
+def _stored_repayments(spark: SparkSession, state_dir: str, progress: Progress) -> DataFrame:
+    """Raw payments of the committed batches, one row per transaction (empty when none)."""
+    full = T.StructType(list(REPAYMENTS_RAW.fields) + [T.StructField("batch", T.IntegerType())])
     data = _read_or_none(spark, os.path.join(state_dir, "data"), full)
     if data is None or progress.last_batch == 0:
-        return spark.createDataFrame([], BATCH_SCHEMA)
-    return data.filter(F.col("batch") <= progress.last_batch).select(*BATCH_SCHEMA.fieldNames())
+        return spark.createDataFrame([], REPAYMENTS_RAW)
+    return data.filter(F.col("batch") <= progress.last_batch).select(*REPAYMENTS_RAW.fieldNames())
 
 
-def accumulated_repayments(spark: SparkSession, state_dir: str) -> DataFrame:
-    """The clean payments of all committed batches."""
-    rows = _batches(spark, state_dir, read_progress(spark, state_dir))
-    return rows.filter(F.col("_kept")).select(*CLEAN_REPAYMENTS.fieldNames())
+def accumulated_repayments(spark: SparkSession, state_dir: str, clean_loan_keys: DataFrame) -> DataFrame:
+    """The clean payments of all committed batches, by the clean loans as they are now."""
+    stored = _stored_repayments(spark, state_dir, read_progress(spark, state_dir))
+    return C.clean_repayments_from(C.flag_repayments(stored, clean_loan_keys))
 
 
-def incremental_audit(spark: SparkSession, state_dir: str) -> DataFrame:
-    """Rule counts summed over committed batches."""
+def incremental_audit(spark: SparkSession, state_dir: str, clean_loan_keys: DataFrame) -> DataFrame:
+    """(rule, rows_affected) over all committed batches, by the clean loans as they are now."""
     commits = _read_or_none(spark, os.path.join(state_dir, "commits"))
     if commits is None:
         return spark.createDataFrame([], "rule string, rows_affected bigint")
-    return commits.filter(F.col("rule").isNotNull()).groupBy("rule").agg(
-        F.sum("rows_affected").cast("bigint").alias("rows_affected"))
+    removed = commits.filter(F.col("rule").isNotNull()).groupBy("rule").agg(F.sum("rows_affected").alias("rows_affected"))
+    stored = _stored_repayments(spark, state_dir, read_progress(spark, state_dir))
+    counts = C.flag_repayments(stored, clean_loan_keys).agg(*(F.count_if(F.col(flag)).alias(rule) for rule, flag in _ROW_RULES))
+    return removed.unionByName(counts.unpivot([], [rule for rule, _ in _ROW_RULES], "rule", "rows_affected"))
 
 
 # ------------------------------------------------------------ feed merge

@@ -39,22 +39,21 @@ def _latest_per_key(spark: SparkSession, output_dir: str, keys: list[str]) -> Da
 
 # ---------------------------------------------------- monthly collections
 
-def start_monthly_collections(spark: SparkSession, landing_dir: str, clean_loan_keys: DataFrame,
-                              checkpoint_dir: str, output_dir: str, files_per_batch: int = 1,
-                              available_now: bool = True) -> StreamingQuery:
-    """Stream raw payments, clean them against the clean loans and keep per (month, loan) totals.
+def start_monthly_collections(spark: SparkSession, landing_dir: str, checkpoint_dir: str, output_dir: str,
+                              files_per_batch: int = 1, available_now: bool = True) -> StreamingQuery:
+    """Stream raw payments and keep totals per (month, loan).
 
     A transaction counts once however often it is posted (stateful
-    deduplication on transaction_id). Orphans and null amounts are dropped,
-    negative amounts made positive, and a bad payment date gives the null
-    month. Totals per (month, loan) are kept in the state store and each
-    micro-batch emits the pairs it changed.
+    deduplication on transaction_id). Null amounts are dropped, negative ones
+    made positive, and a bad payment date gives the null month. Totals are kept
+    for every loan id, known or not, because a payment may land before its
+    loan; they meet the clean loans when they are read. Each micro-batch emits
+    the pairs it changed.
     """
     raw = (spark.readStream.schema(REPAYMENTS_RAW).option("maxFilesPerTrigger", files_per_batch)
            .parquet(landing_dir))
     deduped = raw.dropDuplicates(["transaction_id"])
-    kept = (deduped.join(clean_loan_keys.select("loan_id"), "loan_id", "left_semi")
-            .filter(F.col("amount_paid").isNotNull()))
+    kept = deduped.filter(F.col("amount_paid").isNotNull())
     per_pair = (kept.groupBy(month_label(R.parse_date("payment_date")).alias("month"), "loan_id")
                 .agg(F.sum(R.absolute("amount_paid")).cast(MONEY_SUM).alias("collected")))
     writer = (per_pair.writeStream.outputMode("update").option("checkpointLocation", checkpoint_dir)
@@ -63,9 +62,10 @@ def start_monthly_collections(spark: SparkSession, landing_dir: str, clean_loan_
     return writer.start()
 
 
-def monthly_collections_from_stream(spark: SparkSession, output_dir: str) -> DataFrame:
-    """Current totals per payment month: collected money and exact distinct loans touched."""
-    pairs = _latest_per_key(spark, output_dir, ["month", "loan_id"])
+def monthly_collections_from_stream(spark: SparkSession, output_dir: str, clean_loan_keys: DataFrame) -> DataFrame:
+    """Current totals per payment month over the clean loans: collected money and exact distinct loans touched."""
+    pairs = (_latest_per_key(spark, output_dir, ["month", "loan_id"])
+             .join(clean_loan_keys.select("loan_id"), "loan_id", "left_semi"))
     return (pairs.groupBy(F.col("month").alias("collection_month"))
             .agg(F.sum("collected").cast(MONEY_SUM).alias("total_collected"),
                  F.count(F.lit(1)).alias("loans_touched"))
@@ -74,10 +74,9 @@ def monthly_collections_from_stream(spark: SparkSession, output_dir: str) -> Dat
 
 # ---------------------------------------------------------- bucket counts
 
-def start_loan_state(spark: SparkSession, landing_dir: str, clean_loan_keys: DataFrame,
-                     checkpoint_dir: str, output_dir: str, files_per_batch: int = 1,
-                     available_now: bool = True) -> StreamingQuery:
-    """Stream the status feed and keep each clean loan's applying update in the state store.
+def start_loan_state(spark: SparkSession, landing_dir: str, checkpoint_dir: str, output_dir: str,
+                     files_per_batch: int = 1, available_now: bool = True) -> StreamingQuery:
+    """Stream the status feed and keep each loan's applying update in the state store, whether the loan is known yet or not.
 
     The applying update is the maximum by (as_of_date, landed_at,
     _ingest_seq), so an older month end landing late never overrides a newer
@@ -85,8 +84,7 @@ def start_loan_state(spark: SparkSession, landing_dir: str, clean_loan_keys: Dat
     """
     feed = (spark.readStream.schema(LOAN_UPDATES).option("maxFilesPerTrigger", files_per_batch)
             .parquet(landing_dir))
-    known = feed.join(clean_loan_keys.select("loan_id"), "loan_id", "left_semi")
-    latest = known.groupBy("loan_id").agg(F.max(F.struct(
+    latest = feed.groupBy("loan_id").agg(F.max(F.struct(
         "as_of_date", "landed_at", "_ingest_seq", "days_past_due", "loan_status")).alias("u"))
     writer = (latest.select("loan_id", "u.*").writeStream.outputMode("update")
               .option("checkpointLocation", checkpoint_dir).foreachBatch(_batch_writer(output_dir)))

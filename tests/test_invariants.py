@@ -64,19 +64,18 @@ def test_incremental_cleaning_survives_a_stop_and_any_split(spark, source):
     loans = C.clean_loans(raw.loans, raw.customers).select("loan_id")
     state = fresh_dir(spark, source, "test_incremental")
     points = INC.landing_points(raw.repayments, 3)
-    INC.clean_repayments_batch(spark, raw.repayments, loans, state, points[0])
+    INC.take_in_repayments(spark, raw.repayments, state, points[0])
     # A stop after writing batch 2's rows but before its commit: the rows are written, no commit record.
     progress = INC.read_progress(spark, state)
     half = INC._landed_between(raw.repayments, progress.landed_until, points[1])
-    (C.stage_repayments(half, loans).select(*INC.BATCH_SCHEMA.fieldNames())
-     .write.mode("overwrite").parquet(INC._batch_dir(state, "data", 2)))
-    assert INC.accumulated_repayments(spark, state).count() < q.clean_repayments(spark, source).count()
+    half.write.mode("overwrite").parquet(INC._batch_dir(state, "data", 2))
+    assert INC.accumulated_repayments(spark, state, loans).count() < q.clean_repayments(spark, source).count()
     for point in points:
-        INC.clean_repayments_batch(spark, raw.repayments, loans, state, point)
-    INC.clean_repayments_batch(spark, raw.repayments, loans, state, points[-1])
-    assert_same_rows(INC.accumulated_repayments(spark, state).collect(),
+        INC.take_in_repayments(spark, raw.repayments, state, point)
+    INC.take_in_repayments(spark, raw.repayments, state, points[-1])
+    assert_same_rows(INC.accumulated_repayments(spark, state, loans).collect(),
                      q.clean_repayments(spark, source).collect())
-    audit = {r.rule: r.rows_affected for r in INC.incremental_audit(spark, state).collect()}
+    audit = {r.rule: r.rows_affected for r in INC.incremental_audit(spark, state, loans).collect()}
     report = {r.rule: r.rows_affected for r in q.quality_report(spark, source).collect() if r.table == "repayments"}
     assert audit == report
 

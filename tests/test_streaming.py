@@ -40,13 +40,13 @@ def test_collections_stream_resumes_after_a_stop(spark, source):
     slices = list(_slices(read_raw(spark, source, "repayments_raw"), 4))
     for part in slices[:2]:
         part.coalesce(1).write.mode("append").parquet(landing)
-    S.start_monthly_collections(spark, landing, loans, ckpt, out).awaitTermination()
+    S.start_monthly_collections(spark, landing, ckpt, out).awaitTermination()
     # Payments double-posted across the stop must still count once.
     slices[1].limit(50).coalesce(1).write.mode("append").parquet(landing)
     for part in slices[2:]:
         part.coalesce(1).write.mode("append").parquet(landing)
-    S.start_monthly_collections(spark, landing, loans, ckpt, out).awaitTermination()
-    assert_same_rows(S.monthly_collections_from_stream(spark, out).collect(),
+    S.start_monthly_collections(spark, landing, ckpt, out).awaitTermination()
+    assert_same_rows(S.monthly_collections_from_stream(spark, out, loans).collect(),
                      q.sql_monthly_collections(spark, source).collect())
 
 
@@ -59,9 +59,9 @@ def test_bucket_stream_resumes_after_a_stop(spark, source):
     # Land the newest slice first: an older month end landing later must not override it.
     for part in (slices[2], slices[0]):
         part.coalesce(1).write.mode("append").parquet(landing)
-    S.start_loan_state(spark, landing, loans, ckpt, out).awaitTermination()
+    S.start_loan_state(spark, landing, ckpt, out).awaitTermination()
     slices[1].coalesce(1).write.mode("append").parquet(landing)
-    S.start_loan_state(spark, landing, loans, ckpt, out).awaitTermination()
+    S.start_loan_state(spark, landing, ckpt, out).awaitTermination()
     merged = q.loan_updates_merge(spark, source)
     from loanbook.plans.metrics import delinquency_by_bucket
     assert_same_rows(S.bucket_counts_from_stream(spark, loans, out).collect(),
