@@ -710,7 +710,8 @@ WHERE m.loan_status = 'Active' AND m.days_past_due > 0
 GROUP BY 1, 2, 3 ORDER BY worst_dpd DESC, overdue_principal DESC, c.customer_id
 """
 
-COLLECTION_EFFICIENCY_BY_MONTH_SQL = CLEAN_TABLES_CTE + f""",
+# The instalments of clean loans, one row each, before closures.
+INSTALMENTS_CTE = """,
 closed AS (
     SELECT loan_id, date_trunc('month', closed_on) AS closed_month FROM (
         SELECT *, row_number() OVER (PARTITION BY loan_id ORDER BY landed_at DESC, _ingest_seq DESC) AS rn
@@ -724,7 +725,10 @@ terms AS (
 instalments AS (
     SELECT t.loan_id, lent + to_months(CAST(k.k AS INTEGER)) AS month, (2 * cents + n) // (2 * n) AS cents
     FROM terms t, LATERAL (SELECT unnest(range(1, t.n + 1)) AS k) k
-),
+)
+"""
+
+COLLECTION_EFFICIENCY_BY_MONTH_SQL = CLEAN_TABLES_CTE + INSTALMENTS_CTE + f""",
 due AS (
     SELECT i.month, sum(i.cents) / 100.0 AS due FROM instalments i LEFT JOIN closed c ON c.loan_id = i.loan_id
     WHERE c.closed_month IS NULL OR i.month <= c.closed_month GROUP BY i.month
@@ -776,3 +780,123 @@ SELECT t.as_of_date, t.segment, t.active_loans, t.late AS delinquent_loans, t.ex
 FROM trend t LEFT JOIN trend b ON b.segment = t.segment AND b.as_of_date = last_day(t.as_of_date - INTERVAL 1 MONTH)
 ORDER BY t.segment, t.as_of_date
 """
+
+OVERDUE_CUSTOMERS_BY_STATE_SQL = f"""
+SELECT state, count(*) AS overdue_customers, sum(overdue_loans), sum(overdue_principal) AS money, max(worst_dpd)
+FROM ({OVERDUE_CUSTOMERS_SQL}) GROUP BY state ORDER BY money DESC, state ASC NULLS FIRST
+"""
+
+# Every instalment owed, closures taken into account, with its due date and place.
+OWED_CTE = INSTALMENTS_CTE + """,
+owed AS (
+    SELECT i.loan_id, i.month, last_day(i.month) AS due_on, i.cents,
+           sum(i.cents) OVER (PARTITION BY i.loan_id ORDER BY i.month) AS cents_so_far
+    FROM instalments i LEFT JOIN closed c ON c.loan_id = i.loan_id WHERE c.closed_month IS NULL OR i.month <= c.closed_month
+)
+"""
+
+DPD_FROM_PAYMENTS_SQL = CLEAN_TABLES_CTE + FEED_CTE + OWED_CTE + """,
+days AS (
+    SELECT loan_id, coalesce(payment_date, DATE '2026-03-31') AS paid_on, sum(amount_paid * 100) AS cents FROM clean_repayments
+    WHERE coalesce(payment_date, DATE '2026-03-31') <= DATE '2026-03-31' GROUP BY 1, 2
+),
+running AS (SELECT *, sum(cents) OVER (PARTITION BY loan_id ORDER BY paid_on) AS cents_so_far FROM days),
+covered AS (
+    SELECT o.loan_id, o.due_on, o.cents, CASE WHEN o.cents_so_far = 0 THEN o.due_on ELSE min(r.paid_on) END AS covered_on
+    FROM owed o LEFT JOIN running r ON r.loan_id = o.loan_id AND r.cents_so_far >= o.cents_so_far
+    WHERE o.due_on <= DATE '2026-03-31' GROUP BY o.loan_id, o.due_on, o.cents, o.cents_so_far
+),
+totals AS (SELECT loan_id, sum(cents) AS cents FROM days GROUP BY 1)
+SELECT c.loan_id, count(*) AS instalments_due, greatest(sum(c.cents) - coalesce(any_value(t.cents), 0), 0) / 100.0,
+       coalesce(max(DATE '2026-03-31' - c.due_on) FILTER (WHERE c.covered_on IS NULL), 0) AS payment_dpd,
+       greatest(0, max(coalesce(c.covered_on, DATE '2026-03-31') - c.due_on)) AS worst_dpd, any_value(m.days_past_due)
+FROM covered c JOIN merged m ON m.loan_id = c.loan_id LEFT JOIN totals t ON t.loan_id = c.loan_id
+WHERE m.loan_status = 'Active' GROUP BY c.loan_id
+"""
+
+BROKEN_PROMISES_SQL = CLEAN_TABLES_CTE + FEED_CTE + OWED_CTE + """,
+last_paid AS (
+    SELECT loan_id, max(payment_date) AS paid_on FROM clean_repayments
+    WHERE amount_paid > 0 AND payment_date <= DATE '2026-03-31' GROUP BY 1
+)
+SELECT m.loan_id, m.customer_id, p.paid_on, datediff('month', p.paid_on, DATE '2026-03-31') AS months_since_payment,
+       count(*) AS instalments_since, sum(o.cents) / 100.0 AS due_since
+FROM merged m JOIN last_paid p ON p.loan_id = m.loan_id JOIN owed o ON o.loan_id = m.loan_id
+WHERE m.loan_status = 'Active' AND o.month > p.paid_on AND o.month <= DATE '2026-03-31'
+GROUP BY 1, 2, 3, 4 ORDER BY due_since DESC, m.loan_id
+"""
+
+LOAN_STATEMENTS_SQL = CLEAN_TABLES_CTE + OWED_CTE + """,
+entries AS (
+    SELECT loan_id, month, cents AS due, 0 AS paid FROM owed
+    UNION ALL
+    SELECT loan_id, date_trunc('month', payment_date), 0, amount_paid * 100 FROM clean_repayments
+    WHERE payment_date IS NOT NULL AND loan_id IN (SELECT loan_id FROM clean_loans WHERE disbursement_date IS NOT NULL)
+),
+spans AS (SELECT loan_id, min(month) AS first FROM entries GROUP BY 1),
+months AS (
+    SELECT s.loan_id, m.month FROM spans s, LATERAL (SELECT unnest(generate_series(s.first, DATE '2026-03-01', INTERVAL 1 MONTH)) AS month) m
+),
+sums AS (
+    SELECT m.loan_id, m.month, coalesce(sum(e.due), 0) AS due, coalesce(sum(e.paid), 0) AS paid
+    FROM months m LEFT JOIN entries e ON e.loan_id = m.loan_id AND e.month = m.month GROUP BY 1, 2
+),
+balances AS (SELECT *, sum(due - paid) OVER (PARTITION BY loan_id ORDER BY month) AS closing FROM sums)
+SELECT loan_id, strftime(month, '%Y-%m'), (closing - due + paid) / 100.0, due / 100.0, paid / 100.0, closing / 100.0 FROM balances
+"""
+
+WRITE_OFF_SURVIVAL_SQL = CLEAN_TABLES_CTE + """,
+notices AS (
+    SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY loan_id ORDER BY landed_at DESC, _ingest_seq DESC) AS rn
+                   FROM loan_closures) WHERE rn = 1
+),
+ages AS (
+    SELECT l.loan_type, coalesce(n.closed_on <= DATE '2026-03-31' AND n.loan_status = 'Written Off', false) AS lost,
+           datediff('month', l.disbursement_date, CASE WHEN n.closed_on <= DATE '2026-03-31' THEN n.closed_on
+                                                       ELSE DATE '2026-03-31' END) AS age
+    FROM clean_loans l LEFT JOIN notices n ON n.loan_id = l.loan_id
+    WHERE l.disbursement_date IS NOT NULL AND (n.loan_id IS NULL OR n.closed_on IS NOT NULL)
+),
+losses AS (SELECT loan_type, age, count(*) AS written_off FROM ages WHERE lost AND age >= 0 GROUP BY 1, 2),
+risks AS (
+    SELECT w.loan_type, w.age, w.written_off, count(*) AS at_risk FROM losses w
+    JOIN ages a ON a.loan_type IS NOT DISTINCT FROM w.loan_type AND a.age >= w.age GROUP BY 1, 2, 3
+)
+SELECT r.loan_type, r.age, r.at_risk, r.written_off, 100 * product(1 - e.written_off / e.at_risk) AS survival_pct
+FROM risks r JOIN risks e ON e.loan_type IS NOT DISTINCT FROM r.loan_type AND e.age <= r.age GROUP BY 1, 2, 3, 4
+"""
+
+LOAN_STATE_AT_PAYMENT_SQL = CLEAN_TABLES_CTE + HELD_CTE + """
+SELECT r.transaction_id, r.loan_id, r.payment_date, r.amount_paid, h.as_of_date,
+       CASE WHEN h.days_past_due < 0 THEN 0 ELSE h.days_past_due END, h.loan_status
+FROM clean_repayments r LEFT JOIN held h ON h.loan_id = r.loan_id AND h.as_of_date = (
+    SELECT max(as_of_date) FROM held b WHERE b.loan_id = r.loan_id AND b.as_of_date < r.payment_date)
+"""
+
+ORPHAN_KEY_REPAIRS_SQL = CLEAN_TABLES_CTE + """,
+orphans AS (
+    SELECT 'loans' AS "table", customer_id AS key, count(*) AS n FROM l_flagged
+    WHERE is_orphan AND customer_id IS NOT NULL GROUP BY 2
+    UNION ALL
+    SELECT 'repayments', loan_id, count(*) FROM r_flagged WHERE is_orphan AND loan_id NOT IN (SELECT loan_id FROM loans_raw) GROUP BY 2
+),
+keys AS (SELECT 'loans' AS "table", customer_id AS key FROM clean_customers UNION ALL SELECT 'repayments', loan_id FROM clean_loans),
+near AS (
+    SELECT o."table", o.key, levenshtein(lower(o.key), lower(k.key)) AS distance, count(*) AS candidates, min(k.key) AS first
+    FROM orphans o JOIN keys k ON k."table" = o."table" AND abs(length(o.key) - length(k.key)) <= 1
+    WHERE levenshtein(lower(o.key), lower(k.key)) <= 1 GROUP BY 1, 2, 3
+),
+best AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY "table", key ORDER BY distance) AS rn FROM near) WHERE rn = 1)
+SELECT o."table", o.key, o.n, b.distance, coalesce(b.candidates, 0), CASE WHEN b.candidates = 1 THEN b.first END
+FROM orphans o LEFT JOIN best b ON b."table" = o."table" AND b.key = o.key
+"""
+
+PAYMENT_AUDIT_SAMPLE_SQL = CLEAN_TABLES_CTE + """,
+ends AS (
+    SELECT *, CAST(sum(amount_paid) OVER (ORDER BY transaction_id) * 100 AS HUGEINT) AS until,
+           CAST(amount_paid * 100 AS HUGEINT) AS cents FROM clean_repayments
+),
+points AS (SELECT (2 * k + 1) * (SELECT max(until) FROM ends) AS p FROM (SELECT unnest(range(1000)) AS k))
+SELECT e.transaction_id, e.loan_id, e.payment_date, e.amount_paid, count(*) AS hits
+FROM ends e JOIN points ON p > 2000 * (e.until - e.cents) AND p <= 2000 * e.until GROUP BY 1, 2, 3, 4
+"""

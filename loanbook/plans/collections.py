@@ -35,33 +35,49 @@ def overdue_customers(loans: DataFrame, customers: DataFrame, repayments: DataFr
             .orderBy(F.desc("worst_dpd"), F.desc("overdue_principal"), "customer_id"))
 
 
+def overdue_by_state(overdue: DataFrame) -> DataFrame:
+    """Overdue customers and money at risk per state as stored, most money first; a missing state is a group."""
+    return (overdue.groupBy("state")
+            .agg(F.count(F.lit(1)).alias("overdue_customers"), F.sum("overdue_loans").alias("overdue_loans"),
+                 money_sum("overdue_principal").alias("overdue_principal"), F.max("worst_dpd").alias("worst_dpd"))
+            .orderBy(F.desc("overdue_principal"), F.asc_nulls_first("state")))
+
+
 def month_number(date: str) -> Column:
     """Calendar months since year 0 as a long."""
     return (F.year(date) * 12 + F.month(date) - 1).cast("bigint")
 
 
 def latest_closures(closures: DataFrame) -> DataFrame:
-    """(loan_id, closed_on) of each loan's notice that landed last, then was received last; closed_on may be null."""
-    latest = F.max_by("closed_on", F.struct("landed_at", "_ingest_seq"))
-    return closures.groupBy("loan_id").agg(latest.alias("closed_on"))
+    """(loan_id, closed_on, ended_as) of each loan's notice that landed last, then was received last; either may be null."""
+    latest = F.max_by(F.struct("closed_on", F.col("loan_status").alias("ended_as")), F.struct("landed_at", "_ingest_seq"))
+    return closures.groupBy("loan_id").agg(latest.alias("notice")).select("loan_id", "notice.*")
 
 
-def instalment_changes(loans: DataFrame, closures: DataFrame) -> DataFrame:
-    """(month, change): by how much the instalments due in a month differ from the month before.
+def instalment_terms(loans: DataFrame, closures: DataFrame) -> DataFrame:
+    """(loan_id, instalment, lent, last) of every loan that owes instalments.
 
     A loan owes principal / tenor, to the cent, in each of the `tenor` months
-    after its disbursement month, but nothing after the month it closed in. It
-    enters with its first instalment and leaves after its last, so the rows do
-    not multiply with the length of a loan.
+    after its disbursement month `lent`, but nothing after the month it closed
+    in: `last` is the month of its last instalment.
     """
     months = F.greatest(F.lit(1).cast("bigint"), F.floor("tenor_months"))
     instalment = F.round(F.col("principal_amount") / months.cast("decimal(10,0)"), 2).cast("decimal(18,2)")
-    owing = (loans.filter(F.col("disbursement_date").isNotNull() & F.col("tenor_months").isNotNull())
-             .join(latest_closures(closures), "loan_id", "left")
-             .select(instalment.alias("instalment"), month_number("disbursement_date").alias("lent"),
-                     months.alias("months"), month_number("closed_on").alias("closed"))
-             .withColumn("last", F.least(F.col("lent") + F.col("months"), "closed"))
-             .filter(F.col("last") > F.col("lent")))
+    return (loans.filter(F.col("disbursement_date").isNotNull() & F.col("tenor_months").isNotNull())
+            .join(latest_closures(closures), "loan_id", "left")
+            .select("loan_id", instalment.alias("instalment"), month_number("disbursement_date").alias("lent"),
+                    months.alias("months"), month_number("closed_on").alias("closed"))
+            .withColumn("last", F.least(F.col("lent") + F.col("months"), "closed"))
+            .filter(F.col("last") > F.col("lent")).drop("months", "closed"))
+
+
+def instalment_changes(loans: DataFrame, closures: DataFrame) -> DataFrame:
+    """(month, change): by how much the instalments due in a month differ from the month before.
+
+    A loan enters with its first instalment and leaves after its last, so the
+    rows do not multiply with the length of a loan.
+    """
+    owing = instalment_terms(loans, closures)
     return (owing.select(F.inline(F.array(
                 F.struct((F.col("lent") + 1).alias("month"), F.col("instalment").alias("change")),
                 F.struct((F.col("last") + 1).alias("month"), (-F.col("instalment")).alias("change")))))

@@ -45,6 +45,19 @@ def loan_status_history(updates: DataFrame, clean_loans: DataFrame) -> DataFrame
             .drop("_period"))
 
 
+def loan_state_at_payment(repayments: DataFrame, updates: DataFrame, clean_loans: DataFrame) -> DataFrame:
+    """Each payment with what the feed says about its loan at the last month end before it.
+
+    A loan's month ends, a handful a year, travel as one array, so each payment
+    meets one row and a loan with very many payments can be split over tasks.
+    """
+    state = F.struct("as_of_date", floor_at_zero("days_past_due").alias("days_past_due"), "loan_status")
+    states = held_updates(updates, clean_loans).groupBy("loan_id").agg(F.collect_list(state).alias("states"))
+    last = F.array_max(F.filter("states", lambda s: s["as_of_date"] < F.col("payment_date")))
+    return (repayments.join(states, "loan_id", "left").withColumn("state", last)
+            .select("transaction_id", "loan_id", "payment_date", "amount_paid", "state.*"))
+
+
 def segment_delinquency_trend(updates: DataFrame, clean_loans: DataFrame, customers: DataFrame) -> DataFrame:
     """Delinquency per customer segment at each month end of the feed, beside the month before.
 

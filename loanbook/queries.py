@@ -18,17 +18,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanbook.plans import approx as AP
+from loanbook.plans import arrears as AR
 from loanbook.plans import audit as A
 from loanbook.plans import cleaning as C
 from loanbook.plans import collections as CO
 from loanbook.plans import dashboard as D
 from loanbook.plans import feed as FD
 from loanbook.plans import feed_history as FH
+from loanbook.plans import key_repair as KR
 from loanbook.plans import jobs as J
 from loanbook.plans import metrics as M
 from loanbook.plans import report as RP
 from loanbook.plans import risk_model as RM
 from loanbook.plans import sql_metrics as Q
+from loanbook.plans.audit_sample import payment_audit_sample as draw_payments
 from loanbook.portfolio import Portfolio
 from loanbook.schemas import CLEAN_LOANS
 from loanbook.sources.csv import read_csv_table, write_csv
@@ -38,6 +41,7 @@ from loanbook.sources.workspace import fresh_dir, work_dir
 from loanbook.streaming import incremental as INC
 
 DEFAULT_KNOWN_AT = dt.datetime(2026, 1, 15, 0, 0, 0)
+REPORTING_DATE = dt.date(2026, 3, 31)
 
 
 def _staged(spark: SparkSession, source_dir: str) -> C.Staged:
@@ -529,3 +533,59 @@ def segment_delinquency_trend(spark: SparkSession, source_dir: str) -> DataFrame
     """Delinquency per segment at each month end, beside the month before."""
     p = _portfolio(spark, source_dir)
     return FH.segment_delinquency_trend(_updates(spark, source_dir), p.loans, p.customers)
+
+
+def _closures(spark: SparkSession, source_dir: str) -> DataFrame:
+    return read_raw(spark, source_dir, "loan_closures")
+
+
+def overdue_customers_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Overdue customers and money at risk per state, for planning field visits."""
+    return CO.overdue_by_state(overdue_customers(spark, source_dir))
+
+
+def dpd_from_payments(spark: SparkSession, source_dir: str, as_of: dt.date = REPORTING_DATE) -> DataFrame:
+    """Days past due worked out from what was due and paid, beside the recorded figure."""
+    p = _portfolio(spark, source_dir)
+    merged = FD.merge_updates(p.loans, _updates(spark, source_dir))
+    return AR.dpd_from_payments(merged, p.repayments, _closures(spark, source_dir), as_of)
+
+
+def broken_promises(spark: SparkSession, source_dir: str, as_of: dt.date = REPORTING_DATE) -> DataFrame:
+    """Active loans whose payments stopped, with what fell due since."""
+    p = _portfolio(spark, source_dir)
+    merged = FD.merge_updates(p.loans, _updates(spark, source_dir))
+    return AR.broken_promises(merged, p.repayments, _closures(spark, source_dir), as_of)
+
+
+def loan_statements(spark: SparkSession, source_dir: str, last_month: str = "2026-03") -> DataFrame:
+    """Monthly account statement of every loan."""
+    p = _portfolio(spark, source_dir)
+    return AR.loan_statements(p.loans, p.repayments, _closures(spark, source_dir), last_month)
+
+
+def write_off_survival(spark: SparkSession, source_dir: str, as_of: dt.date = REPORTING_DATE) -> DataFrame:
+    """Share of loans not yet written off by loan type and months since disbursement."""
+    return AR.write_off_survival(_loans(spark, source_dir), _closures(spark, source_dir), as_of)
+
+
+def loan_state_at_payment(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each payment with its loan's days past due and status at the month end before it."""
+    p = _portfolio(spark, source_dir)
+    return FH.loan_state_at_payment(p.repayments, _updates(spark, source_dir), p.loans)
+
+
+def orphan_key_repairs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Existing customers and loans at most one typing error away from the unknown keys of orphans."""
+    staged = _staged(spark, source_dir)
+    clean = staged.portfolio()
+    unknown_loans = A.orphan_repayments(staged).filter("reason = 'unknown_loan'")
+    return (KR.key_repairs(A.orphan_loans(staged).select(F.col("customer_id").alias("key")),
+                           clean.customers.select(F.col("customer_id").alias("key"))).select(F.lit("loans").alias("table"), "*")
+            .unionByName(KR.key_repairs(unknown_loans.select(F.col("loan_id").alias("key")),
+                                        clean.loans.select(F.col("loan_id").alias("key"))).select(F.lit("repayments").alias("table"), "*")))
+
+
+def payment_audit_sample(spark: SparkSession, source_dir: str, n: int = 1000, start: float = 0.5) -> DataFrame:
+    """Payments drawn for an audit in proportion to their money."""
+    return draw_payments(_portfolio(spark, source_dir).repayments, n, start)
