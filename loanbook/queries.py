@@ -8,6 +8,9 @@ and return what they wrote, read back.
 
 Metrics are computed from the raw tables in one plan: the cleaning rules are
 part of it, and Catalyst prunes every rule whose columns a metric does not use.
+To clean once and read many times, give metrics the folder that a cleaning run
+wrote instead; tables the run does not write, such as loan_updates, are read
+from the same folder where a metric needs them.
 """
 
 from __future__ import annotations
@@ -36,7 +39,7 @@ from loanbook.portfolio import Portfolio
 from loanbook.schemas import CLEAN_LOANS
 from loanbook.sources.csv import read_csv_table, write_csv
 from loanbook.sources.raw import read_raw, read_raw_tables
-from loanbook.sources.tables import publish_version, write_table
+from loanbook.sources.tables import find_portfolio, publish_version, write_table
 from loanbook.sources.workspace import fresh_dir, work_dir
 from loanbook.streaming import incremental as INC
 
@@ -49,24 +52,27 @@ def _staged(spark: SparkSession, source_dir: str) -> C.Staged:
 
 
 def _portfolio(spark: SparkSession, source_dir: str) -> Portfolio:
-    return _staged(spark, source_dir).portfolio()
+    """The clean tables stored in the folder, or else cleaned from its raw ones as part of the plan."""
+    return find_portfolio(spark, source_dir) or _staged(spark, source_dir).portfolio()
 
 
-def _stored_stages(spark: SparkSession, source_dir: str) -> C.Staged:
+def _stored_stages(spark: SparkSession, source_dir: str, store_payments: bool = True) -> C.Staged:
     """The flagged tables of one cleaning run, each written once and read back, parents first.
 
     For queries that read them several times, which would otherwise clean the
-    raw tables anew for every reading.
+    raw tables anew for every reading. Payments, by far the largest table, need
+    not be stored where they are read once.
     """
     raw, folder = read_raw_tables(spark, source_dir), fresh_dir(spark, source_dir, "staged")
     customers = write_table(C.stage_customers(raw.customers), f"{folder}/customers")
     loans = write_table(C.stage_loans(raw.loans, customers.select("customer_id")), f"{folder}/loans")
-    repayments = write_table(C.stage_repayments(raw.repayments, C.loan_keys(loans)), f"{folder}/repayments")
-    return C.Staged(raw, customers, loans, repayments)
+    repayments = C.stage_repayments(raw.repayments, C.loan_keys(loans))
+    return C.Staged(raw, customers, loans, write_table(repayments, f"{folder}/repayments") if store_payments else repayments)
 
 
 def _loans(spark: SparkSession, source_dir: str) -> DataFrame:
-    return C.clean_loans(read_raw(spark, source_dir, "loans_raw"), read_raw(spark, source_dir, "customers_raw"))
+    stored = find_portfolio(spark, source_dir)
+    return stored.loans if stored else C.clean_loans(read_raw(spark, source_dir, "loans_raw"), read_raw(spark, source_dir, "customers_raw"))
 
 
 # ----------------------------------------------------------------- cleaning
@@ -105,7 +111,7 @@ def _write_beside_clean(spark: SparkSession, source_dir: str, name: str, df: Dat
 
 def quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """The sixteen-rule audit, written beside the clean tables and read back in rule order."""
-    report = C.quality_counts(_stored_stages(spark, source_dir))
+    report = C.quality_counts(_stored_stages(spark, source_dir, store_payments=False))
     written = _write_beside_clean(spark, source_dir, "quality_report_ordered", report)
     ordered = written.orderBy("rule_no").select("table", "rule", "rows_affected",
                                                 F.lit(None).cast("string").alias("detail"))
@@ -486,7 +492,7 @@ def repayment_curve_by_vintage(spark: SparkSession, source_dir: str) -> DataFram
 
 def cleaning_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rows before and after cleaning per table and the rules logged; also the session's view `cleaning_summary`."""
-    counts = C.cleaning_summary(_stored_stages(spark, source_dir))
+    counts = C.cleaning_summary(_stored_stages(spark, source_dir, store_payments=False))
     summary = counts.withColumnsRenamed({"raw_rows": "rows_before", "clean_rows": "rows_after"})
     summary.createOrReplaceTempView("cleaning_summary")
     return summary

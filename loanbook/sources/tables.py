@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,6 +43,16 @@ def load_portfolio(spark: SparkSession, folder: str, persist: bool = False) -> P
     return p.persist() if persist else p
 
 
+def find_portfolio(spark: SparkSession, folder: str) -> Portfolio | None:
+    """The clean tables stored in `folder`, or None if it holds none."""
+    try:
+        return load_portfolio(spark, folder)
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def bucket_count(spark: SparkSession) -> int:
     """Buckets for published tables: the session's shuffle partition count."""
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
