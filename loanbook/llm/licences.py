@@ -5,7 +5,9 @@ wrapped, indented, punctuated or marked as a comment. Known licence sentences
 are found anywhere in that row in one Aho-Corasick pass. Their identifiers, in
 the order of the text, are then matched against ordered rules: each rule is a
 sequence of identifiers that makes up a licence, longer and more specific ones
-first. Identifiers that a rule used are gone for later rules.
+first. Identifiers that a rule used are gone for later rules. The name of a
+licence is such a sentence only where the words around it grant or declare
+that licence; denials, comparisons and passing mentions don't count.
 """
 
 from __future__ import annotations
@@ -116,10 +118,40 @@ def spelled() -> dict[str, str]:
     return {licence.lower(): licence for licence, _ in licence_names()}
 
 
+# Words that make the sentence around a licence's name a grant or a declaration, and words before it that deny it.
+DECLARING = re.compile(r" (?:licen[cs]\w*|released|distributed?|redistribute|available|published|provided|offered|covered|governed|"
+                       r"under|terms|copyright|copyrighted|comply|compliance) ")
+DENYING = re.compile(r" (?:not|never|no longer|isn t|aren t|neither|nor|unlike|instead of|rather than)(?: [^ .!?]+){0,3} $")
+SENTENCE_END = re.compile(r" [.!?] ")
+NEARBY = 120
+
+
+def declares(words: str, start: int, end: int, others: list[tuple[int, int]]) -> bool:
+    """Whether the sentence around a licence's name, at start to end of the normalised words, declares that licence.
+
+    A name with hardly a word beside it, as in a heading, does too. `others`
+    are the names next to it; their words don't count.
+    """
+    before = SENTENCE_END.split(words[max(0, start - NEARBY):start + 1])[-1]
+    after = SENTENCE_END.split(words[end - 1:end + NEARBY])[0]
+    if DENYING.search(f" {before.lstrip()}"):
+        return False
+    granting = lambda low, high: DECLARING.search(words[low:high].replace(" license ", "  "))
+    if granting(start, end):
+        return True
+    around = list(words[start - len(before) + 1:end - 1 + len(after)])
+    for low, high in [(start, end), *(other for other in others if not granting(*other))]:
+        low, high = max(0, low - start + len(before) - 1), max(0, high - start + len(before) - 1)
+        around[low:high] = " " * len(around[low:high])
+    rest = "".join(around).split()
+    return len(rest) <= 3 or bool(DECLARING.search(f" {' '.join(rest)} "))
+
+
 def sentence_ids(text: str) -> list[str]:
     """Identifiers of the known licence sentences of a text, in order, then the licences of its SPDX tags.
 
-    A sentence inside a longer known one does not count.
+    A sentence inside a longer known one does not count, nor does a licence's
+    name where nothing declares the licence.
     """
     tagged = [licence for tag in TAG.findall(text) for licence in tagged_licences(tag, spelled())]
     words = normalised(TAG.sub(" . ", text))
@@ -127,9 +159,11 @@ def sentence_ids(text: str) -> list[str]:
     found, end = [], 0
     for start, length, name in hits:
         if start - length > end:
-            found.append(name)
             end = start - length
-    return found + tagged
+            found.append((start, end, name))
+    spans = [(start, end) for start, end, _ in found]
+    return [name for n, (start, end, name) in enumerate(found)
+            if name in SENTENCES or declares(words, start, end, spans[max(0, n - 3):n + 4])] + tagged
 
 
 def match_rules(ids: list[str]) -> list[str]:
@@ -150,10 +184,10 @@ def match_rules(ids: list[str]) -> list[str]:
 
 
 def find_licences(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row per document: `licences` its whole text grants or names, and the `sentences` they rest on.
+    """One row per document: `licences` its whole text grants or declares, and the `sentences` they rest on.
 
     Both arrays are empty for texts without licence sentences, empty texts and
-    null texts. Texts that hold none of the words every known sentence needs
+    null texts. Repeated rows are read alike; an empty table gives no rows. Texts that hold none of the words every known sentence needs
     are not searched.
     """
     table = docs.select(F.col(id_col).alias("id"), F.when(F.col(text_col).rlike(CUES), F.col(text_col)).alias("text"))

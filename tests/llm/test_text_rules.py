@@ -249,6 +249,19 @@ def test_licence_families_and_tags():
         assert licences(text) == want, text
 
 
+def test_only_declared_licences_count():
+    for text, *want in [
+            ("This file is not licensed under the MIT License.",), ("The course compares the GPL with the Apache License 2.0.",),
+            ("This is no longer distributed under the GNU General Public License.",),
+            ("Many students ask what the GNU General Public License means for them today.",),
+            ("It is not in the public domain, it is licensed under the GNU GPL.", "GPL"),
+            ("We moved on. The code is now available under the terms of the Apache License 2.0.", "Apache-2.0"),
+            ("Unlike the GPL, which we know well, the tool is released under the MIT License.", "MIT"),
+            ("Licensed under the Apache License, Version 2.0; you may not use it otherwise.", "Apache-2.0"),
+            ("Dual licensed: GNU GPL version 2 or the Apache License 2.0.", "GPL-2.0", "Apache-2.0")]:
+        assert licences(text) == want, text
+
+
 def test_licence_cues_cover_all_sentences():
     forms = [form for name, forms in SENTENCES.items() for form in forms if name not in ("textEnd", "bsdAdvertising")]
     assert [form for form in forms + [form for _, form in licence_names()] if not re.search(CUES, form)] == []
