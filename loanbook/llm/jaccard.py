@@ -141,6 +141,11 @@ def stored(table: DataFrame, path: str) -> DataFrame:
     return table.sparkSession.read.parquet(path)
 
 
+def broadcast_if_small(numbers: DataFrame, most: int = 2_000_000) -> DataFrame:
+    """A stored column of numbers, to be broadcast if it has at most `most` of them; the join is the same either way."""
+    return F.broadcast(numbers) if numbers.count() <= most else numbers
+
+
 def rare_prefixes(sets: DataFrame, similar: Similarity, folder: str) -> DataFrame:
     """(set, alone, prefix): the n-grams of each set's prefix that other sets have too; sets without any are left out.
 
@@ -171,7 +176,7 @@ def set_links(sets: DataFrame, percent: int, folder: str) -> DataFrame:
     similar = Similarity(percent)
     prefixes = stored(rare_prefixes(sets, similar, folder), f"{folder}/prefixes")
     wanted = stored(prefixes.select("set"), f"{folder}/wanted")
-    whole = stored(sets.filter("shingles is not null").join(wanted, "set", "left_semi").dropDuplicates(["set"])
+    whole = stored(sets.filter("shingles is not null").join(broadcast_if_small(wanted), "set", "left_semi").dropDuplicates(["set"])
                    .select("set", "n", "sketch", "shingles"), f"{folder}/whole")
     members = stored(prefixes.join(whole.drop("shingles"), "set").select(
         "set", "alone", "prefix", F.struct("n", "sketch").alias("one"), F.xxhash64("n", "prefix").alias("group")), f"{folder}/members")
