@@ -900,3 +900,53 @@ points AS (SELECT (2 * k + 1) * (SELECT max(until) FROM ends) AS p FROM (SELECT
 SELECT e.transaction_id, e.loan_id, e.payment_date, e.amount_paid, count(*) AS hits
 FROM ends e JOIN points ON p > 2000 * (e.until - e.cents) AND p <= 2000 * e.until GROUP BY 1, 2, 3, 4
 """
+
+RISKIEST_COMBINATIONS_SQL = CLEAN_TABLES_CTE + FEED_CTE + """,
+active AS (
+    SELECT c.segment, c.state, l.loan_type, l.tenor_months, coalesce(l.days_past_due > 0, false) AS late
+    FROM merged l JOIN clean_customers c ON c.customer_id = l.customer_id WHERE l.loan_status = 'Active'
+),
+combos AS (
+    SELECT segment, state, loan_type, tenor_months, grouping(segment, state, loan_type, tenor_months) AS free,
+           count(*) AS n, count(*) FILTER (WHERE late) AS d
+    FROM active GROUP BY CUBE (segment, state, loan_type, tenor_months)
+),
+valid AS (
+    SELECT * FROM combos WHERE (free & 8 <> 0 OR segment IS NOT NULL) AND (free & 4 <> 0 OR state IS NOT NULL)
+        AND (free & 2 <> 0 OR loan_type IS NOT NULL) AND (free & 1 <> 0 OR tenor_months IS NOT NULL)
+)
+SELECT segment, state, loan_type, tenor_months, n, d, 100.0 * d / n FROM valid v
+WHERE free < 15 AND 100 * n >= (SELECT count(*) FROM active) AND NOT EXISTS (
+    SELECT 1 FROM valid w WHERE bit_count(w.free) = bit_count(v.free) + 1 AND w.free & v.free = v.free
+        AND (w.segment IS NULL OR w.segment = v.segment) AND (w.state IS NULL OR w.state = v.state)
+        AND (w.loan_type IS NULL OR w.loan_type = v.loan_type) AND (w.tenor_months IS NULL OR w.tenor_months = v.tenor_months)
+        AND w.d * v.n >= v.d * w.n)
+"""
+
+
+def _known_at(moment: str, result: str) -> str:
+    """A clean table as a run at `moment` would give it."""
+    sql = CLEAN_TABLES_CTE + FEED_CTE + f"SELECT * FROM {result}"
+    for table in ("customers_raw", "loans_raw", "repayments_raw", "loan_updates"):
+        sql = sql.replace(f"FROM {table}", f"FROM (SELECT * FROM {table} WHERE landed_at <= TIMESTAMPTZ '{moment} 00:00:00+00')")
+    return f"({sql})"
+
+
+def _changes(table: str, result: str, key: str, columns: list[str]) -> str:
+    names = ", ".join(f"CASE WHEN a.{c} IS DISTINCT FROM b.{c} THEN '{c}' END" for c in sorted(columns))
+    return f"""
+SELECT * FROM (
+    SELECT '{table}' AS "table", coalesce(a.{key}, b.{key}) AS record_key,
+           CASE WHEN a.{key} IS NULL THEN 'added' WHEN b.{key} IS NULL THEN 'removed' ELSE 'changed' END AS change,
+           CASE WHEN a.{key} IS NULL OR b.{key} IS NULL THEN [] ELSE [x FOR x IN [{names}] IF x IS NOT NULL] END AS changed
+    FROM {_known_at('2026-03-01', result)} a FULL JOIN {_known_at('2026-04-01', result)} b ON a.{key} = b.{key})
+WHERE change <> 'changed' OR len(changed) > 0
+"""
+
+
+CHANGES_BETWEEN_RUNS_SQL = " UNION ALL ".join([
+    _changes("customers", "clean_customers", "customer_id", ["segment", "state", "credit_score", "onboarding_date"]),
+    _changes("loans", "merged", "loan_id", ["customer_id", "loan_type", "principal_amount", "interest_rate", "tenor_months",
+                                            "disbursement_date", "days_past_due", "loan_status", "as_of_date"]),
+    _changes("repayments", "clean_repayments", "transaction_id", ["loan_id", "payment_date", "amount_paid", "payment_method"]),
+])

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from loanbook.plans import approx as AP
 from loanbook.plans import arrears as AR
 from loanbook.plans import audit as A
+from loanbook.plans import changes as CH
 from loanbook.plans import cleaning as C
 from loanbook.plans import collections as CO
 from loanbook.plans import dashboard as D
@@ -35,10 +36,11 @@ from loanbook.plans import report as RP
 from loanbook.plans import risk_model as RM
 from loanbook.plans import sql_metrics as Q
 from loanbook.plans.audit_sample import payment_audit_sample as draw_payments
+from loanbook.plans.combinations import riskiest_combinations as compare_combinations
 from loanbook.portfolio import Portfolio
 from loanbook.schemas import CLEAN_LOANS
 from loanbook.sources.csv import read_csv_table, write_csv
-from loanbook.sources.raw import read_raw, read_raw_tables
+from loanbook.sources.raw import RawTables, read_raw, read_raw_tables
 from loanbook.sources.tables import find_portfolio, publish_version, write_table
 from loanbook.sources.workspace import fresh_dir, work_dir
 from loanbook.streaming import incremental as INC
@@ -595,3 +597,23 @@ def orphan_key_repairs(spark: SparkSession, source_dir: str) -> DataFrame:
 def payment_audit_sample(spark: SparkSession, source_dir: str, n: int = 1000, start: float = 0.5) -> DataFrame:
     """Payments drawn for an audit in proportion to their money."""
     return draw_payments(_portfolio(spark, source_dir).repayments, n, start)
+
+
+def riskiest_combinations(spark: SparkSession, source_dir: str, min_share_pct: float = 1) -> DataFrame:
+    """Combinations of segment, state, loan type and tenor that are delinquent more often than each of their parts."""
+    p = _portfolio(spark, source_dir)
+    return compare_combinations(FD.merge_updates(p.loans, _updates(spark, source_dir)), p.customers, min_share_pct)
+
+
+def changes_between_runs(spark: SparkSession, source_dir: str, earlier=dt.datetime(2026, 3, 1),
+                         later=dt.datetime(2026, 4, 1)) -> DataFrame:
+    """What changed in the clean tables between runs at two moments (UTC), each knowing only rows landed by then.
+
+    Writes the later version of added and changed records to a folder of its own.
+    """
+    def clean_tables(moment) -> dict[str, DataFrame]:
+        landed = lambda name: read_raw(spark, source_dir, name).filter(F.col("landed_at") <= FD.utc_instant(moment))
+        p = C.clean_portfolio_lazy(RawTables(landed("customers_raw"), landed("loans_raw"), landed("repayments_raw")))
+        return {"customers": p.customers, "loans": FD.merge_updates(p.loans, landed("loan_updates")), "repayments": p.repayments}
+
+    return CH.publish_changes(clean_tables(earlier), clean_tables(later), fresh_dir(spark, source_dir, "changes"))
