@@ -149,10 +149,9 @@ def broadcast_if_small(numbers: DataFrame, most: int = 2_000_000) -> DataFrame:
 def rare_prefixes(sets: DataFrame, similar: Similarity, folder: str) -> DataFrame:
     """(set, alone, prefix): the n-grams of each set's prefix that other sets have too; sets without any are left out.
 
-    `alone` counts the n-grams of a set's region that no other set has.
+    `sets` has the `region` of each set, null in rows that repeat one. `alone` counts the n-grams of a set's region that no other set has.
     """
-    entries = (sets.filter("shingles is not null")
-               .select("set", "n", F.explode(F.slice("shingles", F.lit(1), similar.region(F.col("n")).cast("int"))).alias("gram")))
+    entries = sets.select("set", "n", F.explode("region").alias("gram"))
     shared = stored(entries.groupBy("gram").agg(F.count(F.lit(1)).alias("sets")).filter("sets > 1"), f"{folder}/shared")
     n, grams = F.col("n"), F.col("grams")
     alone = similar.region(n) - F.size(grams)  # these come first in the prefix
@@ -171,12 +170,14 @@ def verified(pairs: DataFrame, whole: DataFrame, similar: Similarity) -> DataFra
             .select("a", "b", (F.col("both") - 2 * F.col("shared")).alias("differing")))
 
 
-def set_links(sets: DataFrame, percent: int, folder: str) -> DataFrame:
-    """Links (a, b) between similar sets that connect all sets which chains of similar ones connect."""
-    similar = Similarity(percent)
+def set_links(sets: DataFrame, full: DataFrame, similar: Similarity, folder: str) -> DataFrame:
+    """Links (a, b) between similar sets that connect all sets which chains of similar ones connect.
+
+    `sets` has the region of each set, `full` all its shingles.
+    """
     prefixes = stored(rare_prefixes(sets, similar, folder), f"{folder}/prefixes")
     wanted = stored(prefixes.select("set"), f"{folder}/wanted")
-    whole = stored(sets.filter("shingles is not null").join(broadcast_if_small(wanted), "set", "left_semi").dropDuplicates(["set"])
+    whole = stored(full.filter("shingles is not null").join(broadcast_if_small(wanted), "set", "left_semi").dropDuplicates(["set"])
                    .select("set", "n", "sketch", "shingles"), f"{folder}/whole")
     members = stored(prefixes.join(whole.drop("shingles"), "set").select(
         "set", "alone", "prefix", F.struct("n", "sketch").alias("one"), F.xxhash64("n", "prefix").alias("group")), f"{folder}/members")
@@ -235,9 +236,12 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     component_id. An empty table gives no rows.
     """
     folder = f"{checkpoint_root(docs.sparkSession)}/shingles-{uuid.uuid4().hex[:12]}"
-    shingle_sets(docs, id_col, text_col, words).write.parquet(f"{folder}/sets")
-    sets = docs.sparkSession.read.parquet(f"{folder}/sets")
-    components = connected_components(set_links(sets, percent, folder))
+    similar = Similarity(percent)
+    # All n-grams take more room than the texts. Only regions are stored; the few whole sets needed are read from the texts again.
+    full = shingle_sets(docs, id_col, text_col, words)
+    region = F.slice("shingles", F.lit(1), similar.region(F.col("n")).cast("int"))
+    sets = stored(full.select("id", "n", "set", region.alias("region")), f"{folder}/sets")
+    components = connected_components(set_links(sets, full, similar, folder))
     distinct = (sets.filter("n > 0").groupBy("set").agg(F.min("id").alias("least_id"))
                 .join(components.withColumnRenamed("node", "set"), "set", "left")
                 .withColumn("component", F.coalesce("component", "set")).checkpoint())
