@@ -5,6 +5,7 @@ import os
 import random
 import tempfile
 from collections import Counter
+from functools import reduce
 
 import numpy as np
 import pytest
@@ -34,6 +35,63 @@ def test_languages_of_odd_texts(spark):
     assert {r.lang_pred for r in language.identify_languages(docs, {}).collect()} == {"und"}
 
 
+def plain_ranking(text, size):
+    """Most frequent 1- to 3-grams of the words of a text; of equally frequent ones, lower code points first."""
+    words = "".join(c if c.isalpha() else " " for c in text.lower()).split()
+    joined = f" {' '.join(words)} " if words else ""
+    grams = Counter(joined[i:i + n] for n in (1, 2, 3) for i in range(len(joined) - n + 1))
+    grams.pop(" ", None)
+    number = {g: reduce(lambda a, c: a << 21 | ord(c), g, 0) for g in grams}
+    return [number[g] for g in sorted(grams, key=lambda g: (-grams[g], number[g]))][:size]
+
+
+def test_language_distance_against_plain_loops():
+    rng, size = random.Random(5), 30
+    alphabets = {"aa": "abcd  1", "bb": "bcdé  ", "cc": "ßxyzab  ."}
+    invent = lambda letters: "".join(rng.choices(letters, k=rng.randrange(80)))
+    profiles = {lang: plain_ranking(invent(letters) + letters, size) for lang, letters in alphabets.items()}
+    profiles["dd"] = profiles["aa"]  # always as near as aa, which comes first
+    known = language.Profiles(profiles, size)
+    for text in [invent(rng.choice([*alphabets.values()])) for _ in range(200)] + ["", "12 .", "A"]:
+        own = plain_ranking(text, size)
+        away = {lang: sum(abs(i - p.index(g)) if g in p else size for i, g in enumerate(own)) for lang, p in profiles.items()}
+        best = min(sorted(away), key=away.get)
+        want = (best, pytest.approx(1 - away[best] / (size * len(own)))) if own else ("und", 0)
+        assert known.nearest(text) == want
+
+
+def test_quality_training_against_plain_loops():
+    rng = random.Random(6)
+    examples = []
+    for _ in range(12):
+        buckets = rng.sample(range(20), rng.randrange(1, 6))
+        examples.append((np.array(buckets), np.full(len(buckets), 1 / len(buckets), np.float32), rng.randrange(2)))
+    size, epochs, rate = 3, 2, 0.5
+    got = quality.train(examples, dimensions=size, epochs=epochs, rate=rate, seed=7)
+
+    draws = np.random.default_rng(7)
+    vectors = draws.uniform(-1 / size, 1 / size, (1 << quality.BUCKET_BITS, size))[:20].tolist()
+    layer, bias, done = [[0.0, 0.0] for _ in range(size)], [0.0, 0.0], 0
+    for _ in range(epochs):
+        for i in draws.permutation(len(examples)):
+            buckets, shares, label = examples[i]
+            mean = [sum(vectors[b][d] for b in buckets) / len(buckets) for d in range(size)]
+            grown = [math.exp(bias[k] + sum(mean[d] * layer[d][k] for d in range(size))) for k in (0, 1)]
+            error = [grown[k] / sum(grown) - (k == label) for k in (0, 1)]
+            pace = rate * (1 - done / (epochs * len(examples)))
+            for b in buckets:
+                for d in range(size):
+                    vectors[b][d] -= pace / len(buckets) ** 0.5 * sum(layer[d][k] * error[k] for k in (0, 1))
+            for k in (0, 1):
+                for d in range(size):
+                    layer[d][k] -= pace * mean[d] * error[k]
+                bias[k] -= pace * 0.1 * error[k]
+            done += 1
+    want = [sum(v[d] * (layer[d][1] - layer[d][0]) for d in range(size)) for v in vectors]
+    assert got.weights[:20] == pytest.approx(want, abs=1e-5)
+    assert got.bias == pytest.approx(bias[1] - bias[0], abs=1e-5)
+
+
 def test_quality_of_held_out_documents(spark, folder):
     labels = spark.read.parquet(f"{folder}/labels.parquet").groupBy("doc_id").max("quality").toPandas()
     got = queries.document_quality(spark, folder).toPandas().merge(labels, on="doc_id")
@@ -87,9 +145,13 @@ def test_language_model_follows_its_formula(spark):
     table = spark.createDataFrame([(i, t, "", "") for i, t in enumerate(asked)], SCHEMA)
     got = {r.doc_id: r for r in ngram_lm.score_texts(table, model).collect()}
     plain = PlainKneserNey(texts)
+    counts = Counter(token for t in texts for token in [*t.lower().split(), "</s>"])
     for i, text in enumerate(asked):
         assert got[i].score == pytest.approx(plain.score(text or ""), rel=1e-9)
         assert got[i].n_tokens == len((text or "").split()) + 1
+        tokens = [*(text or "").lower().split(), "</s>"]
+        base = sum(math.log10((counts[t] + 1) / (counts.total() + len(counts) + 1)) for t in tokens)
+        assert got[i].base_score == pytest.approx(base, rel=1e-9)
     assert got[20].n_known == 3
     for context in ("w5", "w39", "<s>", "unknown"):
         assert sum(plain.after(context, w) for w in [*plain.followers, "unknown"]) == pytest.approx(1)
