@@ -15,7 +15,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from loanbook.functions import month_label
 from loanbook.operators import rules as R
@@ -23,6 +23,27 @@ from loanbook.plans.metrics import delinquency_by_bucket
 from loanbook.schemas import CLEAN_LOANS, LOAN_UPDATES, MONEY_SUM, REPAYMENTS_RAW, column_names
 
 
+# State on the executors' disks with a bounded cache: it may hold every transaction ever paid, too many for their memory.
+STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+}
+
+
+def _start(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
+    """Start a query with STATE_STORE. It keeps the settings it starts with, so the session gets its own back."""
+    before = {name: spark.conf.get(name, None) for name in STATE_STORE}
+    try:
+        for name, value in STATE_STORE.items():
+            spark.conf.set(name, value)
+        return writer.start()
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+
+
 def _batch_writer(output_dir: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         (batch.withColumn("_batch", F.lit(batch_id).cast("bigint"))
@@ -59,7 +80,7 @@ def start_monthly_collections(spark: SparkSession, landing_dir: str, checkpoint_
     writer = (per_pair.writeStream.outputMode("update").option("checkpointLocation", checkpoint_dir)
               .foreachBatch(_batch_writer(output_dir)))
     writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+    return _start(spark, writer)
 
 
 def monthly_collections_from_stream(spark: SparkSession, output_dir: str, clean_loan_keys: DataFrame) -> DataFrame:
@@ -89,7 +110,7 @@ def start_loan_state(spark: SparkSession, landing_dir: str, checkpoint_dir: str,
     writer = (latest.select("loan_id", "u.*").writeStream.outputMode("update")
               .option("checkpointLocation", checkpoint_dir).foreachBatch(_batch_writer(output_dir)))
     writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+    return _start(spark, writer)
 
 
 def loans_from_stream(spark: SparkSession, clean_loans: DataFrame, output_dir: str) -> DataFrame:

@@ -66,3 +66,13 @@ def test_bucket_stream_resumes_after_a_stop(spark, source):
     from loanbook.plans.metrics import delinquency_by_bucket
     assert_same_rows(S.bucket_counts_from_stream(spark, loans, out).collect(),
                      delinquency_by_bucket(merged).collect(), ordered=True)
+
+
+def test_stream_state_is_kept_on_disk(spark, source, tmp_path):
+    landing, ckpt, out = (str(tmp_path / d) for d in ("landing", "checkpoint", "out"))
+    read_raw(spark, source, "repayments_raw").limit(100).write.parquet(landing)
+    before = {name: spark.conf.get(name, None) for name in S.STATE_STORE}
+    S.start_monthly_collections(spark, landing, ckpt, out).awaitTermination()
+    files = [name for _, _, names in os.walk(os.path.join(ckpt, "state")) for name in names]
+    assert any(name.endswith(".changelog") for name in files) and not any(name.endswith(".delta") for name in files)
+    assert {name: spark.conf.get(name, None) for name in S.STATE_STORE} == before
