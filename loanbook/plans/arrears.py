@@ -76,23 +76,34 @@ def broken_promises(merged_loans: DataFrame, repayments: DataFrame, closures: Da
 
 
 def loan_statements(loans: DataFrame, repayments: DataFrame, closures: DataFrame, last_month: str) -> DataFrame:
-    """Monthly statement of every loan, from its first instalment or payment to `last_month` ('yyyy-MM')."""
+    """Monthly statement of every loan, from its first instalment or payment to `last_month` ('yyyy-MM').
+
+    Each month with payments also stands for the months up to the next one,
+    and a month's balance follows from the terms of the loan and the money paid
+    so far. So months are listed last: they are never joined, sorted or moved
+    between tasks.
+    """
     until = F.lit(months_of(dt.date.fromisoformat(f"{last_month}-01"))).cast("bigint")
-    paid = (repayments.filter(F.col("payment_date").isNotNull())
-            .groupBy(shuffled_key("loan_id"), month_number("payment_date").alias("month")).agg(money_sum("amount_paid").alias("paid")))
-    first_paid = paid.groupBy("loan_id").agg(F.min("month").alias("first_paid"))
+    paid_in = month_number("payment_date")
+    paid = (repayments.filter(paid_in <= until)
+            .groupBy(shuffled_key("loan_id"), paid_in.alias("paid_in")).agg(money_sum("amount_paid").alias("money")))
+    by_month = Window.partitionBy("loan_id").orderBy("paid_in")
+    start = F.when(F.lag("paid_in").over(by_month).isNull(), F.least(F.col("lent") + 1, "paid_in")).otherwise(F.col("paid_in"))
     months = (loans.filter(F.col("disbursement_date").isNotNull()).select("loan_id")
-              .join(instalment_terms(loans, closures), "loan_id", "left").join(first_paid, "loan_id", "left")
-              .withColumn("first", F.least(F.col("lent") + 1, "first_paid")).filter(F.col("first") <= until)
-              .withColumn("month", F.explode(F.sequence("first", until))))
-    due = F.when((F.col("month") > F.col("lent")) & (F.col("month") <= F.col("last")), F.col("instalment")).otherwise(0)
-    rows = (months.join(paid, ["loan_id", "month"], "left")
-            .select("loan_id", "month", due.cast(MONEY_SUM).alias("due"), F.coalesce("paid", zero_money()).alias("paid")))
-    balance = F.sum(F.col("due") - F.col("paid")).over(Window.partitionBy("loan_id").orderBy("month")).cast(MONEY_SUM)
+              .join(instalment_terms(loans, closures), "loan_id", "left").join(paid, "loan_id", "left")
+              .withColumn("start", start).withColumn("end", F.coalesce(F.lead("paid_in").over(by_month) - 1, until))
+              .withColumn("so_far", F.sum("money").over(by_month)).filter(F.col("start") <= F.col("end"))
+              .withColumn("month", F.explode(F.sequence("start", "end"))))
+    owes = (F.col("month") > F.col("lent")) & (F.col("month") <= F.col("last"))
+    instalments = (F.least("month", "last") - F.col("lent")).cast("decimal(9,0)")
+    due_so_far = F.when(F.col("month") > F.col("lent"), instalments * F.col("instalment")).otherwise(zero_money())
+    paid_so_far = F.when(F.col("month") >= F.col("paid_in"), F.col("so_far")).otherwise(zero_money())
     label = F.format_string("%04d-%02d", F.floor(F.col("month") / 12), F.col("month") % 12 + 1)
-    return (rows.withColumn("closing_balance", balance)
-            .select("loan_id", label.alias("month"),
-                    (F.col("closing_balance") - F.col("due") + F.col("paid")).cast(MONEY_SUM).alias("opening_balance"),
+    return (months.select("loan_id", label.alias("month"),
+                          F.when(owes, F.col("instalment")).otherwise(0).cast(MONEY_SUM).alias("due"),
+                          F.when(F.col("month") == F.col("paid_in"), F.col("money")).otherwise(zero_money()).alias("paid"),
+                          (due_so_far - paid_so_far).cast(MONEY_SUM).alias("closing_balance"))
+            .select("loan_id", "month", (F.col("closing_balance") - F.col("due") + F.col("paid")).cast(MONEY_SUM).alias("opening_balance"),
                     "due", "paid", "closing_balance"))
 
 

@@ -54,3 +54,9 @@ def test_no_cross_products_or_python_in_any_query(spark, source, name):
     plan = _plan(df)
     for bad in ("NestedLoop", "Cartesian", "PythonUDF", "BatchEvalPython", "ArrowEvalPython"):
         assert bad not in plan, f"{name} plans a {bad}"
+
+
+def test_listed_months_of_statements_are_not_shuffled(spark, source):
+    plan = _plan(q.loan_statements(spark, source))
+    listed = next(i for i, line in enumerate(plan.splitlines()) if "Generate explode" in line)
+    assert not any("Exchange" in line or "Sort " in line for line in plan.splitlines()[:listed])
