@@ -38,18 +38,22 @@ def known_updates(updates: DataFrame, clean_loans: DataFrame) -> DataFrame:
     return updates.join(clean_loans.select("loan_id"), "loan_id", "left_semi")
 
 
+def utc_micros(moment) -> int:
+    """Epoch microseconds of `moment`; a naive datetime or plain text is read as UTC."""
+    if isinstance(moment, str):
+        moment = dt.datetime.fromisoformat(moment)
+    if moment.tzinfo is None:
+        moment = moment.replace(tzinfo=dt.timezone.utc)
+    return round(moment.timestamp() * 1_000_000)
+
+
 def utc_instant(moment) -> Column:
-    """A timestamp literal for `moment`; a naive datetime or plain text is read as UTC.
+    """A timestamp literal for `moment`, read as in utc_micros.
 
     Going through epoch microseconds keeps the instant independent of both the
     session time zone and the local zone of the Python process.
     """
-    if isinstance(moment, str):
-        moment = dt.datetime.fromisoformat(moment)
-    if moment.tzinfo is None:
-        moment = moment.replace(tzinfo=dt.timezone.utc)
-    micros = round(moment.timestamp() * 1_000_000)
-    return F.timestamp_micros(F.lit(micros))
+    return F.timestamp_micros(F.lit(utc_micros(moment)))
 
 
 def latest_updates(updates: DataFrame) -> DataFrame:
@@ -73,7 +77,8 @@ def merge_updates(clean_loans: DataFrame, updates: DataFrame, known_at=None) ->
     the same feed twice, or in any split into batches, gives the same rows
     because the choice depends only on the rows' own ordering columns.
     """
-    applied = applying_updates(updates, clean_loans, known_at).select(
+    feed = updates if known_at is None else updates.filter(F.col("landed_at") <= utc_instant(known_at))
+    applied = latest_updates(feed).select(  # updates of unknown loans find no row below
         "loan_id", F.col("as_of_date"), F.col("days_past_due").alias("_feed_dpd"),
         F.col("loan_status").alias("_feed_status"))
     j = clean_loans.join(applied, "loan_id", "left")

@@ -611,9 +611,17 @@ def changes_between_runs(spark: SparkSession, source_dir: str, earlier=dt.dateti
 
     Writes the later version of added and changed records to a folder of its own.
     """
-    def clean_tables(moment) -> dict[str, DataFrame]:
-        landed = lambda name: read_raw(spark, source_dir, name).filter(F.col("landed_at") <= FD.utc_instant(moment))
-        p = C.clean_portfolio_lazy(RawTables(landed("customers_raw"), landed("loans_raw"), landed("repayments_raw")))
-        return {"customers": p.customers, "loans": FD.merge_updates(p.loans, landed("loan_updates")), "repayments": p.repayments}
-
-    return CH.publish_changes(clean_tables(earlier), clean_tables(later), fresh_dir(spark, source_dir, "changes"))
+    folder = fresh_dir(spark, source_dir, "changes")
+    landed = lambda name, moment: read_raw(spark, source_dir, name).filter(F.col("landed_at") <= FD.utc_instant(moment))
+
+    def clean_tables(moment, run: str) -> dict[str, DataFrame]:
+        customers = landed("customers_raw", moment)
+        loans = FD.merge_updates(C.clean_loans(landed("loans_raw", moment), customers), landed("loan_updates", moment))
+        return {"customers": C.clean_customers(customers), "loans": write_table(loans, f"{folder}/runs/{run}/loans")}
+
+    runs = clean_tables(earlier, "earlier"), clean_tables(later, "later")
+    (first, known_at), (second, until) = sorted(zip(runs, (earlier, later)), key=lambda run: FD.utc_micros(run[1]))
+    first["repayments"], second["repayments"] = CH.payments_of_one_run(
+        landed("repayments_raw", known_at), landed("repayments_raw", until).filter(F.col("landed_at") > FD.utc_instant(known_at)),
+        first["loans"], second["loans"], f"{folder}/runs/repayments")
+    return CH.publish_changes(*runs, folder)

@@ -1,6 +1,7 @@
 """Changes between two versions of a table bring a copy up to date, and mirror each other when the versions swap."""
 
 import random
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -41,3 +42,15 @@ def test_swapped_and_equal_versions(versions):
     assert_same_rows([(r.record_key, OPPOSITE[r.change], r.changed_columns) for r in ahead], back)
     assert all((r.changed_columns != []) == (r.change == "changed") for r in ahead)
     assert CH.record_changes(earlier, earlier, "loan_id").count() == 0
+
+
+def test_payments_that_both_runs_keep_are_left_out(spark, tmp_path):
+    # Made-up payments: p1 stays, p2 has an earlier copy that lands late, p3 is new, the loan of p4 is, that of p5 never comes.
+    schema = "transaction_id string, _ingest_seq bigint, landed_at timestamp, loan_id string, payment_date string, amount_paid decimal(18,2), payment_method string"
+    row = lambda key, seq, loan, money: (key, seq, None, loan, "2026-01-05", Decimal(money), "Cash")
+    known = spark.createDataFrame([row("p1", 1, "a", 1), row("p2", 5, "a", 2), row("p4", 6, "b", 4), row("p5", 7, "c", 5)], schema)
+    newer = spark.createDataFrame([row("p1", 9, "a", 7), row("p2", 2, "a", -3), row("p3", 8, "a", 3)], schema)
+    loans = [spark.createDataFrame([(x,) for x in ids], "loan_id string") for ids in ("a", "ab")]
+    first, second = CH.payments_of_one_run(known, newer, *loans, str(tmp_path / "rows"))
+    found = lambda df: sorted((r.transaction_id, int(r.amount_paid)) for r in df.collect())
+    assert found(first) == [("p2", 2)] and found(second) == [("p2", 3), ("p3", 3), ("p4", 4)]
