@@ -118,6 +118,10 @@ class Similarity:
         """Length of the prefix of a region, of which similar sets share at least one n-gram."""
         return self.region(n) - self.spare(self.needed(n)) + 1
 
+    def shared(self, both: Column) -> Column:
+        """Least number of n-grams that similar sets of `both` n-grams together share."""
+        return F.floor((both * self.percent + 99 + self.percent) / (100 + self.percent))
+
     def reached(self, shared: Column, both: Column) -> Column:
         """Whether sets of `both` n-grams together that share `shared` are similar."""
         return (100 + self.percent) * shared >= self.percent * both
@@ -170,6 +174,29 @@ def verified(pairs: DataFrame, whole: DataFrame, similar: Similarity) -> DataFra
             .select("a", "b", (F.col("both") - 2 * F.col("shared")).alias("differing")))
 
 
+def narrowed(placed: DataFrame, whole: DataFrame, similar: Similarity, folder: str) -> DataFrame:
+    """`placed` with prefixes that only serve to find similar sets of other components; sets that cannot have any are left out.
+
+    Sets of different components share only n-grams that several components
+    have. A set with too few of these is like none outside its own, and the
+    rarest of them, taken from the whole set, are its new prefix.
+    """
+    several = (F.min("component") < F.max("component")).alias("several")
+    lists = placed.select("set", "component", "one.n", F.explode("prefix").alias("gram"))
+    met = lists.groupBy("gram").agg(several, F.min("n").alias("least")).filter("several").select(dealt_anew("gram"), "least")
+    partners = lists.select("set", "gram").join(met, "gram").groupBy("set").agg(F.min("least").alias("least"))
+    live = stored(placed.drop("prefix").join(partners, "set"), f"{folder}/live")
+    grams = (whole.select("set", "shingles").join(live.select("set", "component"), "set")
+             .select("set", "component", F.explode("shingles").alias("gram")))
+    spread = stored(grams.groupBy("gram").agg(several, F.count(F.lit(1)).alias("sets")).filter("several").drop("several"), f"{folder}/spread")
+    n = F.col("one.n")
+    left = F.size("grams") - similar.shared(n + F.greatest("least", similar.needed(n))) + 1
+    return stored(grams.select("set", "gram").join(spread, "gram").groupBy("set").agg(F.collect_list(F.struct("sets", "gram")).alias("grams"))
+                  .join(live, "set").filter(left > 0)
+                  .select("set", "one", "component", F.slice(F.sort_array("grams"), F.lit(1), left.cast("int"))["gram"].alias("prefix")),
+                  f"{folder}/placed")
+
+
 def set_links(sets: DataFrame, full: DataFrame, similar: Similarity, folder: str) -> DataFrame:
     """Links (a, b) between similar sets that connect all sets which chains of similar ones connect.
 
@@ -202,8 +229,12 @@ def set_links(sets: DataFrame, full: DataFrame, similar: Similarity, folder: str
     near = first.unionByName(verified(close(second), whole, similar)).select("a", "b").checkpoint()
 
     joined = connected_components(near).select(F.col("node").alias("set"), "component")
-    placed = stored(members.join(joined, "set", "left").withColumn("component", F.coalesce("component", "set"))
-                    .withColumn("unit", F.xxhash64("group", "component")).drop("alone", "group"), f"{folder}/placed")
+    placed = stored(members.join(joined, "set", "left").select("set", "one", F.coalesce("component", "set").alias("component"), "prefix"),
+                    f"{folder}/placed")
+    # Without the sets left out at first, components share fewer n-grams, so a second look leaves out more.
+    for look in ("first", "second"):
+        placed = narrowed(placed, whole, similar, f"{folder}/{look}")
+    placed = placed.withColumn("unit", F.xxhash64("one.n", "prefix", "component"))
     bits = lambda merged: F.struct(*(merged(f"one.sketch.{s}").alias(s) for s in SKETCH))
     units = placed.groupBy("unit").agg(F.struct(F.first("one.n").alias("n"), bits(F.bit_and).alias("every"),
                                                 bits(F.bit_or).alias("some")).alias("one"))

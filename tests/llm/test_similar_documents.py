@@ -1,10 +1,12 @@
 """The n-gram similarity join against comparing every two documents."""
 
 import random
+from pathlib import Path
 
 import pytest
 
 from loanbook.llm.jaccard import similar_documents
+from loanbook.sources.workspace import checkpoint_root
 
 SCHEMA = "doc_id long, text string, n long, component string"
 
@@ -54,3 +56,18 @@ def test_missing_and_repeated_ids_long_texts_and_no_rows(spark):
     got = {(r.doc_id, r.n_shingles, r.component_id) for r in similar_documents(spark.createDataFrame(rows, SCHEMA)).collect()}
     assert got == {(None, 1, None), (3, 299_996, 2), (2, 299_997, 2), (3, 1, 3)}
     assert similar_documents(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_a_crowd_too_far_apart_to_link_is_not_paired(spark):
+    rng = random.Random(3)
+    # Made-up texts: one form filled in differently each time.
+    texts = [" ".join(f"own{i}-{n}" if n in filled else f"form{n}" for n in range(150))
+             for i in range(80) for filled in [set(rng.sample(range(150), 9))]]
+    texts += [text + " end" for text in texts[:3]]
+    rows = [(i, t, i, "") for i, t in enumerate(texts)]
+    folders = lambda: set(Path(checkpoint_root(spark).removeprefix("file:")).glob("**/shingles-*"))
+    before = folders()
+    got = similar_documents(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert sorted(map(tuple, got)) == sorted(plain_components(rows, 5, 80))
+    folder, = folders() - before
+    assert spark.read.parquet(f"{folder}/apart").count() < len(rows)
