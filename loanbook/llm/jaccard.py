@@ -10,9 +10,10 @@ sets share several n-grams there, so most n-grams of the corpus are never moved.
 Sets of one size with one prefix form a group, and groups that share a prefix
 n-gram are candidates. First every group meets, for each n-gram, the one set
 most like all others, which joins a crowd of near copies at a cost in
-proportion to its size. Then only groups that are not yet connected are paired, filtered by size and by a
-small sketch that never rules out a similar pair, expanded to their members
-and verified. This finds the same components as all pairs would.
+proportion to its size. Sets still apart from a crowd then meet its hub, the set with most links. Only sets
+that are not connected after that are paired, filtered by size and by a small
+sketch that never rules out a similar pair, and verified. This finds the same
+components as all pairs would.
 """
 
 from __future__ import annotations
@@ -126,14 +127,9 @@ class Similarity:
         """Whether sets of `both` n-grams together that share `shared` are similar."""
         return (100 + self.percent) * shared >= self.percent * both
 
-    def possible(self, one: str, two: str, every: str = "sketch", some: str = "sketch") -> Column:
-        """Whether two sets can be similar by their sizes and sketches, given as structs.
-
-        For two collections of sets of one size, `every` and `some` name the
-        bits that all and that any of their sketches have.
-        """
-        only = lambda a, b, s: F.col(f"{a}.{every}.{s}").bitwiseAND(F.bitwise_not(F.col(f"{b}.{some}.{s}")))
-        differing = sum(F.bit_count(only(one, two, s).bitwiseOR(only(two, one, s))) for s in SKETCH)
+    def possible(self, one: str, two: str) -> Column:
+        """Whether two sets can be similar by their sizes and sketches, given as structs."""
+        differing = sum(F.bit_count(F.col(f"{one}.sketch.{s}").bitwiseXOR(F.col(f"{two}.sketch.{s}"))) for s in SKETCH)
         sizes = F.col(f"{one}.n"), F.col(f"{two}.n")
         both = sizes[0] + sizes[1]
         return (F.least(*sizes) >= self.needed(F.greatest(*sizes))) & self.reached((both - differing) / 2, both)
@@ -197,8 +193,15 @@ def narrowed(placed: DataFrame, whole: DataFrame, similar: Similarity, folder: s
                   f"{folder}/placed")
 
 
+def main_components(lists: DataFrame) -> DataFrame:
+    """(gram, main) for the n-grams that several components have; `main` is the one with most rows in `lists`."""
+    return (lists.groupBy("gram", "component").agg(F.count(F.lit(1)).alias("rows"))
+            .groupBy("gram").agg(F.max(F.struct("rows", "component"))["component"].alias("main"), F.count(F.lit(1)).alias("parts"))
+            .filter("parts > 1").drop("parts"))
+
+
 def set_links(sets: DataFrame, full: DataFrame, similar: Similarity, folder: str) -> DataFrame:
-    """Links (a, b) between similar sets that connect all sets which chains of similar ones connect.
+    """Links (a, b) that connect exactly the sets which chains of similar ones connect.
 
     `sets` has the region of each set, `full` all its shingles.
     """
@@ -228,29 +231,34 @@ def set_links(sets: DataFrame, full: DataFrame, similar: Similarity, folder: str
     second = met.join(closest, "b").select("a", F.col("closer").alias("b")).distinct()
     near = first.unionByName(verified(close(second), whole, similar)).select("a", "b").checkpoint()
 
-    joined = connected_components(near).select(F.col("node").alias("set"), "component")
+    joined = connected_components(near).select(F.col("node").alias("set"), "component").checkpoint()
     placed = stored(members.join(joined, "set", "left").select("set", "one", F.coalesce("component", "set").alias("component"), "prefix"),
                     f"{folder}/placed")
+    placed = narrowed(placed, whole, similar, f"{folder}/first")
+
+    # A set of a crowd may not have met one like it so far. It now meets the hub of the largest component it shares an n-gram
+    # with, the set with most links there, so it need not be compared with the whole crowd.
+    hubs = (near.groupBy(F.col("b").alias("set")).agg(F.count(F.lit(1)).alias("links")).join(joined, "set")
+            .groupBy(F.col("component").alias("main")).agg(F.max(F.struct("links", "set"))["set"].alias("hub")))
+    lists = placed.select("set", "component", F.explode("prefix").alias("gram"))
+    met = (lists.join(main_components(lists), "gram").filter("component <> main").select("set", "main").distinct()
+           .join(hubs, "main", "left").select(F.col("set").alias("a"), F.coalesce("hub", "main").alias("b")))
+    found = verified(close(met), whole, similar).select("a", "b").checkpoint()
+    label = members.select("set").join(joined, "set", "left").select("set", F.coalesce("component", "set").alias("component"))
+    merged = connected_components(found.join(label.toDF("a", "one"), "a").join(label.toDF("b", "two"), "b")
+                                  .select(F.col("one").alias("a"), F.col("two").alias("b")))
+    placed = stored(placed.join(merged.toDF("component", "joined"), "component", "left")
+                    .withColumn("component", F.coalesce("joined", "component")).drop("joined"), f"{folder}/joined")
     # Without the sets left out at first, components share fewer n-grams, so a second look leaves out more.
-    for look in ("first", "second"):
-        placed = narrowed(placed, whole, similar, f"{folder}/{look}")
-    placed = placed.withColumn("unit", F.xxhash64("one.n", "prefix", "component"))
-    bits = lambda merged: F.struct(*(merged(f"one.sketch.{s}").alias(s) for s in SKETCH))
-    units = placed.groupBy("unit").agg(F.struct(F.first("one.n").alias("n"), bits(F.bit_and).alias("every"),
-                                                bits(F.bit_or).alias("some")).alias("one"))
-    lists = (placed.groupBy("unit").agg(F.first("component").alias("component"), F.first("prefix").alias("prefix"))
-             .select("unit", "component", F.explode("prefix").alias("gram")))
-    main = (lists.groupBy("gram", "component").agg(F.count(F.lit(1)).alias("units"))
-            .groupBy("gram").agg(F.max(F.struct("units", "component"))["component"].alias("main"), F.count(F.lit(1)).alias("parts"))
-            .filter("parts > 1").drop("parts"))
-    apart = stored(lists.join(main, "gram"), f"{folder}/apart").join(units, "unit")
-    other = apart.select("gram", F.col("unit").alias("other"), F.col("component").alias("elsewhere"), F.col("one").alias("two"))
-    pairs = (apart.filter("component <> main").join(other, "gram").filter("component <> elsewhere")
-             .filter(similar.possible("one", "two", "every", "some"))
-             .select(F.least("unit", "other").alias("unit"), F.greatest("unit", "other").alias("other")).distinct())
-    rest = (pairs.join(placed.select("unit", F.col("set").alias("a")), "unit")
-            .join(placed.select(F.col("unit").alias("other"), F.col("set").alias("b")), "other").select("a", "b"))
-    return near.unionByName(verified(close(rest), whole, similar).select("a", "b"))
+    placed = narrowed(placed, whole, similar, f"{folder}/second")
+
+    lists = placed.select("set", "one", "component", F.explode("prefix").alias("gram"))
+    apart = stored(lists.join(main_components(lists), "gram"), f"{folder}/apart")
+    other = apart.select("gram", F.col("set").alias("other"), F.col("component").alias("elsewhere"), F.col("one").alias("two"))
+    rest = (apart.filter("component <> main").join(other, "gram").filter("component <> elsewhere").filter(similar.possible("one", "two"))
+            .select(F.least("set", "other").alias("a"), F.greatest("set", "other").alias("b")).distinct())
+    return (joined.toDF("a", "b").unionByName(found)
+            .unionByName(verified(rest, whole, similar).select("a", "b")))
 
 
 def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5,

@@ -71,3 +71,20 @@ def test_a_crowd_too_far_apart_to_link_is_not_paired(spark):
     assert sorted(map(tuple, got)) == sorted(plain_components(rows, 5, 80))
     folder, = folders() - before
     assert spark.read.parquet(f"{folder}/apart").count() < len(rows)
+
+
+def test_linked_sets_of_a_crowd_are_joined_before_the_rest_is_paired(spark):
+    rng = random.Random(5)
+    # Made-up texts: one text and copies of it with up to four words changed.
+    texts = [" ".join(f"own{i}-{n}" if n in changed else f"word{n}" for n in range(150))
+             for i in range(400) for changed in [set(rng.sample(range(150), rng.randrange(5)))]]
+    rows = [(i, t, i, "") for i, t in enumerate(texts)]
+    folders = lambda: set(Path(checkpoint_root(spark).removeprefix("file:")).glob("**/shingles-*"))
+    before = folders()
+    got = similar_documents(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert sorted(map(tuple, got)) == sorted(plain_components(rows, 5, 80))
+    folder, = folders() - before
+    group = {r.doc_id: r.component_id for r in got}
+    group = {r.set: group[r.id] for r in spark.read.parquet(f"{folder}/sets").collect()}
+    parts = [r.component for r in spark.read.parquet(f"{folder}/apart").select("component").distinct().collect()]
+    assert len({group[part] for part in parts}) == len(parts)
